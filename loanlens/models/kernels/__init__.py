@@ -1,0 +1,11 @@
+"""The NumPy arithmetic that tasks run on Arrow batches.
+
+These modules import nothing from the rest of the library and travel inside the task closures, so
+executors need NumPy and PyArrow but no installation of this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,150 @@
+"""What one shard of the training rows contributes to a boosting pass; see ``loanlens.models.boosting``."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+
+from loanlens.models.kernels.trees import Columns, Leaf, Node, Split, leaf_values, margins
+
+# Builds the split that sends the bins up to a given one to the first child and the others to the second.
+SplitMaker = Callable[[int, Node, Node], Split]
+
+_HISTOGRAM_CHUNK_ROWS = 256
+_CATEGORY_SMOOTHING_ROWS = 10
+
+
+class Shard:
+    """The rows of one task, with their margins under the trees seen so far."""
+
+    def __init__(self, columns: Columns, labels: np.ndarray, base_margin: float, trees: Sequence[Node], l2: float):
+        self.columns, self.labels, self.l2 = columns, labels, l2
+        self.margins = margins(base_margin, trees, columns, len(labels))
+
+    def derivatives(self) -> np.ndarray:
+        """The gradient and the hessian of every row's log loss."""
+        probability = 1 / (1 + np.exp(-self.margins))
+        return np.stack([probability - self.labels, probability * (1 - probability)])
+
+    def take_step(self, shape: Node, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sum gradient, hessian and rows per leaf of a tree whose leaves hold their own numbers.
+
+        The margins then move by this shard's estimate of the leaf values, so that the next tree is
+        weighed against what this one leaves unexplained.
+        """
+        leaf = np.broadcast_to(leaf_values(shape, self.columns), self.labels.shape)
+        gradient, hessian = (np.bincount(leaf, weights) for weights in self.derivatives())
+        self.margins -= (rate * gradient / (hessian + self.l2))[leaf]
+        return gradient, hessian, np.bincount(leaf)
+
+
+class SplitSearch:
+    """Histogram search for tree shapes over a shard's inputs, each cut into at most ``bins`` bins."""
+
+    def __init__(self, shard: Shard, bins: int, min_rows: int):
+        self._shard, self._bins, self._min_rows = shard, bins, min_rows
+        codes, self._split_makers = zip(
+            *(
+                _bin_numbers(name, values, bins)
+                if isinstance(values, np.ndarray)
+                else _bin_categories(name, values, shard.labels, bins, min_rows)
+                for name, values in shard.columns.items()
+            )
+        )
+        cell_type = np.min_scalar_type(bins * len(codes))
+        self._cells = np.array(codes, cell_type).T.copy() * len(codes) + np.arange(len(codes), dtype=cell_type)
+
+    def propose(self, depth: int, offered: np.ndarray) -> Node:
+        """The shape that gains most on this shard using the ``offered`` inputs, with numbered leaves."""
+        derivatives, leaf_numbers = self._shard.derivatives(), itertools.count()
+
+        def grow(rows: np.ndarray, histogram: np.ndarray | None, levels: int) -> Node:
+            best = self._best_split(histogram, len(rows), offered) if levels else None
+            if best is None:
+                return Leaf(next(leaf_numbers))
+            last_bin, slot = divmod(best, len(offered))
+            is_low = self._cells[rows, slot] <= best
+            sides, histograms = (rows[is_low], rows[~is_low]), [None, None]
+            if levels > 1:
+                smaller = int(len(sides[1]) < len(sides[0]))
+                histograms[smaller] = self._histogram(sides[smaller], derivatives)
+                histograms[1 - smaller] = histogram - histograms[smaller]
+            low, high = (grow(side, part, levels - 1) for side, part in zip(sides, histograms))
+            return self._split_makers[slot](last_bin, low, high)
+
+        everyone = np.arange(len(self._cells))
+        return grow(everyone, self._histogram(everyone, derivatives), depth)
+
+    def _histogram(self, rows: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """Gradient and hessian totals up to each bin of each input."""
+        inputs = self._cells.shape[1]
+        totals = np.zeros((2, self._bins * inputs))
+        for start in range(0, len(rows), _HISTOGRAM_CHUNK_ROWS):
+            chunk = rows[start : start + _HISTOGRAM_CHUNK_ROWS]
+            cells = self._cells[chunk].ravel().astype(np.intp)
+            for total, weights in zip(totals, derivatives):
+                total += np.bincount(cells, weights[chunk].repeat(inputs), total.size)
+        return totals.reshape(2, self._bins, inputs).cumsum(axis=1)
+
+    def _best_split(self, histogram: np.ndarray, rows: int, offered: np.ndarray) -> int | None:
+        """The histogram cell with the highest positive gain. Hessian shares stand in for row counts."""
+        if rows < 2 * self._min_rows:
+            return None
+        gradient, hessian = histogram
+        all_gradient, all_hessian = histogram[:, -1, 0]
+        l2, least = self._shard.l2, all_hessian * (self._min_rows - 0.5) / rows
+        worth = gradient**2 / (hessian + l2) + (all_gradient - gradient) ** 2 / (all_hessian + l2 - hessian)
+        worth *= (hessian > least) & (hessian < all_hessian - least) & offered
+        best = int(worth.argmax())
+        return best if worth.flat[best] > all_gradient**2 / (all_hessian + l2) else None
+
+
+def _bin_numbers(name: str, values: np.ndarray, bins: int) -> tuple[np.ndarray, SplitMaker]:
+    """Quantile bins, with missing values in a lowest bin of their own.
+
+    Values are compared in single precision and thresholds lie between two single-precision numbers, so
+    means that differ only by the order in which they were summed are never told apart.
+    """
+    with np.errstate(over="ignore"):
+        values = np.fmax(values, -np.inf).astype(np.float32)
+    ordered = np.sort(values)
+    edges = ordered[:-1][ordered[:-1] != ordered[1:]]
+    if len(edges) >= bins:
+        edges = ordered[np.arange(1, bins) * len(ordered) // bins]
+        if np.isneginf(ordered[0]):
+            edges[0] = -np.inf
+
+    def make_split(last_bin: int, low: Node, high: Node) -> Split:
+        edge = edges[last_bin]
+        threshold = (float(edge) + float(np.nextafter(edge, np.float32(np.inf)))) / 2
+        return Split(name, low, high, threshold, missing_left=True)
+
+    return edges.searchsorted(values).astype(np.min_scalar_type(bins)), make_split
+
+
+def _bin_categories(
+    name: str, values: pa.DictionaryArray, labels: np.ndarray, bins: int, min_rows: int
+) -> tuple[np.ndarray, SplitMaker]:
+    """One bin per frequent category and one for all the others, unseen ones included, by default rate."""
+    codes = values.indices.to_numpy()
+    counts = np.bincount(codes)
+    frequent = np.argsort(-counts, kind="stable")[: min(bins - 1, np.count_nonzero(counts >= min_rows))]
+    others = len(frequent)
+    group_of_code = np.full(len(counts), others)
+    group_of_code[frequent] = np.arange(others)
+    groups = group_of_code[codes]
+    defaults = np.bincount(groups, labels, others + 1) + _CATEGORY_SMOOTHING_ROWS * labels.mean()
+    rates = defaults / (np.bincount(groups, minlength=others + 1) + _CATEGORY_SMOOTHING_ROWS)
+    bin_of_group = rates.argsort(kind="stable").argsort()
+
+    def make_split(last_bin: int, low: Node, high: Node) -> Split:
+        is_low = bin_of_group <= last_bin
+        listed = values.dictionary.take(frequent[is_low[:others] != is_low[others]])
+        left, right = (high, low) if is_low[others] else (low, high)
+        return Split(name, left, right, categories=tuple(sorted(listed.to_pylist())))
+
+    return bin_of_group[groups], make_split

@@ -1,0 +1,94 @@
+"""Decision trees, walked for a whole batch of rows at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+NUMERIC, CATEGORY = "numeric", "category"
+
+
+class ModelInput(NamedTuple):
+    """A named input. A missing number takes ``fill_value``; without one, each split decides its way."""
+
+    feature: str
+    kind: str = NUMERIC
+    fill_value: float | None = None
+
+
+class Leaf(NamedTuple):
+    """``value`` is added to the log-odds; ``cover`` is the number of training rows that ended here."""
+
+    value: float
+    cover: int = 0
+
+
+class Split(NamedTuple):
+    """Rows go left if their number is at most ``threshold``, or their category is in ``categories``."""
+
+    feature: str
+    left: Leaf | Split
+    right: Leaf | Split
+    threshold: float | None = None
+    categories: tuple[str, ...] | None = None
+    missing_left: bool | None = None
+    cover: int = 0
+
+
+Node = Leaf | Split
+Columns = dict[str, np.ndarray | pa.DictionaryArray]
+
+
+def input_columns(inputs: Sequence[ModelInput], numbers: pa.Array, categories: pa.Array) -> Columns:
+    """Unpack per-row arrays, which follow the order of ``inputs``, into one filled column per input."""
+    numeric = [entry for entry in inputs if entry.kind == NUMERIC]
+    matrix = numbers.flatten().to_numpy(zero_copy_only=False).reshape(len(numbers), len(numeric)).T.copy()
+    fills = np.array([entry.fill_value for entry in numeric], dtype=float)
+    np.copyto(matrix, fills[:, None], where=np.isnan(matrix))
+    columns: Columns = {entry.feature: values for entry, values in zip(numeric, matrix)}
+
+    names = [entry.feature for entry in inputs if entry.kind == CATEGORY]
+    texts = categories.flatten()
+    for slot, name in enumerate(names):
+        columns[name] = texts.take(np.arange(slot, len(texts), len(names))).dictionary_encode()
+    return columns
+
+
+def goes_left(split: Split, columns: Columns) -> np.ndarray:
+    values = columns[split.feature]
+    if split.categories is not None:
+        listed = pc.is_in(values.dictionary, pa.array(split.categories, values.dictionary.type))
+        return listed.to_numpy(zero_copy_only=False)[values.indices.to_numpy()]
+    return ~(values > split.threshold) if split.missing_left else values <= split.threshold
+
+
+def leaf_values(node: Node, columns: Columns) -> np.ndarray | float:
+    """The value of the leaf that each row reaches; a scalar for a tree without splits."""
+    if isinstance(node, Leaf):
+        return node.value
+    return np.where(goes_left(node, columns), leaf_values(node.left, columns), leaf_values(node.right, columns))
+
+
+def margins(base_margin: float, trees: Sequence[Node], columns: Columns, rows: int) -> np.ndarray:
+    total = np.full(rows, base_margin)
+    for tree in trees:
+        total += leaf_values(tree, columns)
+    return total
+
+
+def staged_margins(base_margin: float, trees: Sequence[Node], columns: Columns, rows: int) -> np.ndarray:
+    """The margins after 0, 1, ... trees: one row per stage and one column per input row."""
+    stages = np.full((len(trees) + 1, rows), base_margin)
+    for stage, tree in enumerate(trees):
+        stages[stage + 1] = stages[stage] + leaf_values(tree, columns)
+    return stages
+
+
+def as_row_arrays(values: np.ndarray) -> pa.Array:
+    """One Arrow list per *column* of ``values``, the inverse of the layout that ``input_columns`` gives."""
+    width, rows = values.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.T.ravel())
