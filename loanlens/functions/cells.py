@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from loanlens.functions import sql
 
 # The spellings of "no value" that spreadsheet and dataframe exports use.
@@ -87,6 +89,26 @@ def to_type(cell: str, data_type: str) -> str:
     raise ValueError(f"Text cells cannot be read as {data_type}")
 
 
+def convert_all(
+    cells: Mapping[str, str], types: Mapping[str, str], convert: Callable[[str, str], str] = to_type
+) -> tuple[list[str], list[str]]:
+    """Two projections that convert named cells: one array per type, then one column per cell.
+
+    A conversion is a long expression. Looping over an array states it once per type, however wide the table.
+    """
+    by_type: dict[str, list[str]] = {}
+    columns = {}
+    for name, cell in cells.items():
+        alike = by_type.setdefault(types[name], [])
+        columns[name] = f"{sql.identifier(f'_{types[name]}_values')}[{len(alike)}]"
+        alike.append(cell)
+    arrays = {
+        f"_{data_type}_values": f"transform(array({', '.join(alike)}), cell -> {convert('cell', data_type)})"
+        for data_type, alike in by_type.items()
+    }
+    return sql.aliased(arrays), sql.aliased(columns)
+
+
 def fitting_types(cell: str) -> str:
     """A bit mask of the types that can hold the cell. Only a double column can hold a missing cell."""
     return f"""CASE

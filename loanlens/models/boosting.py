@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from loanlens.errors import SchemaError
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.models.kernels.shards import Shard, SplitSearch
-from loanlens.models.kernels.trees import Leaf, Node, input_columns
+from loanlens.models.kernels.trees import InputLayout, Leaf, Node
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import input_arrays
 from loanlens.models.training_set import MIN_SHARDS, Inputs, TrainingSet
@@ -64,19 +64,17 @@ def boost(training: TrainingSet, inputs: Inputs, preset: Preset, held_out: int =
     if not negatives + positives:
         raise SchemaError("No labelled row is left to fit on")
     model = TreeEnsemble(preset.name, math.log(max(positives, 0.5) / max(negatives, 0.5)), inputs)
-    if model.features == list(training.matrix.expressions):
-        rows = rows.select(LABEL, "numbers", "categories")
-    else:
-        rows = rows.select(LABEL, *input_arrays(inputs, training.matrix.expressions)).toDF(LABEL, "numbers", "categories")
+    layout, (numbers, categories) = input_arrays(rows, inputs)
+    rows = rows.select(LABEL, numbers.alias("numbers"), categories.alias("categories"))
 
     turns = itertools.cycle(range(training.shards))
     pending: list[Node] = []
     while len(model.trees) < preset.trees:
         wanted = range(len(model.trees) + len(pending), preset.trees)[:TREES_PER_PASS]
         orders = {next(turns): wanted[place::PROPOSERS_PER_PASS] for place in range(PROPOSERS_PER_PASS)}
-        sums, proposed = _run_pass(rows, model, pending, orders, preset)
+        sums, proposed = _run_pass(rows, layout, model, pending, orders, preset)
         if pending:
-            settled = (_settle(shape, sums[number], preset)[0] for number, shape in enumerate(pending, len(model.trees)))
+            settled = (_settle(shape, sums[no], preset)[0] for no, shape in enumerate(pending, len(model.trees)))
             model = replace(model, trees=(*model.trees, *settled))
             yield model
         # A shard without rows proposes nothing; a single leaf still corrects the overall level.
@@ -84,12 +82,17 @@ def boost(training: TrainingSet, inputs: Inputs, preset: Preset, held_out: int =
 
 
 def _run_pass(
-    rows: DataFrame, model: TreeEnsemble, pending: Sequence[Node], orders: Mapping[int, range], preset: Preset
+    rows: DataFrame,
+    layout: InputLayout,
+    model: TreeEnsemble,
+    pending: Sequence[Node],
+    orders: Mapping[int, range],
+    preset: Preset,
 ) -> tuple[dict[int, dict[int, LeafSums]], dict[int, Node]]:
     """Weigh the ``pending`` shapes on all rows, and have each shard in ``orders`` propose the trees listed."""
-    inputs, base_margin, trees = model.inputs, model.base_margin, model.trees
+    input_count, base_margin, trees = len(model.inputs), model.base_margin, model.trees
     depth, bins, rate, l2, seed = preset.depth, preset.bins, preset.learning_rate, preset.l2, preset.seed
-    offered_count = max(1, round(preset.input_share * len(inputs)))
+    offered_count = max(1, round(preset.input_share * input_count))
     # A leaf of half the minimum in one of four or more shards all but surely reaches it over all shards.
     min_shard_rows = math.ceil(preset.min_leaf_rows / 2)
 
@@ -97,13 +100,13 @@ def _run_pass(
         if not (received := list(batches)):
             return
         labels, numbers, categories = pa.concat_batches(received).columns
-        shard = Shard(input_columns(inputs, numbers, categories), labels.to_numpy(), base_margin, trees, l2)
+        shard = Shard(layout.columns(numbers, categories), labels.to_numpy(), base_margin, trees, l2)
         for tree_no, shape in enumerate(pending, len(trees)):
             yield report(tree_no, b"", *shard.take_step(shape, rate))
         if ordered := orders.get(TaskContext.get().partitionId()):
             search = SplitSearch(shard, bins, min_shard_rows)
             for tree_no in ordered:
-                offered = np.random.default_rng([seed, tree_no]).permutation(len(inputs)) < offered_count
+                offered = np.random.default_rng([seed, tree_no]).permutation(input_count) < offered_count
                 shape = search.propose(depth, offered)
                 # The step also stands in for the trees that the other proposers put before the next one.
                 shard.take_step(shape, rate * len(orders))

@@ -43,19 +43,28 @@ Node = Leaf | Split
 Columns = dict[str, np.ndarray | pa.DictionaryArray]
 
 
-def input_columns(inputs: Sequence[ModelInput], numbers: pa.Array, categories: pa.Array) -> Columns:
-    """Unpack per-row arrays, which follow the order of ``inputs``, into one filled column per input."""
-    numeric = [entry for entry in inputs if entry.kind == NUMERIC]
-    matrix = numbers.flatten().to_numpy(zero_copy_only=False).reshape(len(numbers), len(numeric)).T.copy()
-    fills = np.array([entry.fill_value for entry in numeric], dtype=float)
-    np.copyto(matrix, fills[:, None], where=np.isnan(matrix))
-    columns: Columns = {entry.feature: values for entry, values in zip(numeric, matrix)}
-
-    names = [entry.feature for entry in inputs if entry.kind == CATEGORY]
-    texts = categories.flatten()
-    for slot, name in enumerate(names):
-        columns[name] = texts.take(np.arange(slot, len(texts), len(names))).dictionary_encode()
-    return columns
+class InputLayout(NamedTuple):
+    """The wanted ``inputs``, and the element names of the two arrays that every row arrives as."""
+
+    inputs: Sequence[ModelInput]
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+    missing_category: str
+
+    def columns(self, numbers: pa.Array, categories: pa.Array) -> Columns:
+        """One contiguous column per input, with its fill value applied."""
+        matrix = numbers.flatten().to_numpy(zero_copy_only=False).reshape(len(numbers), len(self.numeric))
+        by_name, texts = dict(zip(self.numeric, matrix.T.copy())), categories.flatten()
+        columns: Columns = {}
+        for name, kind, fill_value in self.inputs:
+            if kind == CATEGORY:
+                places = np.arange(self.categorical.index(name), len(texts), len(self.categorical))
+                columns[name] = texts.take(places).fill_null(self.missing_category).dictionary_encode()
+            else:
+                columns[name] = values = by_name[name]
+                if fill_value is not None:
+                    np.putmask(values, np.isnan(values), fill_value)
+        return columns
 
 
 def goes_left(split: Split, columns: Columns) -> np.ndarray:
@@ -89,6 +98,6 @@ def staged_margins(base_margin: float, trees: Sequence[Node], columns: Columns,
 
 
 def as_row_arrays(values: np.ndarray) -> pa.Array:
-    """One Arrow list per *column* of ``values``, the inverse of the layout that ``input_columns`` gives."""
+    """One Arrow list per input row, that is per *column* of ``values``."""
     width, rows = values.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.T.ravel())

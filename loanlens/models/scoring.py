@@ -1,80 +1,72 @@
 """Scoring as a column expression: no shuffle, and the same for tables and streams.
 
-``expressions`` arguments map an input's name to the SQL that reads it, where that is not simply the
-column of that name.
+A model finds its inputs by name, among a table's plain columns or inside its packed ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import sql
-from loanlens.functions.measures import as_category, probability
+from loanlens.functions.measures import MISSING_CATEGORY, probability
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.models.kernels.trees import (
     CATEGORY,
     NUMERIC,
+    InputLayout,
     ModelInput,
     as_row_arrays,
-    input_columns,
     margins,
     staged_margins,
 )
+from loanlens.operators.matrix import gather
 
-Expressions = Mapping[str, str] | None
 
+def input_arrays(rows: DataFrame, inputs: Sequence[ModelInput]) -> tuple[InputLayout, tuple[Column, Column]]:
+    """The numbers and the categories that tasks receive per row, and how to find the inputs in them."""
+    numbers, numeric = gather(rows, [entry.feature for entry in inputs if entry.kind == NUMERIC], "double")
+    categories, categorical = gather(rows, [entry.feature for entry in inputs if entry.kind == CATEGORY], "string")
+    return InputLayout(inputs, numeric, categorical, MISSING_CATEGORY), (F.expr(numbers), F.expr(categories))
 
-def input_arrays(inputs: Sequence[ModelInput], expressions: Expressions = None) -> tuple[Column, Column]:
-    """The numeric and the category inputs of a row, as the two arrays that tasks receive."""
 
-    def values(kind: str) -> list[str]:
-        names = (entry.feature for entry in inputs if entry.kind == kind)
-        return [expressions[name] if expressions else sql.identifier(name) for name in names]
-
-    return (
-        F.expr(sql.array((f"double({value})" for value in values(NUMERIC)), "double")),
-        F.expr(sql.array(map(as_category, values(CATEGORY)), "string")),
-    )
-
-
-def margin(model: TreeEnsemble, expressions: Expressions = None) -> Column:
-    """The model's log-odds of payment difficulty."""
-    inputs, base_margin, trees = model.used_inputs, model.base_margin, model.trees
+def margin(rows: DataFrame, model: TreeEnsemble) -> Column:
+    """The model's log-odds of payment difficulty, as a column over ``rows``."""
+    layout, arrays = input_arrays(rows, model.used_inputs)
+    base_margin, trees = model.base_margin, model.trees
 
     @F.arrow_udf("double")
     def tree_margin(numbers: pa.Array, categories: pa.Array) -> pa.Array:
-        return pa.array(margins(base_margin, trees, input_columns(inputs, numbers, categories), len(numbers)))
+        return pa.array(margins(base_margin, trees, layout.columns(numbers, categories), len(numbers)))
 
-    return tree_margin(*input_arrays(inputs, expressions))
+    return tree_margin(*arrays)
 
 
-def margin_by_tree_count(model: TreeEnsemble, expressions: Expressions = None, start: int = 0) -> Column:
+def margin_by_tree_count(rows: DataFrame, model: TreeEnsemble, start: int = 0) -> Column:
     """An array of the margins after ``start`` trees, after one more, and so on up to all of them."""
-    inputs, base_margin, trees = model.used_inputs, model.base_margin, model.trees
+    layout, arrays = input_arrays(rows, model.used_inputs)
+    base_margin, trees = model.base_margin, model.trees
 
     @F.arrow_udf("array<double>")
     def staged_tree_margins(numbers: pa.Array, categories: pa.Array) -> pa.Array:
-        columns = input_columns(inputs, numbers, categories)
+        columns = layout.columns(numbers, categories)
         return as_row_arrays(staged_margins(base_margin, trees, columns, len(numbers))[start:])
 
-    return staged_tree_margins(*input_arrays(inputs, expressions))
+    return staged_tree_margins(*arrays)
 
 
-def score(rows: DataFrame, model: TreeEnsemble, *keep: str, expressions: Expressions = None) -> DataFrame:
+def score(rows: DataFrame, model: TreeEnsemble, *keep: str) -> DataFrame:
     """``(*keep, margin, probability)`` per row."""
-    scored = rows.select(*keep, margin(model, expressions).alias("margin"))
+    scored = rows.select(*keep, margin(rows, model).alias("margin"))
     return scored.selectExpr("*", f"{probability('margin')} AS probability")
 
 
-def score_with_each(
-    rows: DataFrame, models: Sequence[TreeEnsemble], *keep: str, expressions: Expressions = None
-) -> DataFrame:
+def score_with_each(rows: DataFrame, models: Sequence[TreeEnsemble], *keep: str) -> DataFrame:
     """``(*keep, model_name, margin, probability)`` per row and model, from one pass over the rows."""
-    scored = rows.select(*keep, *(margin(model, expressions).alias(f"_m{n}") for n, model in enumerate(models)))
+    scored = rows.select(*keep, *(margin(rows, model).alias(f"_m{n}") for n, model in enumerate(models)))
     pairs = ", ".join(f"{sql.text(model.name)}, _m{n}" for n, model in enumerate(models))
     stacked = scored.selectExpr(*keep, f"stack({len(models)}, {pairs}) AS (model_name, margin)")
     return stacked.selectExpr("*", f"{probability('margin')} AS probability")

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanlens.errors import SchemaError
 from loanlens.models.kernels.trees import CATEGORY, NUMERIC, ModelInput
@@ -37,19 +36,28 @@ class TrainingSet:
     row_count: int
 
     @classmethod
-    def from_table(cls, table: DataFrame, with_categories: bool = False) -> TrainingSet:
-        """Take the rows with label 0 or 1. Without a ``fold`` column they all form fold 1."""
+    def from_table(
+        cls, table: DataFrame, split: Callable[[DataFrame], DataFrame] | None = None, with_categories: bool = False
+    ) -> TrainingSet:
+        """Take the rows with label 0 or 1.
+
+        ``split`` adds ``fold`` to their ids and labels, so that ranking them does not move the inputs.
+        Without it, all rows form fold 1.
+        """
         require_columns(table, [APPLICANT, LABEL], "The training table")
-        rows = table.where(IS_LABELLED)
-        if "fold" not in rows.columns:
-            rows = rows.selectExpr("*", "1 AS fold")
-        matrix = FeatureMatrix.pack(rows, [APPLICANT, LABEL, "fold"], with_categories)
-        row_count = rows.count()
+        labelled = table.where(IS_LABELLED)
+        matrix = FeatureMatrix.pack(labelled, [APPLICANT, LABEL], with_categories)
+        row_count = labelled.count()
         if not row_count:
             raise SchemaError("The training table has no row with label 0 or 1")
-        shards = max(MIN_SHARDS, math.ceil(row_count * len(matrix.expressions) / VALUES_PER_SHARD))
-        sharded = matrix.frame.repartition(shards, F.expr(f"xxhash64('shard', {APPLICANT})"))
-        return cls(replace(matrix, frame=sharded.sortWithinPartitions(APPLICANT)).materialize(), shards, row_count)
+        values = row_count * (len(matrix.numeric) + len(matrix.categorical))
+        shards = max(MIN_SHARDS, math.ceil(values / VALUES_PER_SHARD))
+        if split is None:
+            rows = matrix.frame.selectExpr("*", "1 AS fold")
+        else:
+            rows = matrix.frame.join(split(labelled.select(APPLICANT, LABEL)).select(APPLICANT, "fold"), APPLICANT)
+        sharded = rows.repartition(shards, APPLICANT).sortWithinPartitions(APPLICANT)
+        return cls(FeatureMatrix(sharded).materialize(), shards, row_count)
 
     def inside(self, fold: int) -> DataFrame:
         return self.matrix.frame.where(f"fold = {fold}")

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, S
 
 from loanlens.errors import SchemaError
 from loanlens.functions import sql
+from loanlens.operators.packing import value_names, value_type
 from loanlens.tables import ID_COLUMNS, LABEL
 
 NOT_INPUTS = (*ID_COLUMNS, LABEL)
@@ -21,17 +22,17 @@ def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> Non
 
 
 def is_numeric(field: StructField) -> bool:
-    return isinstance(field.dataType, (NumericType, BooleanType))
+    return isinstance(value_type(field), (NumericType, BooleanType))
 
 
 def numeric_columns(frame: DataFrame, exclude: Collection[str] = NOT_INPUTS) -> list[str]:
-    """The numeric and boolean columns in table order; by default without ids and label."""
-    return [field.name for field in frame.schema if is_numeric(field) and field.name not in exclude]
+    """The numeric and boolean columns and packed elements in table order; by default without ids and label."""
+    return _names(filter(is_numeric, frame.schema), exclude)
 
 
 def category_columns(frame: DataFrame, exclude: Collection[str] = NOT_INPUTS) -> list[str]:
     """All other columns in table order; by default without ids and label."""
-    return [field.name for field in frame.schema if not is_numeric(field) and field.name not in exclude]
+    return _names((field for field in frame.schema if not is_numeric(field)), exclude)
 
 
 def column_role(field: StructField) -> str:
@@ -52,3 +53,7 @@ def present_value(field: StructField) -> str:
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """The same table with null as its only missing value."""
     return frame.selectExpr(*sql.aliased({field.name: present_value(field) for field in frame.schema}))
+
+
+def _names(fields: Iterable[StructField], exclude: Collection[str]) -> list[str]:
+    return [name for field in fields for name in value_names(field) if name not in exclude]

@@ -134,7 +134,7 @@ class RecordLayout:
             f"_text_{name}": cells.without_missing(f"get(fields, int(array_position(header, {sql.text(name)})) - 1)")
             for name in self.columns
         }
-        values = {name: cells.to_type(f"_text_{name}", data_type) for name, data_type in self.columns.items()}
+        arrays, typed = cells.convert_all(dict(zip(self.columns, texts)), self.columns)
         return (
             split_files(files, self.encoding)
             .selectExpr(
@@ -146,7 +146,8 @@ class RecordLayout:
             )
             .where("(record_no = 0) = (size(_absent) > 0)")
             .selectExpr("file_name", "record_no", "_absent", *sql.aliased(texts))
-            .selectExpr("*", *sql.aliased(values))
+            .selectExpr("*", *arrays)
+            .selectExpr("*", *typed)
             .selectExpr("file_name", "record_no", *self.columns, f"{self._reason()} AS reason")
         )
 

@@ -1,77 +1,90 @@
-"""Model inputs packed into arrays."""
+"""All model inputs of a table in two packed columns."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanlens.errors import SchemaError
 from loanlens.functions import sql
-from loanlens.functions.measures import as_category, as_number
+from loanlens.functions.measures import as_number
 from loanlens.operators.columns import NOT_INPUTS, category_columns, numeric_columns
+from loanlens.operators.packing import is_packed, packed, value_expressions, value_names
 from loanlens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """A table whose inputs are the arrays ``numbers`` (null if missing) and ``categories`` (never null).
+    """A table whose inputs are packed as ``numbers`` and ``categories``; null and NaN are missing.
 
-    With hundreds of inputs, two arrays keep plans narrow enough for whole-stage code generation, and
-    per-feature statistics become one ordinary aggregation over the exploded array. An input's *slot*
+    Per-feature statistics are then one ordinary aggregation over the exploded array. An input's *slot*
     is its index in its array.
     """
 
     frame: DataFrame
-    numeric: tuple[str, ...]
-    categorical: tuple[str, ...] = ()
 
     @classmethod
     def pack(cls, table: DataFrame, keep: Sequence[str], with_categories: bool = False) -> FeatureMatrix:
         """Pack every column but ids, label and ``keep``; the ``keep`` columns stay beside the arrays."""
         not_inputs = (*NOT_INPUTS, *keep)
-        numeric = tuple(numeric_columns(table, not_inputs))
+        numbers, numeric = gather(table, numeric_columns(table, not_inputs), "double")
         if not numeric:
             raise SchemaError("The table has no numeric input column")
-        categorical = tuple(category_columns(table, not_inputs)) if with_categories else ()
-        arrays = {
-            "numbers": sql.array((as_number(sql.identifier(name)) for name in numeric), "double"),
-            "categories": sql.array((as_category(sql.identifier(name)) for name in categorical), "string"),
-        }
-        return cls(table.selectExpr(*map(sql.identifier, keep), *sql.aliased(arrays)), numeric, categorical)
+        texts, categorical = gather(table, category_columns(table, not_inputs) if with_categories else [], "string")
+        return cls(table.select(*keep, packed(numbers, "numbers", numeric), packed(texts, "categories", categorical)))
 
     @property
-    def expressions(self) -> dict[str, str]:
-        """The SQL expression that reads each input from the arrays."""
-        numbers = {name: f"numbers[{slot}]" for slot, name in enumerate(self.numeric)}
-        return numbers | {name: f"categories[{slot}]" for slot, name in enumerate(self.categorical)}
+    def numeric(self) -> Sequence[str]:
+        return value_names(self.frame.schema["numbers"])
+
+    @property
+    def categorical(self) -> Sequence[str]:
+        return value_names(self.frame.schema["categories"])
 
     def where(self, condition: str) -> FeatureMatrix:
-        return replace(self, frame=self.frame.where(condition))
+        return FeatureMatrix(self.frame.where(condition))
 
     def materialize(self) -> FeatureMatrix:
-        return replace(self, frame=materialize(self.frame))
-
-    def keep_numeric(self, names: Sequence[str]) -> FeatureMatrix:
-        """The same rows with only the named numeric inputs."""
-        if tuple(names) == self.numeric:
-            return self
-        numbers = sql.array(map(self.expressions.__getitem__, names), "double")
-        return replace(self, frame=self.frame.withColumn("numbers", F.expr(numbers)), numeric=tuple(names))
+        return FeatureMatrix(materialize(self.frame))
 
     def impute(self, fill_values: Mapping[str, float | None]) -> FeatureMatrix:
         """Fill missing numbers. An input whose fill value is None is dropped: it becomes null in every row."""
         fills = sql.array((sql.double(fill_values[name]) for name in self.numeric), "double")
-        filled = f"zip_with(numbers, {fills}, (value, fill) -> nvl2(fill, coalesce(value, fill), NULL))"
-        return replace(self, frame=self.frame.withColumn("numbers", F.expr(filled)))
+        filled = f"zip_with(numbers, {fills}, (value, fill) -> nvl2(fill, coalesce({as_number('value')}, fill), NULL))"
+        kept = (name for name in self.frame.columns if name != "numbers")
+        return FeatureMatrix(self.frame.select(*kept, packed(filled, "numbers", self.numeric)))
 
     def present_values(self, *keep: str) -> DataFrame:
         """One row of ``(*keep, slot, value)`` for every number that is present."""
-        return self.frame.selectExpr(*keep, "posexplode_outer(numbers) AS (slot, value)").where("value IS NOT NULL")
+        values = self.frame.selectExpr(*keep, "posexplode_outer(numbers) AS (slot, value)")
+        return values.where("value IS NOT NULL AND NOT isnan(value)")
 
     def per_feature(self, by_slot: DataFrame) -> DataFrame:
         """Turn ``slot`` into the ``feature`` name, adding a row of nulls for inputs that have none."""
         features = by_slot.sparkSession.sql(f"SELECT posexplode({sql.text_array(self.numeric)}) AS (slot, feature)")
         return features.join(by_slot, "slot", "left").drop("slot")
+
+
+def gather(table: DataFrame, names: Collection[str], element_type: str) -> tuple[str, list[str]]:
+    """A 'double' or 'string' array expression that holds the named values, and the names of its elements.
+
+    A packed column is taken whole if more than a quarter of it is wanted, because copying it is cheaper
+    than picking that many elements. So the array may hold more than was asked for, in table order.
+    """
+    wanted, expressions = set(names), value_expressions(table)
+    if absent := sorted(wanted - expressions.keys()):
+        raise SchemaError(f"The table lacks the input(s) {', '.join(absent)}")
+    picked, whole = [], []
+    for field in table.schema:
+        found = [name for name in value_names(field) if name in wanted]
+        if is_packed(field) and 4 * len(found) > len(value_names(field)):
+            whole.append(field)
+        else:
+            picked += found
+    arrays = [sql.identifier(field.name) for field in whole]
+    if picked or not whole:
+        arrays.insert(0, sql.array((f"{element_type}({expressions[name]})" for name in picked), element_type))
+    layout = picked + [name for field in whole for name in value_names(field)]
+    return f"concat({', '.join(arrays)})" if len(arrays) > 1 else arrays[0], layout

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import sql
-from loanlens.operators.columns import NOT_INPUTS, present_value
+from loanlens.operators.columns import NOT_INPUTS, category_columns, numeric_columns
 from loanlens.operators.joins import lookup, outer_join_all, union_tagged
+from loanlens.operators.matrix import gather
 from loanlens.operators.profile import key_integrity
 from loanlens.plans.applications import both_datasets
 from loanlens.plans.history import BUREAU_BALANCE, FAMILIES, Tables
@@ -19,19 +20,21 @@ def missingness_by_dataset(enriched: DataFrame) -> DataFrame:
 
     ``enriched`` holds both datasets. An input is unusable if no training row has a value.
     """
-    inputs = [field for field in enriched.schema if field.name not in (*NOT_INPUTS, "dataset")]
-    missing = sql.array((f"{present_value(field)} IS NULL" for field in inputs), "boolean")
+    numbers, numeric = gather(enriched, numeric_columns(enriched), "double")
+    categorical = category_columns(enriched, exclude=(*NOT_INPUTS, "dataset"))
+    stand_ins = sql.array((f"nvl2({sql.identifier(name)}, 0, NULL)" for name in categorical), "double")
     shares = {
         f"{dataset}_missing_percent": f"try_divide(100D * count_if({rows} AND missing), count_if({rows}))"
         for dataset, rows in (("train", "in_train"), ("test", "NOT in_train"))
     }
     by_slot = (
-        enriched.selectExpr("dataset = 'train' AS in_train", f"{missing} AS flags")
-        .selectExpr("in_train", "posexplode_outer(flags) AS (slot, missing)")
+        enriched.selectExpr("dataset = 'train' AS in_train", f"concat({stand_ins}, {numbers}) AS inputs")
+        .selectExpr("in_train", "posexplode_outer(inputs) AS (slot, value)")
+        .selectExpr("in_train", "slot", "value IS NULL OR isnan(value) AS missing")
         .groupBy("slot")
         .agg(*map(F.expr, sql.aliased(shares)), F.expr("bool_or(in_train AND NOT missing) AS usable"))
     )
-    names = sql.text_array(field.name for field in inputs)
+    names = sql.text_array(categorical + numeric)
     features = enriched.sparkSession.sql(f"SELECT posexplode({names}) AS (slot, feature)")
     return features.join(by_slot, "slot", "left").selectExpr("feature", *shares, "usable IS NOT TRUE AS unusable")
 

@@ -57,7 +57,8 @@ def auc_by_feature(labelled: FeatureMatrix) -> DataFrame:
 
 def quality_by_tree_count(labelled: DataFrame, model: TreeEnsemble) -> DataFrame:
     """(tree_count, log_loss, auc, is_best) for the model's first 0, 1, ... trees, from one walk per row."""
-    staged = labelled.select(LABEL, F.posexplode_outer(margin_by_tree_count(model)).alias("tree_count", "margin"))
+    margins = margin_by_tree_count(labelled, model)
+    staged = labelled.select(LABEL, F.posexplode_outer(margins).alias("tree_count", "margin"))
     sums = {"losses": f"positives * {log_loss('score', '1')} + negatives * {log_loss('score', '0')}"}
     curve = roc_auc(staged, ["tree_count"], "margin", sums=sums).selectExpr(
         "tree_count", "losses / (positives + negatives) AS log_loss", "auc"

@@ -8,11 +8,13 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanlens.functions import sql
 from loanlens.functions.measures import days_late, difference, flag_in, safe_ratio
 from loanlens.operators.joins import outer_join_all
+from loanlens.operators.packing import packed, value_expressions
 from loanlens.operators.rollup import Rollup, bridge, summarize
 from loanlens.sources.raw_folder import RawFolder
 from loanlens.tables import APPLICANT, BUREAU_LOAN, HISTORY_TABLES, PREVIOUS_LOAN, columns_of_type
@@ -118,26 +120,34 @@ def payments_by_loan(payments: DataFrame, previous_applications: DataFrame) -> D
 
 
 def history_table(tables: Tables) -> DataFrame:
-    """All features of every applicant who has any history. An absent family is null, its count too."""
+    """Every applicant who has any history, with all features in the packed column ``history``."""
     layout = _layout(HISTORY_FEATURES)
-    return outer_join_all(_packed_families(tables, layout), APPLICANT).selectExpr(APPLICANT, *_unpacked(layout))
+    return outer_join_all(_packed_families(tables, layout), APPLICANT).select(APPLICANT, _side_by_side(layout))
 
 
 def with_history(applications: DataFrame, tables: Tables, features: Collection[str] = HISTORY_FEATURES) -> DataFrame:
-    """Add the history features among ``features`` to applications. Others are not even read.
+    """Add the packed column ``history`` with the history features among ``features``. Others are not even read.
 
     Every family is joined straight to the applications, so all joins reuse the partitioning of the
-    aggregations, and each travels as one array until the end.
+    aggregations. An absent family is null, its count too: having no record differs from not being known.
     """
-    layout = _layout(features)
-    joined = _join_families(applications, tables, layout)
-    return joined.selectExpr(*map(sql.identifier, applications.columns), *_unpacked(layout))
+    layout, joined = _layout(features), applications
+    for family in _packed_families(tables, layout):
+        joined = joined.join(family, APPLICANT, "left")
+    return joined.select(applications["*"], _side_by_side(layout))
+
+
+def unpack_history(table: DataFrame) -> DataFrame:
+    """Replace ``history`` by one named column per feature, as tables are stored: counts bigint, others double."""
+    values = value_expressions(table)
+    counts = {name: f"bigint({values[name]})" for name in _COUNT_FEATURES & values.keys()}
+    return table.selectExpr(*sql.aliased(values | counts))
 
 
 def pack_history(table: DataFrame) -> DataFrame:
-    """Replace the named history features by the single array ``history``."""
-    others = (sql.identifier(name) for name in table.columns if name not in _PREFIX_OF_FEATURE)
-    return table.selectExpr(*others, f"{sql.array(HISTORY_FEATURES, 'double')} AS history")
+    """Replace the named history features by the packed column ``history``."""
+    others = F.expr(f"* EXCEPT ({', '.join(HISTORY_FEATURES)})")
+    return table.select(others, packed(sql.array(HISTORY_FEATURES, "double"), "history", HISTORY_FEATURES))
 
 
 def history_of(tables: Tables, applicants: Collection[int]) -> dict[str, DataFrame]:
@@ -150,24 +160,19 @@ def history_of(tables: Tables, applicants: Collection[int]) -> dict[str, DataFra
 
 def _layout(features: Collection[str]) -> dict[str, list[str]]:
     """The wanted features by family prefix, in their standard order."""
-    wanted = set(features)
-    layout = {prefix: [name for name in family.rollup.features if name in wanted] for prefix, family in FAMILIES.items()}
-    return {prefix: names for prefix, names in layout.items() if names}
+    wanted, layout = set(features), {}
+    for name, prefix in _PREFIX_OF_FEATURE.items():
+        if name in wanted:
+            layout.setdefault(prefix, []).append(name)
+    return layout
 
 
 def _packed_families(tables: Tables, layout: Mapping[str, list[str]]) -> list[DataFrame]:
-    return [FAMILIES[prefix].rollup.apply_packed(FAMILIES[prefix].rows(tables), names) for prefix, names in layout.items()]
-
-
-def _join_families(applications: DataFrame, tables: Tables, layout: Mapping[str, list[str]]) -> DataFrame:
-    for family in _packed_families(tables, layout):
-        applications = applications.join(family, APPLICANT, "left")
-    return applications
+    families = map(FAMILIES.get, layout)
+    return [family.rollup.apply_packed(family.rows(tables), layout[family.rollup.prefix]) for family in families]
 
 
-def _unpacked(layout: Mapping[str, list[str]]) -> list[str]:
-    return [
-        f"bigint({prefix}[{place}]) AS {name}" if name in _COUNT_FEATURES else f"{prefix}[{place}] AS {name}"
-        for prefix, names in layout.items()
-        for place, name in enumerate(names)
-    ]
+def _side_by_side(layout: Mapping[str, list[str]]) -> Column:
+    arrays = [f"coalesce({prefix}, array_repeat(double(NULL), {len(names)}))" for prefix, names in layout.items()]
+    history = f"concat({', '.join(arrays)})" if arrays else sql.array([], "double")
+    return packed(history, "history", (name for names in layout.values() for name in names))

@@ -9,13 +9,16 @@ Everything up to the scores is per row, so the same plans serve tables and strea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import json_text, sql
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.trees import CATEGORY
+from loanlens.models.kernels.trees import CATEGORY, NUMERIC, ModelInput
 from loanlens.models.scoring import score
+from loanlens.operators.packing import packed, value_expressions
 from loanlens.plans.history import HISTORY_FEATURES
 from loanlens.tables import APPLICANT
 
@@ -71,8 +74,9 @@ def refusals(records: DataFrame) -> DataFrame:
 
 def aligned_inputs(records: DataFrame, model: TreeEnsemble) -> DataFrame:
     """The good records with exactly the model's inputs as typed columns; what was not sent is null."""
-    good = _with_numbers(records.where(f"status = '{OK}'"))
-    return good.selectExpr(*RECORD_KEY, *sql.aliased(_input_expressions(model)))
+    good = records.where(f"status = '{OK}'").select(*RECORD_KEY, *_sent_inputs(model.inputs))
+    values = value_expressions(good)
+    return good.selectExpr(*RECORD_KEY, *sql.aliased({name: values[name] for name in model.features}))
 
 
 def score_checked(records: DataFrame, model: TreeEnsemble, history: DataFrame | None = None) -> DataFrame:
@@ -82,15 +86,17 @@ def score_checked(records: DataFrame, model: TreeEnsemble, history: DataFrame |
     there, and ``has_history`` says whether there is one.
     """
     keep = [*(name for name in records.columns if name != "fields"), APPLICANT]
-    rows = _with_numbers(records).selectExpr("*", f"{_APPLICANT_ID} AS {APPLICANT}")
-    expressions = _input_expressions(model)
+    rows, looked_up = records.selectExpr("*", f"{_APPLICANT_ID} AS {APPLICANT}"), []
     if history is not None:
-        stored = [name for name in model.used_features if name in HISTORY_FEATURES]
-        known = history.selectExpr(APPLICANT, f"{sql.array(stored, 'double')} AS stored")
-        rows = rows.join(known, APPLICANT, "left").selectExpr("*", "stored IS NOT NULL AS has_history")
-        expressions |= {name: f"coalesce({expressions[name]}, stored[{place}])" for place, name in enumerate(stored)}
+        looked_up = [name for name in model.used_features if name in HISTORY_FEATURES]
+        known = history.selectExpr(APPLICANT, f"{sql.array(looked_up, 'double')} AS stored")
+        completed = f"zip_with({_sent_numbers(looked_up)}, coalesce(stored, array()), (sent, old) -> nvl(sent, old))"
+        rows = rows.join(known, APPLICANT, "left").select(
+            "*", F.expr("stored IS NOT NULL AS has_history"), packed(completed, "history", looked_up)
+        )
         keep.append("has_history")
-    scored = score(rows, model, *keep, expressions=expressions)
+    sent = _sent_inputs([entry for entry in model.used_inputs if entry.feature not in looked_up])
+    scored = score(rows.select("*", *sent), model, *keep)
     return scored.selectExpr(*keep, f"if(status = '{OK}', probability, NULL) AS probability")
 
 
@@ -182,12 +188,14 @@ def _first_bad_field(fields: str, model: TreeEnsemble) -> str:
     return f"try_element_at({inputs}, array_min({places}))"
 
 
-def _with_numbers(records: DataFrame) -> DataFrame:
-    return records.selectExpr("*", f"transform_values(fields, (name, token) -> {json_text.token_number('token')}) AS numbers")
+def _sent_inputs(inputs: Sequence[ModelInput]) -> tuple[Column, Column]:
+    """What a record holds for the given inputs, as packed numbers and packed categories."""
+    numeric = [entry.feature for entry in inputs if entry.kind == NUMERIC]
+    categorical = [entry.feature for entry in inputs if entry.kind == CATEGORY]
+    texts = f"transform({sql.text_array(categorical)}, name -> {json_text.token_text('fields[name]')})"
+    return packed(_sent_numbers(numeric), "numbers", numeric), packed(texts, "categories", categorical)
 
 
-def _input_expressions(model: TreeEnsemble) -> dict[str, str]:
-    return {
-        name: json_text.token_text(f"fields[{sql.text(name)}]") if kind == CATEGORY else f"numbers[{sql.text(name)}]"
-        for name, kind, _ in model.inputs
-    }
+def _sent_numbers(names: Sequence[str]) -> str:
+    tokens = f"transform({sql.text_array(names)}, name -> fields[name])"
+    return f"transform({tokens}, token -> if(token IS NULL, NULL, {json_text.token_number('token')}))"

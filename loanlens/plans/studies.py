@@ -15,8 +15,7 @@ from loanlens.models.boosting import fit
 from loanlens.models.presets import BASELINE, Preset
 from loanlens.models.training_set import TrainingSet
 from loanlens.models.validation import FoldScores, Trial, cross_validate, fit_trials, fold_scores, score_out_of_fold
-from loanlens.operators.columns import require_columns
-from loanlens.operators.sampling import FOLDS, hold_out_per_class, shuffled_folds
+from loanlens.operators.sampling import FOLDS, hold_out_per_class, hold_out_share, shuffled_folds
 from loanlens.session import run_concurrently
 from loanlens.sources.reports import report_frame
 from loanlens.sources.scratch import materialize
@@ -27,19 +26,18 @@ FOLD_AUC_SCHEMA = ", ".join(f"fold_{fold}_auc double" for fold in ALL_FOLDS)
 
 # A holdout is a split into two folds.
 HELD_OUT, FITTED = 1, 2
-HOLDOUT_SHARE = Fraction(1, 3)
+TEST_SHARE = Fraction(1, 3)
+VALIDATION_SHARE = Fraction(1, 10)
 
 
-def in_shuffled_folds(table: DataFrame) -> TrainingSet:
-    """The labelled rows, in class-balanced folds ``ALL_FOLDS``."""
-    require_columns(table, [APPLICANT, LABEL], "The training table")
-    return TrainingSet.from_table(shuffled_folds(table))
+def holdout_split(labels: DataFrame) -> DataFrame:
+    """Put a third of each class in fold ``HELD_OUT``, to test a model on, and the rest in ``FITTED``."""
+    return _as_folds(hold_out_per_class(labels, TEST_SHARE))
 
 
-def with_holdout(flagged: DataFrame, with_categories: bool = False) -> TrainingSet:
-    """Rows that have a ``held_out`` flag, in the folds ``HELD_OUT`` and ``FITTED``."""
-    folded = flagged.selectExpr("* EXCEPT (held_out)", f"if(held_out, {HELD_OUT}, {FITTED}) AS fold")
-    return TrainingSet.from_table(folded, with_categories)
+def validation_split(labels: DataFrame) -> DataFrame:
+    """Put a class-preserving tenth in fold ``HELD_OUT``, to steer a fit by, and the rest in ``FITTED``."""
+    return _as_folds(hold_out_share(labels, VALIDATION_SHARE))
 
 
 def fold_auc_columns(aucs: Sequence[float | None]) -> dict[str, Any]:
@@ -49,7 +47,7 @@ def fold_auc_columns(aucs: Sequence[float | None]) -> dict[str, Any]:
 
 def score_unseen(table: DataFrame, preset: Preset = BASELINE) -> DataFrame:
     """(applicant, label, fold, probability, fold_auc), each row scored by a model fitted on the other folds."""
-    training = in_shuffled_folds(table)
+    training = TrainingSet.from_table(table, shuffled_folds)
     trials = [Trial(inputs, preset, fold) for fold, inputs in training.median_inputs(ALL_FOLDS).items()]
     scored = materialize(score_out_of_fold(training, fit_trials(training, trials)))
     aucs = sql.array(map(sql.double, fold_scores(scored, [preset.name], ALL_FOLDS)[preset.name].aucs), "double")
@@ -60,7 +58,7 @@ def compare_feature_sets(
     table: DataFrame, feature_sets: Mapping[str, Collection[str]], preset: Preset = BASELINE
 ) -> DataFrame:
     """Cross-validate one preset on each named set of numeric inputs, over the same folds."""
-    training = in_shuffled_folds(table)
+    training = TrainingSet.from_table(table, shuffled_folds)
     trials = [
         Trial(tuple(entry for entry in inputs if entry.feature in features), replace(preset, name=name), fold)
         for fold, inputs in training.median_inputs(ALL_FOLDS).items()
@@ -86,12 +84,12 @@ def shrink_to_top_features(table: DataFrame, sizes: Sequence[int], preset: Prese
     fitted rows only, so the held-out third stays a fair test of every stage.
     """
     spark = table.sparkSession
-    training = with_holdout(hold_out_per_class(table, HOLDOUT_SHARE))
+    training = TrainingSet.from_table(table, holdout_split)
     all_inputs = training.median_inputs([HELD_OUT])[HELD_OUT]
 
     def run_stage(features: Collection[str]) -> list[dict[str, Any]]:
         model = fit(training, tuple(entry for entry in all_inputs if entry.feature in features), preset, HELD_OUT)
-        attributed = attribute(training.outside(HELD_OUT), model, training.matrix.expressions)
+        attributed = attribute(training.outside(HELD_OUT), model)
         impact, scores = run_concurrently(
             spark,
             lambda: feature_impact(attributed, model).collect(),
@@ -105,3 +103,7 @@ def shrink_to_top_features(table: DataFrame, sizes: Sequence[int], preset: Prese
         stages.append(run_stage([row["feature"] for row in stages[-1][:size]]))
     schema = "feature_count int, impact_rank int, feature string, mean_abs_shap double, holdout_auc double"
     return report_frame(spark, (row for stage in stages for row in stage), schema)
+
+
+def _as_folds(flagged: DataFrame) -> DataFrame:
+    return flagged.selectExpr("*", f"if(held_out, {HELD_OUT}, {FITTED}) AS fold")

@@ -26,7 +26,7 @@ def applicant_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five training applicants with the smallest ids, with their ``history``."""
-    return history.pack_history(preview(RawFolder(spark, data_dir)))
+    return preview(RawFolder(spark, data_dir))
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:

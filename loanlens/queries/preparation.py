@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions import sql
-from loanlens.jobs.training import VALIDATION_SHARE
 from loanlens.models.presets import BASELINE
 from loanlens.operators.categories import encode_codes, encode_risk, learn_dictionaries
 from loanlens.operators.columns import category_columns
@@ -15,7 +14,7 @@ from loanlens.operators.quantiles import NO_FOLD, approx_medians, exact_medians,
 from loanlens.operators.sampling import FOLDS, Sample, dealt_folds, flag_samples, hold_out_share, shuffled_folds
 from loanlens.plans.applications import both_datasets, read_all_applications, read_applications
 from loanlens.plans.history import HISTORY_FEATURES, with_history
-from loanlens.plans.studies import ALL_FOLDS
+from loanlens.plans.studies import ALL_FOLDS, VALIDATION_SHARE
 from loanlens.queries.data_dir import labelled_with_history, training_table
 from loanlens.sources import scratch
 from loanlens.sources.raw_folder import RawFolder
@@ -71,7 +70,7 @@ def impute_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     applications, history = read_all_applications(RawFolder(spark, data_dir))
     matrix = FeatureMatrix.pack(with_history(applications, history), keep=["dataset", APPLICANT, LABEL]).materialize()
     medians = dict(exact_medians(matrix.where(IS_LABELLED)).select("feature", "median_value").collect())
-    own = {name: value for name, value in matrix.expressions.items() if name not in HISTORY_FEATURES}
+    own = {name: f"numbers[{slot}]" for slot, name in enumerate(matrix.numeric) if name not in HISTORY_FEATURES}
     packed = f"slice(numbers, {len(own) + 1}, {len(HISTORY_FEATURES)}) AS history"
     return matrix.where("dataset = 'test'").impute(medians).frame.selectExpr(APPLICANT, *sql.aliased(own), packed)
 

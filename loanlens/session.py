@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Six wide aggregations generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods beyond this size; Spark then splits the stage's code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep one state row per applicant or request, which outgrows the heap.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Every file's header is checked against the first. Left at its default, the last option would swallow NULs.
+_READ_OPTIONS = _DIALECT | {"enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -38,19 +41,16 @@ def read_csv(
     of one more scan. Turn ``quoted_line_breaks`` off for files without any, and Spark can split a
     single large file between tasks.
     """
-    reader = spark.read.options(
-        **_DIALECT, encoding=encoding, multiLine=quoted_line_breaks, enforceSchema=False
-    )
-    text = reader.csv(path)
+    text = spark.read.options(**_READ_OPTIONS, encoding=encoding, multiLine=quoted_line_breaks).csv(path)
     text = text.toDF(*(name.lower() for name in text.columns))
     names = list(columns or text.columns)
     require_columns(text, names, path)
-    text = text.selectExpr(*sql.aliased({n: cells.without_missing(sql.identifier(n)) for n in names}))
 
     types = dict(types or {})
     if undeclared := [name for name in names if name not in types]:
         types |= infer_types(text, undeclared)
-    return text.selectExpr(*sql.aliased({name: _cast_or_fail(name, types[name]) for name in names}))
+    arrays, typed = cells.convert_all({name: sql.identifier(name) for name in names}, types, partial(_cast, path))
+    return text.selectExpr(*arrays).selectExpr(*typed)
 
 
 def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -62,12 +62,9 @@ def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(zip(columns, types.first()))
 
 
-def _cast_or_fail(name: str, data_type: str) -> str:
-    cell = sql.identifier(name)
-    if data_type == "string":
-        return cell
+def _cast(path: str, cell: str, data_type: str) -> str:
     attempts = [f"try_cast({cell} AS {data_type})"]
     if data_type in ("int", "bigint"):
         attempts.append(cells.to_whole(cell, data_type))
-    failure = f"raise_error(concat({sql.text(f'Column {name} must be {data_type} but holds: ')}, {cell}))"
-    return f"if({cell} IS NULL, NULL, coalesce({', '.join(attempts)}, {failure}))"
+    failure = f"raise_error(concat({sql.text(f'A {data_type} column of {path} holds: ')}, {cell}))"
+    return f"if({cells.is_present(cell)}, coalesce({', '.join(attempts)}, {failure}), NULL)"

@@ -42,6 +42,15 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def sorted_tuples(frame: DataFrame) -> list[tuple]:
+    return sorted((tuple(row) for row in frame.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def text_in(folder: str | Path) -> str:
+    """The text of the data files that Spark wrote to a folder."""
+    return "".join(path.read_text() for path in sorted(Path(folder).glob("part-*")))
+
+
 def assert_rows(actual: DataFrame | list[dict], expected: Iterable[dict], key: str | Sequence[str]) -> None:
     """The same columns in the same order, and the same rows in any order, with doubles equal to 1e-9."""
     key = key.split() if isinstance(key, str) else key

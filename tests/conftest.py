@@ -6,8 +6,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from loanlens.jobs.project import Project
 from loanlens.session import build_session
+from loanlens.sources.reports import report_frame
 from tests.folders import write_emptied_copy, write_quirky_copy
 
 QUIRKY, EMPTY = "quirky", "empty"
@@ -66,6 +70,22 @@ def data_dir(request, data_root, tiny_dir, empty_dir, tmp_path_factory) -> str:
     return empty_dir if request.param == EMPTY else str(data_root / request.param)
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from tuples or dicts; columns that a dict leaves out are null."""
+
+    def build(rows, schema: str) -> DataFrame:
+        names = StructType.fromDDL(schema).names
+        return report_frame(spark, (row if isinstance(row, dict) else dict(zip(names, row)) for row in rows), schema)
+
+    return build
+
+
+@pytest.fixture
+def project(spark, tiny_dir, tmp_path) -> Project:
+    return Project.open(spark, tiny_dir, tmp_path / "store", tmp_path / "output")
+
+
 @pytest.fixture
 def settings(spark):
     """Sets session options for the length of one test."""
