@@ -30,6 +30,7 @@ from loanlens.errors import SchemaError
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.models.kernels.shards import Shard, SplitSearch
 from loanlens.models.kernels.trees import InputLayout, Leaf, Node
+from loanlens.models.mllib import fit_with_mllib
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import input_arrays
 from loanlens.models.training_set import MIN_SHARDS, Inputs, TrainingSet
@@ -53,6 +54,8 @@ class LeafSums(NamedTuple):
 
 def fit(training: TrainingSet, inputs: Inputs, preset: Preset, held_out: int = NO_FOLD) -> TreeEnsemble:
     """Fit all of the preset's trees on the rows outside fold ``held_out``."""
+    if preset.use_mllib:
+        return fit_with_mllib(training.outside(held_out), inputs, preset)
     *_, model = boost(training, inputs, preset, held_out)
     return model
 

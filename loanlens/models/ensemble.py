@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from loanlens.errors import SchemaError
-from loanlens.models.kernels.trees import Leaf, ModelInput, Node, Split
+from loanlens.models.kernels.trees import Leaf, ModelInput, Node, Split, walk
 
 
 @dataclass(frozen=True)
@@ -47,12 +46,3 @@ class TreeEnsemble:
 
     def first_trees(self, count: int) -> TreeEnsemble:
         return replace(self, trees=self.trees[:count])
-
-
-def walk(tree: Node) -> Iterator[Node]:
-    """A tree's nodes level by level, from the root."""
-    nodes = [tree]
-    for node in nodes:
-        yield node
-        if isinstance(node, Split):
-            nodes += (node.left, node.right)

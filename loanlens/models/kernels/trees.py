@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,15 @@ Node = Leaf | Split
 Columns = dict[str, np.ndarray | pa.DictionaryArray]
 
 
+def walk(tree: Node) -> Iterator[Node]:
+    """A tree's nodes level by level, from the root."""
+    nodes = [tree]
+    for node in nodes:
+        yield node
+        if isinstance(node, Split):
+            nodes += (node.left, node.right)
+
+
 class InputLayout(NamedTuple):
     """The wanted ``inputs``, and the element names of the two arrays that every row arrives as."""
 
@@ -75,11 +84,20 @@ def goes_left(split: Split, columns: Columns) -> np.ndarray:
     return ~(values > split.threshold) if split.missing_left else values <= split.threshold
 
 
-def leaf_values(node: Node, columns: Columns) -> np.ndarray | float:
+def leaf_values(tree: Node, columns: Columns) -> np.ndarray:
     """The value of the leaf that each row reaches; a scalar for a tree without splits."""
-    if isinstance(node, Leaf):
-        return node.value
-    return np.where(goes_left(node, columns), leaf_values(node.left, columns), leaf_values(node.right, columns))
+    values = []
+
+    def leaf_numbers(node: Node) -> np.ndarray:
+        if isinstance(node, Leaf):
+            values.append(node.value)
+            return np.int32(len(values) - 1)
+        left, right = leaf_numbers(node.left), leaf_numbers(node.right)
+        # Several times faster than ``np.where``, whose branch on each row cannot be predicted.
+        return right + (left - right) * goes_left(node, columns)
+
+    numbers = leaf_numbers(tree)
+    return np.array(values).take(numbers)
 
 
 def margins(base_margin: float, trees: Sequence[Node], columns: Columns, rows: int) -> np.ndarray:

@@ -1,0 +1,77 @@
+"""Fitting with Spark ML's ``GBTClassifier``, for when every split must be searched over all rows.
+
+It takes one Spark job per tree level, gives its first tree the full weight, and takes gradient rather than
+Newton steps. The result is an ordinary ``TreeEnsemble``, to be saved, scored and explained like any other.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from loanlens.errors import SchemaError
+from loanlens.functions import sql
+from loanlens.functions.measures import as_number
+from loanlens.models.ensemble import TreeEnsemble
+from loanlens.models.kernels.trees import NUMERIC, Leaf, ModelInput, Node, Split
+from loanlens.models.presets import Preset
+from loanlens.operators.matrix import gather
+from loanlens.sources import filesystem, scratch
+from loanlens.tables import LABEL
+
+# Spark ML refuses NaN. A number below all others sends an unfilled value left at every split instead.
+_UNFILLED = -1e300
+
+
+def fit_with_mllib(rows: DataFrame, inputs: Sequence[ModelInput], preset: Preset) -> TreeEnsemble:
+    classifier = GBTClassifier(
+        labelCol=LABEL,
+        maxIter=preset.trees,
+        maxDepth=preset.depth,
+        stepSize=preset.learning_rate,
+        maxBins=preset.bins,
+        minInstancesPerNode=preset.min_leaf_rows,
+        featureSubsetStrategy=str(float(preset.input_share)),
+        seed=preset.seed,
+    )
+    return to_ensemble(rows.sparkSession, classifier.fit(with_feature_vector(rows, inputs)), inputs, preset.name)
+
+
+def with_feature_vector(rows: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
+    """Add ``features``: the filled numeric inputs, in their order, as a vector for any Spark ML estimator."""
+    if any(entry.kind != NUMERIC for entry in inputs):
+        raise SchemaError("A feature vector holds numeric inputs only; encode the categories first")
+    numbers, layout = gather(rows, [entry.feature for entry in inputs], "double")
+    places = sql.array((str(layout.index(entry.feature)) for entry in inputs), "int")
+    fills = sql.array((sql.double(_UNFILLED if fill is None else fill) for *_, fill in inputs), "double")
+    filled = f"zip_with({places}, {fills}, (place, fill) -> coalesce({as_number('_numbers[place]')}, fill))"
+    vector = array_to_vector(F.expr(filled))
+    return rows.withColumn("_numbers", F.expr(numbers)).withColumn("features", vector).drop("_numbers")
+
+
+def to_ensemble(
+    spark: SparkSession, fitted: GBTClassificationModel, inputs: Sequence[ModelInput], name: str
+) -> TreeEnsemble:
+    """The same model as a ``TreeEnsemble``. Its nodes are read from a saved copy, the only table of them."""
+    folder = scratch.new_folder(spark, "mllib-model")
+    fitted.write().save(folder)
+    nodes: dict[int, dict[int, Row]] = defaultdict(dict)
+    for node in spark.read.parquet(filesystem.join(folder, "data")).select("treeID", "nodeData.*").collect():
+        nodes[node.treeID][node.id] = node
+
+    def subtree(tree: dict[int, Row], node_id: int, weight: float) -> Node:
+        node = tree[node_id]
+        if node.leftChild < 0:
+            # Spark ML's margin is half the log-odds.
+            return Leaf(2 * weight * node.prediction, node.rawCount)
+        left, right = subtree(tree, node.leftChild, weight), subtree(tree, node.rightChild, weight)
+        feature, [threshold] = inputs[node.split.featureIndex].feature, node.split.leftCategoriesOrThreshold
+        return Split(feature, left, right, threshold, missing_left=True, cover=node.rawCount)
+
+    trees = (subtree(nodes[tree_id], 0, weight) for tree_id, weight in enumerate(fitted.treeWeights))
+    return TreeEnsemble(name, 0.0, tuple(inputs), tuple(trees))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from loanlens.errors import SchemaError
 from loanlens.models.kernels.trees import CATEGORY, NUMERIC, ModelInput
 from loanlens.operators.columns import require_columns
+from loanlens.operators.joins import never_broadcast
 from loanlens.operators.matrix import FeatureMatrix
 from loanlens.operators.quantiles import NO_FOLD, exact_medians
 from loanlens.tables import APPLICANT, IS_LABELLED, LABEL
@@ -55,7 +56,8 @@ class TrainingSet:
         if split is None:
             rows = matrix.frame.selectExpr("*", "1 AS fold")
         else:
-            rows = matrix.frame.join(split(labelled.select(APPLICANT, LABEL)).select(APPLICANT, "fold"), APPLICANT)
+            folds = split(labelled.select(APPLICANT, LABEL)).select(APPLICANT, "fold")
+            rows = folds.join(never_broadcast(matrix.frame), APPLICANT)
         sharded = rows.repartition(shards, APPLICANT).sortWithinPartitions(APPLICANT)
         return cls(FeatureMatrix(sharded).materialize(), shards, row_count)
 

@@ -10,6 +10,25 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import sql
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table with packed columns for a sort-merge join.
+
+    Spark estimates every array at one element, so it would take such a table for a small one.
+    """
+    return table.hint("merge")
+
+
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a numeric key, for semi-joins: broadcast if they are counted to be few enough.
+
+    The other side is then filtered where it is read instead of being shuffled.
+    """
+    keys = rows.select(key).distinct()
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``, where one key may be very frequent.

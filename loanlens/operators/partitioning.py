@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_MAX_PARTS_PER_SPLIT = 4
 
-def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table scan that has fewer splits than that. Larger scans are left alone.
 
-    Spark sizes splits by bytes, which suits cheap work; explaining a row costs far more than reading it.
+def spread_over_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Divide ``rows`` further if the ``scan`` they come from has fewer splits than there are cores.
+
+    Spark sizes partitions by compressed bytes, which suits cheap work but leaves the parsing of a small
+    table to one task. Rows from a larger scan are left alone. By default ``rows`` is itself the scan.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if splits >= cores else rows.repartition(min(cores, _MAX_PARTS_PER_SPLIT * max(splits, 1)), key)

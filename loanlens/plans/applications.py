@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.operators.columns import nan_to_null
 from loanlens.operators.joins import union_tagged
-from loanlens.plans.history import Tables, history_of, read_history, with_history
+from loanlens.plans.history import Tables, narrow_history, read_history, with_history
 from loanlens.sources.raw_folder import RawFolder
 from loanlens.tables import APPLICANT, APPLICATION_TABLES, LABEL
 
@@ -46,7 +47,8 @@ def preview(raw: RawFolder, rows: int = 5, dataset: str = "train", enriched: boo
         return nan_to_null(raw.read(APPLICATION_TABLES[dataset]).orderBy(APPLICANT).limit(rows))
     applications, history = read_applications(raw, dataset)
     first = nan_to_null(applications.orderBy(APPLICANT).limit(rows))
-    return with_history(first, history_of(history, [row[0] for row in first.select(APPLICANT).collect()]))
+    wanted = F.col(APPLICANT).isin([row[APPLICANT] for row in first.select(APPLICANT).collect()])
+    return with_history(first, narrow_history(history, lambda table: table.where(wanted)))
 
 
 def fill_template(scores: DataFrame, template: DataFrame | None) -> DataFrame:

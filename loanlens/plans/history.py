@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import sql
 from loanlens.functions.measures import days_late, difference, flag_in, safe_ratio
-from loanlens.operators.joins import outer_join_all
+from loanlens.operators.joins import key_set, never_broadcast, outer_join_all
 from loanlens.operators.packing import packed, value_expressions
 from loanlens.operators.rollup import Rollup, bridge, summarize
 from loanlens.sources.raw_folder import RawFolder
@@ -133,7 +133,7 @@ def with_history(applications: DataFrame, tables: Tables, features: Collection[s
     """
     layout, joined = _layout(features), applications
     for family in _packed_families(tables, layout):
-        joined = joined.join(family, APPLICANT, "left")
+        joined = joined.join(never_broadcast(family), APPLICANT, "left")
     return joined.select(applications["*"], _side_by_side(layout))
 
 
@@ -150,11 +150,10 @@ def pack_history(table: DataFrame) -> DataFrame:
     return table.select(others, packed(sql.array(HISTORY_FEATURES, "double"), "history", HISTORY_FEATURES))
 
 
-def history_of(tables: Tables, applicants: Collection[int]) -> dict[str, DataFrame]:
-    """The history tables narrowed to a few applicants, by filters that reach the scans."""
-    wanted = f"{APPLICANT} IN ({', '.join(map(str, applicants)) or 'NULL'})"
-    narrowed = {name: tables[name].where(wanted) for name in HISTORY_TABLES if name != "bureau_balance"}
-    months = tables["bureau_balance"].join(narrowed["bureau"], BUREAU_LOAN, "left_semi")
+def narrow_history(tables: Tables, keep_applicants: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """The history of some applicants only, given a filter for any table that has the applicant's id."""
+    narrowed = {name: keep_applicants(tables[name]) for name in HISTORY_TABLES if name != "bureau_balance"}
+    months = tables["bureau_balance"].join(key_set(narrowed["bureau"], BUREAU_LOAN), BUREAU_LOAN, "left_semi")
     return narrowed | {"bureau_balance": months}
 
 

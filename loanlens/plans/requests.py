@@ -18,6 +18,7 @@ from loanlens.functions import json_text, sql
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.models.kernels.trees import CATEGORY, NUMERIC, ModelInput
 from loanlens.models.scoring import score
+from loanlens.operators.joins import never_broadcast
 from loanlens.operators.packing import packed, value_expressions
 from loanlens.plans.history import HISTORY_FEATURES
 from loanlens.tables import APPLICANT
@@ -91,7 +92,7 @@ def score_checked(records: DataFrame, model: TreeEnsemble, history: DataFrame |
         looked_up = [name for name in model.used_features if name in HISTORY_FEATURES]
         known = history.selectExpr(APPLICANT, f"{sql.array(looked_up, 'double')} AS stored")
         completed = f"zip_with({_sent_numbers(looked_up)}, coalesce(stored, array()), (sent, old) -> nvl(sent, old))"
-        rows = rows.join(known, APPLICANT, "left").select(
+        rows = rows.join(never_broadcast(known), APPLICANT, "left").select(
             "*", F.expr("stored IS NOT NULL AS has_history"), packed(completed, "history", looked_up)
         )
         keep.append("has_history")

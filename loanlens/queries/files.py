@@ -8,6 +8,7 @@ from loanlens.jobs.ingest import APPLICATIONS, PAYMENTS, flag_utf8_damage, inges
 from loanlens.jobs.project import Project
 from loanlens.jobs.refresh import merge_applications, merge_payments, rescore_after_payments
 from loanlens.operators.landed_csv import infer_file_types
+from loanlens.operators.partitioning import spread_over_cores
 from loanlens.plans.history import INSTALLMENTS
 from loanlens.queries.data_dir import landing_table, serving_model, training_table
 from loanlens.sources import scratch
@@ -25,7 +26,8 @@ def raw_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's column types; a 'string' among numbers shows where a stray word would drop a measure."""
-    return infer_file_types(csv_files(read_landed_files(spark, landing_table(data_dir))))
+    files = csv_files(read_landed_files(spark, landing_table(data_dir)))
+    return infer_file_types(spread_over_cores(files, "file_name"))
 
 
 def ingest_application_files(spark: SparkSession, data_dir: str) -> DataFrame:

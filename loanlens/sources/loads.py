@@ -6,8 +6,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from loanlens.operators.partitioning import spread_over_cores
 from loanlens.sources import filesystem
 
 _RECORDS, _FILES = "records", "files"
@@ -28,22 +28,24 @@ class LoadedTable:
 
     def last_load(self) -> int:
         """The number of the latest finished load; 0 before the first."""
-        numbers = filesystem.list_numbered(self.spark, filesystem.join(self.path, _FILES), "load_no=")
-        finished = (n for n in reversed(numbers) if filesystem.is_complete(self.spark, self._folder(_FILES, n)))
-        return next(finished, 0)
+        for load_no in reversed(filesystem.list_numbered(self.spark, filesystem.join(self.path, _FILES), "load_no=")):
+            if filesystem.is_complete(self.spark, self._folder(_FILES, load_no)):
+                return load_no
+        return 0
 
     def load(self, files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> int:
         """Parse and store the files whose names are new, and return the latest load number."""
-        last = self.last_load()
-        new_files = files.dropDuplicates(["file_name"])
+        last, new_files = self.last_load(), files
         if last:
-            new_files = new_files.join(self._scan(_FILES, "file_name string"), "file_name", "left_anti")
+            new_files = files.join(self._scan(_FILES, "file_name string"), "file_name", "left_anti")
             if new_files.isEmpty():
                 return last
-        outcome = F.expr("if(reason IS NULL, 'accepted', 'quarantined')")
-        writer = parse(new_files).withColumn("outcome", outcome).write.partitionBy("outcome")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(_RECORDS, last + 1), "overwrite")
-        new_files.select("file_name").write.parquet(self._folder(_FILES, last + 1), "overwrite")
+        new_files = new_files.dropDuplicates(["file_name"])
+        records = parse(spread_over_cores(new_files, "file_name", scan=files))
+        records = records.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS outcome")
+        writer = records.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(_RECORDS, last + 1), mode="overwrite")
+        new_files.select("file_name").write.parquet(self._folder(_FILES, last + 1), mode="overwrite")
         return last + 1
 
     def accepted(self, after_load: int = 0) -> DataFrame:

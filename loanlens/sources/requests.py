@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.errors import MissingInputError
+from loanlens.operators.partitioning import spread_over_cores
 from loanlens.sources import filesystem
 from loanlens.sources.streams import stream_table
 
@@ -16,7 +17,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"No scoring requests at {path}")
     log = spark.read.load(path, _format_of(path), REQUEST_SCHEMA, mode="FAILFAST")
-    return log.dropDuplicates(["request_id"])
+    return spread_over_cores(log.dropDuplicates(["request_id"]), "request_id", scan=log)
 
 
 def stream_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

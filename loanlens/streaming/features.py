@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loanlens.operators.joins import key_set
 from loanlens.operators.rollup import bridge
 from loanlens.plans.history import BUREAU_BALANCE, INSTALLMENTS, loan_status
 from loanlens.sources.reports import report_frame
@@ -31,10 +32,10 @@ def keep_bureau_status_features(job: StreamJob, bureau: DataFrame) -> RunningStr
         return BUREAU_BALANCE.rollup.apply(bridge(links, summaries, APPLICANT, BUREAU_LOAN))
 
     def write(changed_loans: DataFrame, batch_no: int) -> None:
-        upsert_batch(loans, changed_loans.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
-        summaries = loans.read()
-        holders = bureau.join(summaries.where(f"batch_no = {batch_no}"), BUREAU_LOAN, "left_semi")
-        links = bureau.join(holders.select(APPLICANT).distinct(), APPLICANT, "left_semi")
+        upsert_batch(loans, changed_loans, batch_no)
+        holders = key_set(bureau.join(loans.upserted(batch_no), BUREAU_LOAN, "left_semi"), APPLICANT)
+        links = bureau.join(holders, APPLICANT, "left_semi")
+        summaries = loans.read().join(key_set(links, BUREAU_LOAN), BUREAU_LOAN, "left_semi")
         features.upsert(roll_up(links, summaries), batch_no)
 
     features.upsert(roll_up(bureau, report_frame(job.spark, [], statuses.schema.toDDL())), version=0)

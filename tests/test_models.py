@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import GBTClassifier
 
 from loanlens.errors import MissingInputError, SchemaError
 from loanlens.models import store
 from loanlens.models.attribution import attribute, split_attribution, top_reasons
 from loanlens.models.boosting import fit
-from loanlens.models.ensemble import TreeEnsemble, walk
-from loanlens.models.kernels.trees import Leaf, ModelInput, Split
+from loanlens.models.ensemble import TreeEnsemble
+from loanlens.models.kernels.trees import Leaf, ModelInput, Split, walk
+from loanlens.models.mllib import to_ensemble, with_feature_vector
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import score
 from loanlens.models.store import describe_inputs, load_model, save_model
@@ -111,6 +113,25 @@ def test_each_tree_is_offered_its_share_of_the_inputs(table):
     assert max(map(len, used)) == 2 and len(set().union(*used)) > 2
 
 
+def test_spark_ml_is_no_more_accurate_on_the_same_inputs(table):
+    training, held_out = TrainingSet.from_table(table, every_third_held_out), table.where("sk_id_curr % 3 = 0")
+
+    def held_out_auc(use_mllib: bool) -> float:
+        fitted = fit(training, training.native_inputs(), replace(PRESET, trees=16, use_mllib=use_mllib), HELD_OUT)
+        return pairwise_auc(*zip(*score(held_out, fitted, "target").drop("probability").collect()))
+
+    assert held_out_auc(use_mllib=False) + 0.01 > held_out_auc(use_mllib=True) > 0.7
+
+
+def test_a_converted_spark_ml_model_gives_the_same_probabilities(spark, table):
+    inputs = [ModelInput("gappy"), ModelInput("b"), ModelInput("blank", fill_value=1.0), ModelInput("a")]
+    rows = with_feature_vector(table, inputs)
+    fitted = GBTClassifier(labelCol="target", maxIter=3, maxDepth=3).fit(rows)
+    predicted = fitted.transform(rows).withColumnRenamed("probability", "own")
+    scored = score(predicted, to_ensemble(spark, fitted, inputs, "converted"), "own").collect()
+    assert [row.probability for row in scored] == pytest.approx([row.own[1] for row in scored], abs=1e-12)
+
+
 def test_a_few_rows_of_one_class_still_give_a_model(frame):
     few = frame([(1, 0, 1.0), (2, 0, 2.0)], SCHEMA)
     assert all(0 < row.probability < 0.5 for row in score(few, fit_mixed(few, replace(PRESET, trees=8))).collect())
