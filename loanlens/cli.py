@@ -25,7 +25,7 @@ _STREAMS = {
     "latest-scores": lambda job, project, options: keep_latest_scores(job, _model(project, options)),
     "request-summary": lambda job, project, options: keep_hourly_summary(job, _model(project, options)),
     "payment-features": lambda job, project, options: keep_payment_features(job),
-    "bureau-status-features": lambda job, project, options: keep_bureau_status_features(job, project.raw.read("bureau")),
+    "bureau-features": lambda job, project, options: keep_bureau_status_features(job, project.raw.read("bureau")),
     "file-quality": lambda job, project, options: keep_file_quality(job),
 }
 

@@ -1,10 +1,10 @@
 """Stochastic gradient boosting (Friedman, 2002) on log loss, in a handful of passes over the shards.
 
-Growing trees level by level costs one Spark job and one shuffle of full histograms per level: more than
-a thousand jobs in a row for one model. Here one job, a ``mapInArrow`` and a ``groupBy``, advances the
-model by many trees:
+Growing trees level by level costs one Spark job and one shuffle of full histograms per level: around a
+thousand jobs in a row for one model. Here one job, a ``mapInArrow`` and a ``groupBy``, advances the model
+by many trees:
 
-* a few shards, different ones each time, *propose* the next trees' splits from their own rows;
+* the shards take turns to *propose* the next trees' splits from their own rows;
 * every shard *weighs* the shapes proposed in the pass before, summing gradients and hessians per leaf.
 
 So each tree's splits are chosen on a random share of the rows, while its leaf values, its covers and the
@@ -14,36 +14,31 @@ leaf and shard. Tasks keep no state and only read the checkpointed shards, so an
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanlens.errors import SchemaError
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.shards import Shard, SplitSearch
-from loanlens.models.kernels.trees import InputLayout, Leaf, Node
+from loanlens.models.kernels.boosting_pass import FIXED_POINT, REPORT_SCHEMA, BoostingPass, visit_shard
+from loanlens.models.kernels.trees import Leaf, Node
 from loanlens.models.mllib import fit_with_mllib
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import input_arrays
-from loanlens.models.training_set import MIN_SHARDS, Inputs, TrainingSet
+from loanlens.models.training_set import Inputs, TrainingSet
 from loanlens.operators.quantiles import NO_FOLD
 from loanlens.operators.sampling import class_counts
 from loanlens.tables import LABEL
 
-TREES_PER_PASS = 32
-PROPOSERS_PER_PASS = MIN_SHARDS
-
-# Sums travel as integers of this scale, so the order in which shards are added up cannot change a model.
-_FIXED_POINT = 1 << 24
-_PASS_SCHEMA = "tree_no long, leaf_no long, shape binary, gradient long, hessian long, rows long"
+# More trees per pass save scans; fewer keep the shards' own running estimates closer to the settled model.
+TREES_PER_PASS = 52
 
 
 class LeafSums(NamedTuple):
@@ -68,73 +63,45 @@ def boost(training: TrainingSet, inputs: Inputs, preset: Preset, held_out: int =
         raise SchemaError("No labelled row is left to fit on")
     model = TreeEnsemble(preset.name, math.log(max(positives, 0.5) / max(negatives, 0.5)), inputs)
     layout, (numbers, categories) = input_arrays(rows, inputs)
-    rows = rows.select(LABEL, numbers.alias("numbers"), categories.alias("categories"))
-
-    turns = itertools.cycle(range(training.shards))
-    pending: list[Node] = []
+    rows = rows.select(F.spark_partition_id(), LABEL, numbers.alias("numbers"), categories.alias("categories"))
+    next_pass = partial(
+        BoostingPass,
+        layout=layout,
+        base_margin=model.base_margin,
+        shards=training.shards,
+        depth=preset.depth,
+        bins=preset.bins,
+        rate=preset.learning_rate,
+        l2=preset.l2,
+        # Half the minimum in one of four or more shards all but surely reaches the minimum over all of them.
+        min_shard_rows=math.ceil(preset.min_leaf_rows / 2),
+        offered_inputs=max(1, round(preset.input_share * len(inputs))),
+        seed=preset.seed,
+    )
+
+    pending: dict[int, Node] = {}
     while len(model.trees) < preset.trees:
         wanted = range(len(model.trees) + len(pending), preset.trees)[:TREES_PER_PASS]
-        orders = {next(turns): wanted[place::PROPOSERS_PER_PASS] for place in range(PROPOSERS_PER_PASS)}
-        sums, proposed = _run_pass(rows, layout, model, pending, orders, preset)
+        sums, proposed = _run(next_pass(settled=model.trees, pending=pending, wanted=wanted), rows)
         if pending:
-            settled = (_settle(shape, sums[no], preset)[0] for no, shape in enumerate(pending, len(model.trees)))
+            settled = (_settle(shape, sums[tree_no], preset)[0] for tree_no, shape in pending.items())
             model = replace(model, trees=(*model.trees, *settled))
             yield model
         # A shard without rows proposes nothing; a single leaf still corrects the overall level.
-        pending = [proposed.get(number, Leaf(0)) for number in wanted]
-
-
-def _run_pass(
-    rows: DataFrame,
-    layout: InputLayout,
-    model: TreeEnsemble,
-    pending: Sequence[Node],
-    orders: Mapping[int, range],
-    preset: Preset,
-) -> tuple[dict[int, dict[int, LeafSums]], dict[int, Node]]:
-    """Weigh the ``pending`` shapes on all rows, and have each shard in ``orders`` propose the trees listed."""
-    input_count, base_margin, trees = len(model.inputs), model.base_margin, model.trees
-    depth, bins, rate, l2, seed = preset.depth, preset.bins, preset.learning_rate, preset.l2, preset.seed
-    offered_count = max(1, round(preset.input_share * input_count))
-    # A leaf of half the minimum in one of four or more shards all but surely reaches it over all shards.
-    min_shard_rows = math.ceil(preset.min_leaf_rows / 2)
-
-    def visit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        labels, numbers, categories = pa.concat_batches(received).columns
-        shard = Shard(layout.columns(numbers, categories), labels.to_numpy(), base_margin, trees, l2)
-        for tree_no, shape in enumerate(pending, len(trees)):
-            yield report(tree_no, b"", *shard.take_step(shape, rate))
-        if ordered := orders.get(TaskContext.get().partitionId()):
-            search = SplitSearch(shard, bins, min_shard_rows)
-            for tree_no in ordered:
-                offered = np.random.default_rng([seed, tree_no]).permutation(input_count) < offered_count
-                shape = search.propose(depth, offered)
-                # The step also stands in for the trees that the other proposers put before the next one.
-                shard.take_step(shape, rate * len(orders))
-                yield report(tree_no, cloudpickle.dumps(shape), np.zeros(1), np.zeros(1), np.zeros(1, np.int64))
-
-    def report(tree_no: int, shape: bytes, gradient: np.ndarray, hessian: np.ndarray, count: np.ndarray):
-        return pa.record_batch(
-            {
-                "tree_no": np.full(len(count), tree_no),
-                "leaf_no": np.arange(len(count)),
-                "shape": [shape] * len(count),
-                "gradient": np.rint(gradient * _FIXED_POINT).astype(np.int64),
-                "hessian": np.rint(hessian * _FIXED_POINT).astype(np.int64),
-                "rows": count,
-            }
-        )
-
-    totals = rows.mapInArrow(visit_shard, _PASS_SCHEMA).groupBy("tree_no", "leaf_no", "shape")
+        pending = {tree_no: proposed.get(tree_no, Leaf(0)) for tree_no in wanted}
+
+
+def _run(work: BoostingPass, rows: DataFrame) -> tuple[dict[int, dict[int, LeafSums]], dict[int, Node]]:
+    """The pending trees' sums per leaf over all shards, and the proposed shapes, both by tree number."""
+    reports = rows.mapInArrow(lambda batches: visit_shard(work, batches), REPORT_SCHEMA)
+    totals = reports.groupBy("tree_no", "leaf_no", "shape").sum("gradient", "hessian", "rows")
     sums: dict[int, dict[int, LeafSums]] = defaultdict(dict)
     proposed: dict[int, Node] = {}
-    for tree_no, leaf_no, shape, gradient, hessian, count in totals.sum("gradient", "hessian", "rows").collect():
+    for tree_no, leaf_no, shape, gradient, hessian, count in totals.collect():
         if shape:
             proposed[tree_no] = cloudpickle.loads(shape)
         else:
-            sums[tree_no][leaf_no] = LeafSums(gradient / _FIXED_POINT, hessian / _FIXED_POINT, count)
+            sums[tree_no][leaf_no] = LeafSums(gradient / FIXED_POINT, hessian / FIXED_POINT, count)
     return sums, proposed
 
 

@@ -1,0 +1,102 @@
+"""One shard's part in a boosting pass; see ``loanlens.models.boosting``.
+
+A *shape* is a tree whose leaves hold their own numbers instead of values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from loanlens.models.kernels.split_search import SplitSearch
+from loanlens.models.kernels.trees import InputLayout, Node, leaf_values, margins
+
+# Sums travel as integers of this scale, so the order in which shards are added up cannot change a model.
+FIXED_POINT = 1 << 24
+REPORT_SCHEMA = "tree_no long, leaf_no long, shape binary, gradient long, hessian long, rows long"
+
+# A shard cannot see what the others propose in the same pass. It anticipates that many trees at a time by
+# one longer step of its own, so that later trees look for what earlier ones will have left unexplained.
+_TREES_PER_STRIDE = 4
+
+
+class BoostingPass(NamedTuple):
+    """The ``settled`` trees, the ``pending`` shapes to weigh, the ``wanted`` tree numbers, and how to grow them."""
+
+    settled: Sequence[Node]
+    pending: Mapping[int, Node]
+    wanted: range
+    layout: InputLayout
+    base_margin: float
+    shards: int
+    depth: int
+    bins: int
+    rate: float
+    l2: float
+    min_shard_rows: int
+    offered_inputs: int
+    seed: int
+
+
+def visit_shard(work: BoostingPass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh all pending shapes, and propose the wanted trees whose turn is this shard's.
+
+    ``batches`` are the shard's rows: its number, the label, and the numbers and categories of the layout.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    shard = _Shard(work, pa.concat_batches([first, *batches]))
+    for tree_no, shape in work.pending.items():
+        yield _report(tree_no, b"", *shard.take_step(shape, work.rate))
+
+    turns = [tree_no for tree_no in work.wanted if tree_no % work.shards == shard.number]
+    if not turns:
+        return
+    search = SplitSearch(shard.columns, shard.labels, work.bins, work.min_shard_rows, work.l2)
+    for start in range(work.wanted.start, turns[-1] + 1, _TREES_PER_STRIDE):
+        own = [tree_no for tree_no in turns if start <= tree_no < start + _TREES_PER_STRIDE]
+        chance = np.random.default_rng([work.seed, start, shard.number])
+        offered = chance.permutation(len(shard.columns)) < work.offered_inputs
+        shape = search.propose(shard.derivatives(), work.depth, offered)
+        shard.take_step(shape, work.rate * _TREES_PER_STRIDE)
+        for tree_no in own:
+            yield _report(tree_no, cloudpickle.dumps(shape), np.zeros(1), np.zeros(1), np.zeros(1, np.int64))
+
+
+class _Shard:
+    """The rows of one task, with their margins under the trees seen so far."""
+
+    def __init__(self, work: BoostingPass, rows: pa.RecordBatch):
+        number, labels, numbers, categories = rows.columns
+        self.number, self.labels = number[0].as_py(), labels.to_numpy()
+        self.columns = work.layout.columns(numbers, categories)
+        self._l2, self._margins = work.l2, margins(work.base_margin, work.settled, self.columns, len(rows))
+
+    def derivatives(self) -> np.ndarray:
+        """The gradient and the hessian of every row's log loss."""
+        probability = 1 / (1 + np.exp(-self._margins))
+        return np.stack([probability - self.labels, probability * (1 - probability)])
+
+    def take_step(self, shape: Node, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sum gradient, hessian and rows per leaf, then move the margins by this shard's own leaf values."""
+        leaf = np.broadcast_to(leaf_values(shape, self.columns), self.labels.shape)
+        gradient, hessian = (np.bincount(leaf, weights) for weights in self.derivatives())
+        self._margins -= (rate * gradient / (hessian + self._l2))[leaf]
+        return gradient, hessian, np.bincount(leaf)
+
+
+def _report(tree_no: int, shape: bytes, gradient: np.ndarray, hessian: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "tree_no": np.full(len(rows), tree_no),
+            "leaf_no": np.arange(len(rows)),
+            "shape": [shape] * len(rows),
+            "gradient": np.rint(gradient * FIXED_POINT).astype(np.int64),
+            "hessian": np.rint(hessian * FIXED_POINT).astype(np.int64),
+            "rows": rows,
+        }
+    )

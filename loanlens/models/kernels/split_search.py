@@ -1,15 +1,14 @@
-"""What one shard of the training rows contributes to a boosting pass; see ``loanlens.models.boosting``."""
+"""Histogram search for the splits of one tree on one shard."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from loanlens.models.kernels.trees import Columns, Leaf, Node, Split, leaf_values, margins
+from loanlens.models.kernels.trees import Columns, Leaf, Node, Split
 
 # Builds the split that sends the bins up to a given one to the first child and the others to the second.
 SplitMaker = Callable[[int, Node, Node], Split]
@@ -18,49 +17,24 @@ _HISTOGRAM_CHUNK_ROWS = 256
 _CATEGORY_SMOOTHING_ROWS = 10
 
 
-class Shard:
-    """The rows of one task, with their margins under the trees seen so far."""
-
-    def __init__(self, columns: Columns, labels: np.ndarray, base_margin: float, trees: Sequence[Node], l2: float):
-        self.columns, self.labels, self.l2 = columns, labels, l2
-        self.margins = margins(base_margin, trees, columns, len(labels))
-
-    def derivatives(self) -> np.ndarray:
-        """The gradient and the hessian of every row's log loss."""
-        probability = 1 / (1 + np.exp(-self.margins))
-        return np.stack([probability - self.labels, probability * (1 - probability)])
-
-    def take_step(self, shape: Node, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum gradient, hessian and rows per leaf of a tree whose leaves hold their own numbers.
-
-        The margins then move by this shard's estimate of the leaf values, so that the next tree is
-        weighed against what this one leaves unexplained.
-        """
-        leaf = np.broadcast_to(leaf_values(shape, self.columns), self.labels.shape)
-        gradient, hessian = (np.bincount(leaf, weights) for weights in self.derivatives())
-        self.margins -= (rate * gradient / (hessian + self.l2))[leaf]
-        return gradient, hessian, np.bincount(leaf)
-
-
 class SplitSearch:
     """Histogram search for tree shapes over a shard's inputs, each cut into at most ``bins`` bins."""
 
-    def __init__(self, shard: Shard, bins: int, min_rows: int):
-        self._shard, self._bins, self._min_rows = shard, bins, min_rows
-        codes, self._split_makers = zip(
-            *(
-                _bin_numbers(name, values, bins)
-                if isinstance(values, np.ndarray)
-                else _bin_categories(name, values, shard.labels, bins, min_rows)
-                for name, values in shard.columns.items()
-            )
+    def __init__(self, columns: Columns, labels: np.ndarray, bins: int, min_rows: int, l2: float):
+        self._bins, self._min_rows, self._l2 = bins, min_rows, l2
+        binned = (
+            _bin_numbers(name, values, bins)
+            if isinstance(values, np.ndarray)
+            else _bin_categories(name, values, labels, bins, min_rows)
+            for name, values in columns.items()
         )
+        codes, self._split_makers = zip(*binned)
         cell_type = np.min_scalar_type(bins * len(codes))
         self._cells = np.array(codes, cell_type).T.copy() * len(codes) + np.arange(len(codes), dtype=cell_type)
 
-    def propose(self, depth: int, offered: np.ndarray) -> Node:
-        """The shape that gains most on this shard using the ``offered`` inputs, with numbered leaves."""
-        derivatives, leaf_numbers = self._shard.derivatives(), itertools.count()
+    def propose(self, derivatives: np.ndarray, depth: int, offered: np.ndarray) -> Node:
+        """Grow a tree with numbered leaves greedily, from per-row gradients and hessians and the ``offered`` inputs."""
+        leaf_numbers = itertools.count()
 
         def grow(rows: np.ndarray, histogram: np.ndarray | None, levels: int) -> Node:
             best = self._best_split(histogram, len(rows), offered) if levels else None
@@ -96,7 +70,7 @@ class SplitSearch:
             return None
         gradient, hessian = histogram
         all_gradient, all_hessian = histogram[:, -1, 0]
-        l2, least = self._shard.l2, all_hessian * (self._min_rows - 0.5) / rows
+        l2, least = self._l2, all_hessian * (self._min_rows - 0.5) / rows
         worth = gradient**2 / (hessian + l2) + (all_gradient - gradient) ** 2 / (all_hessian + l2 - hessian)
         worth *= (hessian > least) & (hessian < all_hessian - least) & offered
         best = int(worth.argmax())

@@ -114,4 +114,5 @@ def _subtree(nodes: Mapping[int, list], node_no: int) -> Node:
     if feature is None:
         return Leaf(leaf_value, cover)
     categories = None if categories is None else tuple(categories)
-    return Split(feature, _subtree(nodes, left_no), _subtree(nodes, right_no), threshold, categories, missing_left, cover)
+    left, right = _subtree(nodes, left_no), _subtree(nodes, right_no)
+    return Split(feature, left, right, threshold, categories, missing_left, cover)

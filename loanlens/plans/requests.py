@@ -27,7 +27,8 @@ OK, BAD_VALUE, INVALID_REQUEST = "ok", "bad_value", "invalid_request"
 RECORD_KEY = ("request_id", "record_no")
 
 _APPLICANT_ID = json_text.token_integer(f"fields[{sql.text(APPLICANT)}]")
-_INVALID_REASON = "the body is not a JSON object with a non-empty array of objects named records"
+_INVALID_REASON = "'the body is not a JSON object with a non-empty array of objects named records'"
+_BAD_VALUE_REASON = "concat('record ', record_no, ' has a bad ', bad_field)"
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def check_records(requests: DataFrame, model: TreeEnsemble) -> DataFrame:
         .selectExpr(
             "*",
             f"if(record_no IS NULL, '{INVALID_REQUEST}', nvl2(bad_field, '{BAD_VALUE}', '{OK}')) AS status",
-            f"if(record_no IS NULL, '{_INVALID_REASON}', concat('record ', record_no, ' has a bad ', bad_field)) AS reason",
+            f"if(record_no IS NULL, {_INVALID_REASON}, {_BAD_VALUE_REASON}) AS reason",
         )
     )
 

@@ -24,7 +24,8 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's probability or first bad field; a bad record does not affect its neighbours."""
-    return record_results(store_record_scores(*_requests_and_model(spark, data_dir), scratch.new_folder(spark, "records")))
+    scores = store_record_scores(*_requests_and_model(spark, data_dir), scratch.new_folder(spark, "records"))
+    return record_results(scores)
 
 
 def score_records_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def score_records_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records as a typed table with exactly the model's inputs; nothing is filled or looked up."""
-    return pack_history(store_aligned_records(*_requests_and_model(spark, data_dir), scratch.new_folder(spark, "records")))
+    inputs = store_aligned_records(*_requests_and_model(spark, data_dir), scratch.new_folder(spark, "records"))
+    return pack_history(inputs)
 
 
 def request_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ class StreamJob:
     def keep_current(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> RunningStream:
         """Keep a table equal to a streaming aggregate by upserting the keys that each batch changes."""
         table = self.table(name, key)
-        return RunningStream(self.start(aggregate, lambda rows, batch_no: upsert_batch(table, rows, batch_no)), table.read)
+        return RunningStream(self.start(aggregate, partial(upsert_batch, table)), table.read)
 
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:

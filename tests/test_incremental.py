@@ -63,18 +63,15 @@ def test_a_file_is_loaded_once_and_a_stopped_load_is_redone(spark, tmp_path):
     ]
 
 
+def rescore(project, landing):
+    return rescore_after_payments(project, landing, serving_model(project.spark, project.raw.path))
+
+
 @pytest.mark.parametrize(
     ("merge", "in_one_go"),
-    [
-        (merge_applications, files.upsert_application_files),
-        (
-            lambda project, landing: rescore_after_payments(project, landing, serving_model(project.spark, project.raw.path)),
-            files.rescore_changed_applicants,
-        ),
-    ],
-    ids=["applications", "payments and scores"],
+    [(merge_applications, files.upsert_application_files), (rescore, files.rescore_changed_applicants)],
 )
-def test_merges_survive_late_repeated_and_stopped_deliveries(project, tiny_dir, tmp_path, monkeypatch, merge, in_one_go):
+def test_merges_survive_late_repeated_and_stopped_loads(project, tiny_dir, tmp_path, monkeypatch, merge, in_one_go):
     newest_first = sorted(read_rows(tiny_dir, "raw_files"), key=lambda row: row["file_name"][-13:], reverse=True)
     before_stop = rows_of(merge(project, land(tmp_path / "first", newest_first[:2])).read())
 
@@ -142,15 +139,18 @@ class StopsAfterWritingBatchTwo(StreamJob):
         return super().start(updates, write_then_fail)
 
 
-@pytest.mark.parametrize(("table_name", "start", "in_one_go", "key"), STREAMS.values(), ids=STREAMS)
-def test_streams_resume_with_nothing_lost_or_counted_twice(spark, tiny_dir, tmp_path, table_name, start, in_one_go, key):
-    table, source = pq.read_table(f"{tiny_dir}/{table_name}.parquet"), tmp_path / "source.parquet"
-    source = tmp_path / "landing" if table_name == "raw_files" else source
+@pytest.mark.parametrize("stream", STREAMS)
+def test_streams_resume_with_nothing_lost_or_counted_twice(spark, tiny_dir, tmp_path, stream):
+    table_name, start, in_one_go, key = STREAMS[stream]
+    table = pq.read_table(f"{tiny_dir}/{table_name}.parquet")
+    source = tmp_path / ("landing" if table_name == "raw_files" else "source.parquet")
     source.mkdir()
 
     def deliver(name, places):
-        part = table.take(list(places))
-        land(source, part.to_pylist()) if table_name == "raw_files" else pq.write_table(part, source / f"{name}.parquet")
+        if table_name == "raw_files":
+            land(source, table.take(list(places)).to_pylist())
+        else:
+            pq.write_table(table.take(list(places)), source / f"{name}.parquet")
 
     folders = (spark, str(source), str(tmp_path / "output"), str(tmp_path / "progress"))
     deliver("a", range(2, len(table), 3))

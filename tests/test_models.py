@@ -21,7 +21,7 @@ from loanlens.models.mllib import to_ensemble, with_feature_vector
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import score
 from loanlens.models.store import describe_inputs, load_model, save_model
-from loanlens.models.training_set import TrainingSet
+from loanlens.models.training_set import MIN_SHARDS, TrainingSet
 from loanlens.models.validation import FoldScores, Trial, fit_with_early_stopping, rank_by_mean_auc
 from loanlens.plans.requests import check_records, score_checked
 from loanlens.sources.requests import REQUEST_SCHEMA
@@ -45,7 +45,8 @@ def made_up_applicants(count: int) -> tuple[list[tuple], np.ndarray]:
     a, b, gappy, noise = chance.normal(size=(4, count))
     gappy[chance.random(count) < 0.3] = np.nan
     job = chance.choice(np.array(["clerk", "cook", "Cook", "", None], dtype=object), count)
-    margins = -2.5 + 2 * ((a > 0) & (b > 0)) + 1.5 * np.isnan(gappy) + np.array([j in ("Cook", None) for j in job]) * 1.5
+    risky_job = np.array([name in ("Cook", None) for name in job])
+    margins = -2.5 + 2 * ((a > 0) & (b > 0)) + 1.5 * np.isnan(gappy) + 1.5 * risky_job
     labels = chance.random(count) < 1 / (1 + np.exp(-margins))
     return [(n, int(labels[n]), a[n], b[n], gappy[n], noise[n], None, job[n]) for n in range(count)], margins
 
@@ -95,7 +96,8 @@ def test_covers_count_every_fitted_row(table, model):
     assert model.expected_margin == pytest.approx(mean_margin, abs=1e-9)
 
 
-def test_a_fit_ignores_row_order_partitioning_and_held_out_rows(frame, model):
+def test_a_fit_ignores_row_order_partitioning_and_held_out_rows(frame, model, settings):
+    settings({"spark.sql.shuffle.partitions": str(MIN_SHARDS)})
     changed = [row if row[0] % 3 else (row[0], 1 - row[1], 9.0, 9.0, 9.0, 9.0, 9.0, "new") for row in reversed(ROWS)]
     assert fit_mixed(frame(changed, SCHEMA).repartition(5)) == model
 
@@ -139,11 +141,11 @@ def test_a_few_rows_of_one_class_still_give_a_model(frame):
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [("sk_id_curr, a", "target"), ("sk_id_curr, target, job", "no numeric input"), ("sk_id_curr, 5 target, a", "no row")],
+    [("a", "target"), ("target, job", "no numeric input"), ("5 AS target, a", "no row")],
 )
 def test_unusable_training_tables_are_refused(table, columns, complaint):
     with pytest.raises(SchemaError, match=complaint):
-        TrainingSet.from_table(table.selectExpr(*columns.split(",")))
+        TrainingSet.from_table(table.selectExpr("sk_id_curr", *columns.split(",")))
 
 
 def test_early_stopping_gives_up_on_noise(table):
@@ -172,7 +174,8 @@ def test_a_saved_model_reloads_unchanged_and_explains_as_brute_force_does(spark,
     values, base_value = plain.shapley_values(found)
     assert np.array([row["contributions"] for row in found]) == pytest.approx(np.array(list(values.values())).T)
     for row in found:
-        assert (row["base_value"], base_value + sum(row["contributions"])) == pytest.approx((base_value, plain.margin(row)))
+        assert row["base_value"] == pytest.approx(base_value)
+        assert row["base_value"] + sum(row["contributions"]) == pytest.approx(plain.margin(row))
 
 
 def test_a_stump_by_hand(frame):
@@ -180,7 +183,8 @@ def test_a_stump_by_hand(frame):
     assert sorted_tuples(score(rows, STUMP, "id"))[1] == pytest.approx((2, 1.0, 0.731059), abs=1e-6)
     attributed = attribute(rows, STUMP).select("id", "contributions", "base_value")
     assert sorted_tuples(attributed) == [(1, [-0.5, 0.0], -0.5), (2, [1.5, 0.0], -0.5)]
-    assert sorted_tuples(top_reasons(rows, STUMP, "id", 1)) == [(1, 1, "x", 0.5, False, -0.5), (2, 1, "x", 9.0, True, 1.5)]
+    reasons = top_reasons(rows, STUMP, "id", count=1)
+    assert sorted_tuples(reasons) == [(1, 1, "x", 0.5, False, -0.5), (2, 1, "x", 9.0, True, 1.5)]
 
 
 def test_long_paths_add_up_to_the_margin(frame):
@@ -188,7 +192,8 @@ def test_long_paths_add_up_to_the_margin(frame):
     for cover, name in enumerate(names, 2):
         tree = Split(name, Leaf(-1 / cover, 1), tree, threshold=0.5, cover=cover)
     deep = TreeEnsemble("deep", 0.25, tuple(map(ModelInput, names)), (tree,))
-    rows = frame([[int(n != zero) for n in range(12)] for zero in range(13)], ", ".join(f"{name} int" for name in names))
+    schema = ", ".join(f"{name} int" for name in names)
+    rows = frame([[int(n != zero) for n in range(12)] for zero in range(13)], schema)
     for row in score(attribute(rows, deep), deep, "contributions", "base_value").collect():
         assert row.base_value + sum(row.contributions) == pytest.approx(row.margin, abs=1e-12)
 

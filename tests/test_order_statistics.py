@@ -139,7 +139,8 @@ def test_auc_per_group_equals_the_share_of_ordered_pairs(frame):
         "tied": [(label, chance.choice([-0.0, 0.0, 0.0, label])) for label in chance.choices([0, 1], k=1500)],
         "one class": [(0, 0.5), (0, 0.7)],
     }
-    scored = frame([(name, *row) for name, rows in groups.items() for row in rows], "g string, target int, score double")
+    all_rows = [(name, *row) for name, rows in groups.items() for row in rows]
+    scored = frame(all_rows, "g string, target int, score double")
     expected = [{"g": name, "auc": pairwise_auc(*zip(*rows))} for name, rows in groups.items()]
     assert_rows(roc_auc(scored, ["g"]).select("g", "auc"), expected, "g")
 

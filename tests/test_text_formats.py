@@ -28,8 +28,9 @@ def jumbles(pieces, count: int, longest: int) -> list:
 
 
 def test_any_bytes_split_as_a_character_by_character_reader_splits_them(frame):
-    pieces = [b"a", b",", b'"', b'"', b"\n", b"\r\n", b"\r", b" ", b"\\", b"\xef\xbb\xbf", b"\xc3", b"\xa9", b"\xe2\x82"]
-    contents = jumbles([*pieces, b"\xed\xa0\x80", b"\xf0\x9f", b"\xff", b"\x00", b"\xc2\x85", b"\xe2\x80\xa8"], 4000, 14)
+    structure = [b"a", b",", b'"', b'"', b"\n", b"\r\n", b"\r", b" ", b"\\", b"\xef\xbb\xbf"]
+    broken_utf8 = [b"\xc3", b"\xa9", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f", b"\xff"]
+    contents = jumbles([*structure, *broken_utf8, b"\x00", b"\xc2\x85", b"\xe2\x80\xa8"], 4000, 14)
     records = split_files(frame([(str(n), content) for n, content in enumerate(contents)], LANDING_SCHEMA))
     found = [[] for _ in contents]
     for row in rows_of(records.where("header IS NOT NULL").orderBy("record_no")):
@@ -48,14 +49,14 @@ def test_cells_take_exactly_the_text_of_their_type(frame, data_type):
         assert value == (None if expected is BAD else expected), text
 
 
-def test_damaged_bodies_are_judged_as_a_strict_json_reader_judges_them(frame):
+def test_damaged_bodies_are_read_as_a_strict_json_reader_reads_them(frame):
     chance = random.Random(3)
     intact = json.dumps({"note": 'a"\\', "records": [{"a": -1.5e3, "b": "7", "a ": True}, {"c": [{}], "b": None}]})
 
     def damaged(body: str) -> str:
         for _ in range(chance.randint(0, 2)):
             at = chance.randrange(len(body) + 1)
-            body = body[:at] + chance.choice(['', *'"\\{}[],: \na0.e-~\'']) + body[at + chance.randint(0, 1) :]
+            body = body[:at] + chance.choice(["", *"\"\\{}[],: \na0.e-~'"]) + body[at + chance.randint(0, 1) :]
         return body
 
     bodies = [damaged(intact) for _ in range(6000)]
@@ -93,7 +94,8 @@ def test_an_export_loses_no_digits(spark, frame, tmp_path):
 
 def test_undeclared_columns_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "t.csv"
-    path.write_bytes(b'\xef\xbb\xbfID,gap,blank,flag,day,Note\r\n1,NA,,True,2025-01-02,"x ""q"", y"\r\n2,3,,false,,caf\xe9')
+    lines = [b"\xef\xbb\xbfID,gap,blank,flag,day,Note", b'1,NA,,True,2025-01-02,"x ""q"", y"', b"2,3,,false,,caf\xe9"]
+    path.write_bytes(b"\r\n".join(lines))
     table = read_csv(spark, str(path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "boolean", "string", "string"]
     assert sorted_tuples(table.select("id", "gap", "note")) == [(1, None, 'x "q", y'), (2, 3.0, "caf�")]
