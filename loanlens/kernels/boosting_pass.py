@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from loanlens.models.kernels.split_search import SplitSearch
-from loanlens.models.kernels.trees import InputLayout, Node, leaf_values, margins
+from loanlens.kernels.split_search import SplitSearch
+from loanlens.kernels.trees import InputLayout, Node, leaf_values, margins
 
 # Sums travel as integers of this scale, so the order in which shards are added up cannot change a model.
 FIXED_POINT = 1 << 24

@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from loanlens.models.kernels.trees import Columns, Leaf, Node, Split
+from loanlens.kernels.trees import Columns, Leaf, Node, Split
 
 # Builds the split that sends the bins up to a given one to the first child and the others to the second.
 SplitMaker = Callable[[int, Node, Node], Split]

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.errors import SchemaError
+from loanlens.kernels.boosting_pass import FIXED_POINT, REPORT_SCHEMA, BoostingPass, visit_shard
+from loanlens.kernels.trees import Leaf, Node
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.boosting_pass import FIXED_POINT, REPORT_SCHEMA, BoostingPass, visit_shard
-from loanlens.models.kernels.trees import Leaf, Node
 from loanlens.models.mllib import fit_with_mllib
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import input_arrays

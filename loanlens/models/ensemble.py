@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from loanlens.errors import SchemaError
-from loanlens.models.kernels.trees import Leaf, ModelInput, Node, Split, walk
+from loanlens.kernels.trees import Leaf, ModelInput, Node, Split, walk
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from loanlens.errors import SchemaError
 from loanlens.functions import sql
 from loanlens.functions.measures import as_number
+from loanlens.kernels.trees import NUMERIC, Leaf, ModelInput, Node, Split
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.trees import NUMERIC, Leaf, ModelInput, Node, Split
 from loanlens.models.presets import Preset
 from loanlens.operators.matrix import gather
 from loanlens.sources import filesystem, scratch

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import sql
 from loanlens.functions.measures import MISSING_CATEGORY, probability
-from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.trees import (
+from loanlens.kernels.trees import (
     CATEGORY,
     NUMERIC,
     InputLayout,
@@ -23,6 +22,7 @@ from loanlens.models.kernels.trees import (
     margins,
     staged_margins,
 )
+from loanlens.models.ensemble import TreeEnsemble
 from loanlens.operators.matrix import gather
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loanlens.errors import MissingInputError, SchemaError
 from loanlens.functions import sql
+from loanlens.kernels.trees import Leaf, ModelInput, Node, Split, walk
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.trees import Leaf, ModelInput, Node, Split, walk
 from loanlens.sources import filesystem
 from loanlens.sources.reports import report_frame
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loanlens.errors import SchemaError
-from loanlens.models.kernels.trees import CATEGORY, NUMERIC, ModelInput
+from loanlens.kernels.trees import CATEGORY, NUMERIC, ModelInput
 from loanlens.operators.columns import require_columns
 from loanlens.operators.joins import never_broadcast
 from loanlens.operators.matrix import FeatureMatrix

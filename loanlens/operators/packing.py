@@ -39,7 +39,7 @@ def value_type(field: StructField) -> DataType:
 def value_expressions(frame: DataFrame) -> dict[str, str]:
     """The SQL that reads each plain column and each packed element, by name."""
     return {
-        name: f"{sql.identifier(field.name)}[{place}]" if is_packed(field) else sql.identifier(name)
+        name: f"get({sql.identifier(field.name)}, {place})" if is_packed(field) else sql.identifier(name)
         for field in frame.schema
         for place, name in enumerate(value_names(field))
     }

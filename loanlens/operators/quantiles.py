@@ -1,26 +1,25 @@
 """Medians and quantile bins of every numeric input at once.
 
 ``median`` and ``percentile`` hold all distinct values of a column in one task. These operators first
-take a quantile sketch, whose rank error is bounded, and then count exactly against it.
+find out roughly where the quantiles lie, and then count exactly against that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import sql
+from loanlens.kernels.medians import CLAMPED_SCHEMA, MIDDLE_SCHEMA, clamped_values, middle_values
 from loanlens.operators.matrix import FeatureMatrix
 from loanlens.operators.ranking import running_total
 from loanlens.tables import LABEL
 
 NO_FOLD = 0
 
-_BRACKET_ACCURACY = 1000
-_BRACKET_HALF_WIDTH = 4 / _BRACKET_ACCURACY
-
 
 def exact_medians(matrix: FeatureMatrix, folds: Sequence[int] = (NO_FOLD,)) -> DataFrame:
     """``(fold, feature, present_count, median_value)`` over the rows *outside* each of ``folds``.
@@ -28,27 +27,17 @@ def exact_medians(matrix: FeatureMatrix, folds: Sequence[int] = (NO_FOLD,)) -> D
     ``NO_FOLD`` leaves no row out; any other fold needs a ``fold`` column in the matrix. An even count
     gives the mean of the two middle values. The matrix is read twice, so it should be a stored one.
 
-    A sketch brackets the middle of each fold, and the median of any union of folds lies between those
-    brackets. Clamping values to that range leaves the median unchanged and collapses the other 99% of
-    them to two, so only the middle is shuffled and ranked.
+    A median lies between the lowest and the highest median of any division of the rows into chunks.
+    Clamping values to that bracket leaves it unchanged, and in well-mixed rows it collapses all but a few
+    percent of them to the two ends. Only what remains is shuffled and ranked.
     """
-    values = matrix.present_values("-1 AS fold" if set(folds) == {NO_FOLD} else "fold")
-    middle = f"array({0.5 - _BRACKET_HALF_WIDTH}D, {0.5 + _BRACKET_HALF_WIDTH}D)"
-    brackets = (
-        values.groupBy("slot", "fold")
-        .agg(F.expr(f"percentile_approx(value, {middle}, {_BRACKET_ACCURACY}) AS bracket"))
-        .groupBy("slot")
-        .agg(F.expr("min(bracket[0]) AS low"), F.expr("max(bracket[1]) AS high"))
-    )
-    outside = ", ".join(f"{fold}, count_if(fold != {fold})" for fold in folds)
-    # ``brackets`` has one row per input.
-    counts = (
-        values.join(F.broadcast(brackets), "slot")
-        .groupBy("slot", F.expr("least(greatest(value, low), high) AS value"))
-        .agg(F.expr(f"map({outside}) AS copies_outside"))
-        .selectExpr("slot", "value", "explode(copies_outside) AS (fold, copies)")
-        .where("copies > 0")
-    )
+    rows = matrix.frame.selectExpr("-1 AS fold" if set(folds) == {NO_FOLD} else "fold", "numbers")
+    middles = rows.mapInArrow(lambda batches: middle_values(folds, batches), MIDDLE_SCHEMA)
+    brackets = {fold: np.full((2, len(matrix.numeric)), np.nan) for fold in folds}
+    for fold, slot, low, high in middles.groupBy("fold", "slot").agg(F.min("low"), F.max("high")).collect():
+        brackets[fold][:, slot] = low, high
+    clamped = rows.mapInArrow(lambda batches: clamped_values(brackets, batches), CLAMPED_SCHEMA)
+    counts = clamped.groupBy("fold", "slot", "value").agg(F.expr("sum(copies) AS copies"))
     ranked = running_total(counts, ["value"], within=["fold", "slot"], weight="copies")
     medians = ranked.groupBy("fold", "slot").agg(
         F.expr("max(group_total) AS present_count"),

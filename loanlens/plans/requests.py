@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import json_text, sql
+from loanlens.kernels.trees import CATEGORY, NUMERIC, ModelInput
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.trees import CATEGORY, NUMERIC, ModelInput
 from loanlens.models.scoring import score
 from loanlens.operators.joins import never_broadcast
 from loanlens.operators.packing import packed, value_expressions

@@ -14,8 +14,12 @@ APPLICATION_NUMBERS = [name for name, kind in _APPLICATION_FIELDS.items() if kin
 
 
 def clean(table: str) -> str:
-    """A table with NaN turned into null. Parquet statistics leave NaN out, so comparing with it would not work."""
-    nulled = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in columns_of_type(table, "double"))
+    """A table with NaN turned into null.
+
+    NaN is found by its text: Parquet statistics leave it out, and DuckDB answers ``isnan`` from them.
+    """
+    doubles = columns_of_type(table, "double")
+    nulled = ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in doubles)
     return f"(SELECT * REPLACE ({nulled}) FROM {table})"
 
 

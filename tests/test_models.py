@@ -12,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassifier
 
 from loanlens.errors import MissingInputError, SchemaError
+from loanlens.kernels.trees import Leaf, ModelInput, Split, walk
 from loanlens.models import store
 from loanlens.models.attribution import attribute, split_attribution, top_reasons
 from loanlens.models.boosting import fit
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.kernels.trees import Leaf, ModelInput, Split, walk
 from loanlens.models.mllib import to_ensemble, with_feature_vector
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import score

@@ -98,7 +98,9 @@ def test_a_table_without_numbers_has_no_matrix(frame):
         FeatureMatrix.pack(frame([], f"{LABELS}, note string"), keep=[])
 
 
-def test_medians_are_exact_where_the_sketch_is_not(frame):
+def test_medians_are_exact_however_unlike_the_chunks(frame, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    monkeypatch.setattr("loanlens.kernels.medians._VALUES_PER_CHUNK", 8000)
     chance = random.Random(5)
     names = ["smooth", "two_camps", "by_fold", "mostly_zero"]
     rows = [
