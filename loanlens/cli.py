@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from loanlens.errors import MissingInputError, SchemaError
+from loanlens.errors import UsageError
 from loanlens.jobs import comparison, explaining, features, ingest, quality, refresh, scoring, training, workflow
 from loanlens.jobs.project import Project
 from loanlens.models.ensemble import TreeEnsemble
@@ -186,5 +186,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run, _ = _JOBS[options.job]
     try:
         run(Project(raw, options.store, options.output), options)
-    except (MissingInputError, SchemaError) as error:
+    except UsageError as error:
         raise SystemExit(f"loanlens {options.job}: {error}") from error

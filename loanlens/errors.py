@@ -1,9 +1,17 @@
 """Failures that a job reports before it starts its work."""
 
 
-class MissingInputError(FileNotFoundError):
+class UsageError(Exception):
+    """The job cannot run on what it was given; the message says what to change."""
+
+
+class MissingInputError(UsageError, FileNotFoundError):
     """A table, file, model or report that the job needs does not exist."""
 
 
-class SchemaError(ValueError):
+class SchemaError(UsageError, ValueError):
     """An input exists but lacks the columns, rows or shape that the job needs."""
+
+
+class UnknownPresetError(UsageError, ValueError):
+    """A preset was asked for by a name that the job does not support."""

@@ -100,7 +100,7 @@ def convert_all(
     columns = {}
     for name, cell in cells.items():
         alike = by_type.setdefault(types[name], [])
-        columns[name] = f"{sql.identifier(f'_{types[name]}_values')}[{len(alike)}]"
+        columns[name] = f"get({sql.identifier(f'_{types[name]}_values')}, {len(alike)})"
         alike.append(cell)
     arrays = {
         f"_{data_type}_values": f"transform(array({', '.join(alike)}), cell -> {convert('cell', data_type)})"

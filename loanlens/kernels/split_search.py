@@ -54,15 +54,14 @@ class SplitSearch:
         return grow(everyone, self._histogram(everyone, derivatives), depth)
 
     def _histogram(self, rows: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-        """Gradient and hessian totals up to each bin of each input."""
+        """Gradient and hessian totals up to each bin of each input. As one complex number they share a pass."""
         inputs = self._cells.shape[1]
-        totals = np.zeros((2, self._bins * inputs))
+        pairs, totals = derivatives[0, rows] + 1j * derivatives[1, rows], np.zeros(self._bins * inputs, complex)
         for start in range(0, len(rows), _HISTOGRAM_CHUNK_ROWS):
-            chunk = rows[start : start + _HISTOGRAM_CHUNK_ROWS]
-            cells = self._cells[chunk].ravel().astype(np.intp)
-            for total, weights in zip(totals, derivatives):
-                total += np.bincount(cells, weights[chunk].repeat(inputs), total.size)
-        return totals.reshape(2, self._bins, inputs).cumsum(axis=1)
+            chunk = slice(start, start + _HISTOGRAM_CHUNK_ROWS)
+            np.add.at(totals, self._cells[rows[chunk]].ravel().astype(np.intp), pairs[chunk].repeat(inputs))
+        running = totals.reshape(self._bins, inputs).cumsum(axis=0)
+        return np.array([running.real, running.imag])
 
     def _best_split(self, histogram: np.ndarray, rows: int, offered: np.ndarray) -> int | None:
         """The histogram cell with the highest positive gain. Hessian shares stand in for row counts."""

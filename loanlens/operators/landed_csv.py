@@ -17,24 +17,19 @@ BYTES_PER_MIB = 1 << 20
 _FILE_NAME_ENDING = r"(_[0-9]+)?\.csv\z"
 
 
-def split_files(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """``(file_name, file_bytes, header, record_no, fields)`` per record, without a shuffle.
+def split_files(files: DataFrame, encoding: str = "UTF-8", per_file: Sequence[str] = ("header",)) -> DataFrame:
+    """``(file_name, file_bytes, *per_file, record_no, fields)`` per record, without a shuffle.
 
-    Records count from 1. Every file also has a row with ``record_no`` 0, so that files without records
-    stay visible; the header of a file without any line is null.
+    ``per_file`` are expressions over the ``header`` array, which is null for a file without any line. Records
+    count from 1. Every file also has a row with ``record_no`` 0, so that files without records stay visible.
     """
     text = csv_text.decode(csv_text.without_byte_order_mark("content"), encoding)
     return (
         files.selectExpr("file_name", "octet_length(content) AS file_bytes", f"{csv_text.records(text)} AS lines")
         .selectExpr("*", f"{csv_text.fields('get(lines, 0)')} AS header")
-        .selectExpr("file_name", "file_bytes", "header", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr(
-            "file_name",
-            "file_bytes",
-            "header",
-            "coalesce(line_no, 0) AS record_no",
-            f"{csv_text.fields('line')} AS fields",
-        )
+        .selectExpr("* EXCEPT (header)", *per_file)
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, line)")
+        .selectExpr("* EXCEPT (place, line)", "coalesce(place, 0) AS record_no", f"{csv_text.fields('line')} AS fields")
     )
 
 
@@ -130,33 +125,25 @@ class RecordLayout:
     def parse(self, files: DataFrame) -> DataFrame:
         """One row per record, with a ``reason`` if it is refused; a refused file is one row numbered 0."""
         absent = f"array_except({sql.text_array(self.required_columns)}, coalesce(header, array()))"
-        texts = {
-            f"_text_{name}": cells.without_missing(f"get(fields, int(array_position(header, {sql.text(name)})) - 1)")
-            for name in self.columns
-        }
-        arrays, typed = cells.convert_all(dict(zip(self.columns, texts)), self.columns)
+        places = f"transform({sql.text_array(self.columns)}, name -> int(array_position(header, name)) - 1)"
+        texts = f"transform(_places, place -> if(record_no > 0, {cells.without_missing('get(fields, place)')}, NULL))"
+        text_of = {name: f"get(_texts, {place})" for place, name in enumerate(self.columns)}
+        arrays, typed = cells.convert_all(text_of, self.columns)
         return (
-            split_files(files, self.encoding)
-            .selectExpr(
-                "file_name",
-                "record_no",
-                "header",
-                "if(record_no > 0, fields, NULL) AS fields",
-                f"{absent} AS _absent",
-            )
-            .where("(record_no = 0) = (size(_absent) > 0)")
-            .selectExpr("file_name", "record_no", "_absent", *sql.aliased(texts))
+            split_files(files, self.encoding, per_file=[f"{absent} AS _absent", f"{places} AS _places"])
+            .where("if(size(_absent) > 0, record_no = 0, record_no > 0)")
+            .selectExpr("file_name", "record_no", "_absent", f"{texts} AS _texts")
             .selectExpr("*", *arrays)
             .selectExpr("*", *typed)
-            .selectExpr("file_name", "record_no", *self.columns, f"{self._reason()} AS reason")
+            .selectExpr("file_name", "record_no", *self.columns, f"{self._reason(text_of)} AS reason")
         )
 
-    def _reason(self) -> str:
-        faults = ["WHEN record_no = 0 THEN concat('the file lacks ', array_join(_absent, ', '))"]
-        faults += [f"WHEN _text_{name} IS NULL THEN '{name} is missing'" for name in self.required_values]
-        faults += [
-            f"WHEN {name} IS NULL AND _text_{name} IS NOT NULL THEN concat('{name} is not {data_type}: ', _text_{name})"
+    def _reason(self, text_of: Mapping[str, str]) -> str:
+        faults = {"record_no = 0": "concat('the file lacks ', array_join(_absent, ', '))"}
+        faults |= {f"{text_of[name]} IS NULL": f"'{name} is missing'" for name in self.required_values}
+        faults |= {
+            f"{name} IS NULL AND {text_of[name]} IS NOT NULL": f"concat('{name} is not {data_type}: ', {text_of[name]})"
             for name, data_type in self.columns.items()
             if data_type != "string"
-        ]
-        return f"CASE {' '.join(faults)} END"
+        }
+        return f"CASE {' '.join(f'WHEN {fault} THEN {reason}' for fault, reason in faults.items())} END"

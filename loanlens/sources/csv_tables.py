@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions import cells, sql
 from loanlens.operators.columns import nan_to_null, require_columns
+from loanlens.sources import filesystem
 
 # A doubled quote is a quote, backslashes are ordinary characters and spaces belong to the value.
 _DIALECT = {
@@ -17,8 +18,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Every file's header is checked against the first. Left at its default, the last option would swallow NULs.
-_READ_OPTIONS = _DIALECT | {"enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+# Left at its default, this option would swallow NUL characters.
+_READ_OPTIONS = _DIALECT | {"charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -41,7 +42,9 @@ def read_csv(
     of one more scan. Turn ``quoted_line_breaks`` off for files without any, and Spark can split a
     single large file between tasks.
     """
-    text = spark.read.options(**_READ_OPTIONS, encoding=encoding, multiLine=quoted_line_breaks).csv(path)
+    reader = spark.read.options(**_READ_OPTIONS, encoding=encoding, multiLine=quoted_line_breaks)
+    # Spark binds all files of a folder by position, so a file with another header must fail the read.
+    text = reader.csv(path, enforceSchema=not filesystem.is_folder(spark, path))
     text = text.toDF(*(name.lower() for name in text.columns))
     names = list(columns or text.columns)
     require_columns(text, names, path)

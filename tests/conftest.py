@@ -23,6 +23,7 @@ def pytest_addoption(parser):
         action="append",
         help=f"a folder below TEST_DATA_DIR, '{QUIRKY}' or '{EMPTY}' to check the queries on; can be repeated",
     )
+    parser.addoption("--setting", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
 
 
 def pytest_generate_tests(metafunc):
@@ -32,7 +33,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     session = build_session(
         "local[*]",
         {
@@ -41,6 +42,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            **dict(setting.split("=", 1) for setting in pytestconfig.getoption("setting", [])),
         },
     )
     yield session

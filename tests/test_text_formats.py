@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from loanlens.errors import MissingInputError, SchemaError
@@ -124,6 +125,13 @@ def test_a_word_in_a_declared_number_column_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), {"amount": "double"}).collect()
 
 
+def test_files_of_one_table_must_share_their_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_landing_folder_gives_every_file_with_its_own_name(spark, tmp_path):
     files = AWKWARD_FILES | {"empty one+50%.csv": b""}
     for name, content in files.items():
