@@ -5,7 +5,7 @@ A *shape* is a tree whose leaves hold their own numbers instead of values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,8 @@ from loanlens.kernels.trees import InputLayout, Node, leaf_values, margins
 
 # Sums travel as integers of this scale, so the order in which shards are added up cannot change a model.
 FIXED_POINT = 1 << 24
-REPORT_SCHEMA = "tree_no long, leaf_no long, shape binary, gradient long, hessian long, rows long"
+SHARD_COLUMNS = ("shard", "fold", "label", "numbers", "categories")
+REPORT_SCHEMA = "run_no long, tree_no long, leaf_no long, shape binary, gradient long, hessian long, rows long"
 
 # A shard cannot see what the others propose in the same pass. It anticipates that many trees at a time by
 # one longer step of its own, so that later trees look for what earlier ones will have left unexplained.
@@ -25,11 +26,12 @@ _TREES_PER_STRIDE = 4
 
 
 class BoostingPass(NamedTuple):
-    """The ``settled`` trees, the ``pending`` shapes to weigh, the ``wanted`` tree numbers, and how to grow them."""
+    """One model's ``settled`` trees, ``pending`` shapes to weigh, ``wanted`` tree numbers, and how to grow them."""
 
     settled: Sequence[Node]
     pending: Mapping[int, Node]
     wanted: range
+    held_out: int
     layout: InputLayout
     base_margin: float
     shards: int
@@ -42,61 +44,75 @@ class BoostingPass(NamedTuple):
     seed: int
 
 
-def visit_shard(work: BoostingPass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weigh all pending shapes, and propose the wanted trees whose turn is this shard's.
+def shard_visitor(passes: Sequence[BoostingPass]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function from a shard's rows, with ``SHARD_COLUMNS``, to its reports on all of ``passes``."""
 
-    ``batches`` are the shard's rows: its number, the label, and the numbers and categories of the layout.
-    """
-    if (first := next(batches, None)) is None:
-        return
-    shard = _Shard(work, pa.concat_batches([first, *batches]))
-    for tree_no, shape in work.pending.items():
-        yield _report(tree_no, b"", *shard.take_step(shape, work.rate))
+    def visit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        rows = pa.concat_batches([first, *batches])
+        for run_no, work in enumerate(passes):
+            if (fitted := rows["fold"].to_numpy() != work.held_out).any():
+                shard = _Shard(work, rows.filter(fitted))
+                reports = [_report(run_no, *found) for found in (*shard.weigh(), *shard.propose())]
+                if reports:
+                    yield pa.concat_batches(reports)
 
-    turns = [tree_no for tree_no in work.wanted if tree_no % work.shards == shard.number]
-    if not turns:
-        return
-    search = SplitSearch(shard.columns, shard.labels, work.bins, work.min_shard_rows, work.l2)
-    for start in range(work.wanted.start, turns[-1] + 1, _TREES_PER_STRIDE):
-        own = [tree_no for tree_no in turns if start <= tree_no < start + _TREES_PER_STRIDE]
-        chance = np.random.default_rng([work.seed, start, shard.number])
-        offered = chance.permutation(len(shard.columns)) < work.offered_inputs
-        shape = search.propose(shard.derivatives(), work.depth, offered)
-        shard.take_step(shape, work.rate * _TREES_PER_STRIDE)
-        for tree_no in own:
-            yield _report(tree_no, cloudpickle.dumps(shape), np.zeros(1), np.zeros(1), np.zeros(1, np.int64))
+    return visit_shard
 
 
 class _Shard:
-    """The rows of one task, with their margins under the trees seen so far."""
+    """The rows of one task that a model is fitted on, with their margins under the trees seen so far."""
 
     def __init__(self, work: BoostingPass, rows: pa.RecordBatch):
-        number, labels, numbers, categories = rows.columns
-        self.number, self.labels = number[0].as_py(), labels.to_numpy()
-        self.columns = work.layout.columns(numbers, categories)
-        self._l2, self._margins = work.l2, margins(work.base_margin, work.settled, self.columns, len(rows))
-
-    def derivatives(self) -> np.ndarray:
+        self._work, self._number, self._labels = work, rows["shard"][0].as_py(), rows["label"].to_numpy()
+        self._columns = work.layout.columns(rows["numbers"], rows["categories"])
+        self._margins = margins(work.base_margin, work.settled, self._columns, len(rows))
+
+    def weigh(self) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """Every pending shape's number, with its sums per leaf."""
+        for tree_no, shape in self._work.pending.items():
+            yield tree_no, b"", self._take_step(shape, self._work.rate)
+
+    def propose(self) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """The number and the serialised shape of every wanted tree whose turn is this shard's."""
+        work = self._work
+        turns = [tree_no for tree_no in work.wanted if tree_no % work.shards == self._number]
+        if not turns:
+            return
+        search = SplitSearch(self._columns, self._labels, work.bins, work.min_shard_rows, work.l2)
+        for start in range(work.wanted.start, turns[-1] + 1, _TREES_PER_STRIDE):
+            chance = np.random.default_rng([work.seed, start, self._number])
+            offered = chance.permutation(len(self._columns)) < work.offered_inputs
+            shape = search.propose(self._derivatives(), work.depth, offered)
+            self._take_step(shape, work.rate * _TREES_PER_STRIDE)
+            for tree_no in turns:
+                if start <= tree_no < start + _TREES_PER_STRIDE:
+                    yield tree_no, cloudpickle.dumps(shape), np.zeros((3, 1))
+
+    def _derivatives(self) -> np.ndarray:
         """The gradient and the hessian of every row's log loss."""
         probability = 1 / (1 + np.exp(-self._margins))
-        return np.stack([probability - self.labels, probability * (1 - probability)])
+        return np.stack([probability - self._labels, probability * (1 - probability)])
 
-    def take_step(self, shape: Node, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _take_step(self, shape: Node, rate: float) -> np.ndarray:
         """Sum gradient, hessian and rows per leaf, then move the margins by this shard's own leaf values."""
-        leaf = np.broadcast_to(leaf_values(shape, self.columns), self.labels.shape)
-        gradient, hessian = (np.bincount(leaf, weights) for weights in self.derivatives())
-        self._margins -= (rate * gradient / (hessian + self._l2))[leaf]
-        return gradient, hessian, np.bincount(leaf)
+        leaf = np.broadcast_to(leaf_values(shape, self._columns), self._labels.shape)
+        gradient, hessian = (np.bincount(leaf, weights) for weights in self._derivatives())
+        self._margins -= (rate * gradient / (hessian + self._work.l2))[leaf]
+        return np.array([gradient, hessian, np.bincount(leaf)])
 
 
-def _report(tree_no: int, shape: bytes, gradient: np.ndarray, hessian: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+def _report(run_no: int, tree_no: int, shape: bytes, sums: np.ndarray) -> pa.RecordBatch:
+    gradient, hessian, rows = np.rint(sums * [[FIXED_POINT], [FIXED_POINT], [1]]).astype(np.int64)
     return pa.record_batch(
         {
+            "run_no": np.full(len(rows), run_no),
             "tree_no": np.full(len(rows), tree_no),
             "leaf_no": np.arange(len(rows)),
-            "shape": [shape] * len(rows),
-            "gradient": np.rint(gradient * FIXED_POINT).astype(np.int64),
-            "hessian": np.rint(hessian * FIXED_POINT).astype(np.int64),
+            "shape": pa.repeat(shape, len(rows)),
+            "gradient": gradient,
+            "hessian": hessian,
             "rows": rows,
         }
     )

@@ -1,8 +1,8 @@
 """Stochastic gradient boosting (Friedman, 2002) on log loss, in a handful of passes over the shards.
 
 Growing trees level by level costs one Spark job and one shuffle of full histograms per level: around a
-thousand jobs in a row for one model. Here one job, a ``mapInArrow`` and a ``groupBy``, advances the model
-by many trees:
+thousand jobs in a row for one model. Here one job, a ``mapInArrow`` and a ``groupBy``, advances all the
+models being fitted by many trees:
 
 * the shards take turns to *propose* the next trees' splits from their own rows;
 * every shard *weighs* the shapes proposed in the pass before, summing gradients and hessians per leaf.
@@ -16,31 +16,38 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.errors import SchemaError
-from loanlens.kernels.boosting_pass import FIXED_POINT, REPORT_SCHEMA, BoostingPass, visit_shard
-from loanlens.kernels.trees import Leaf, Node
+from loanlens.kernels.boosting_pass import FIXED_POINT, REPORT_SCHEMA, SHARD_COLUMNS, BoostingPass, shard_visitor
+from loanlens.kernels.trees import InputLayout, Leaf, Node
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.models.mllib import fit_with_mllib
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import input_arrays
 from loanlens.models.training_set import Inputs, TrainingSet
 from loanlens.operators.quantiles import NO_FOLD
-from loanlens.operators.sampling import class_counts
+from loanlens.session import map_concurrently
 from loanlens.tables import LABEL
 
 # More trees per pass save scans; fewer keep the shards' own running estimates closer to the settled model.
 TREES_PER_PASS = 52
 
 
+class Trial(NamedTuple):
+    """One model to fit, on the rows outside fold ``held_out``."""
+
+    inputs: Inputs
+    preset: Preset
+    held_out: int = NO_FOLD
+
+
 class LeafSums(NamedTuple):
     gradient: float = 0.0
     hessian: float = 0.0
@@ -49,60 +56,97 @@ class LeafSums(NamedTuple):
 
 def fit(training: TrainingSet, inputs: Inputs, preset: Preset, held_out: int = NO_FOLD) -> TreeEnsemble:
     """Fit all of the preset's trees on the rows outside fold ``held_out``."""
-    if preset.use_mllib:
-        return fit_with_mllib(training.outside(held_out), inputs, preset)
-    *_, model = boost(training, inputs, preset, held_out)
-    return model
-
-
-def boost(training: TrainingSet, inputs: Inputs, preset: Preset, held_out: int = NO_FOLD) -> Iterator[TreeEnsemble]:
-    """Yield the model whenever a pass has added trees to it. A caller that stops early saves the rest."""
-    rows = training.outside(held_out)
-    negatives, positives = class_counts(rows)
-    if not negatives + positives:
-        raise SchemaError("No labelled row is left to fit on")
-    model = TreeEnsemble(preset.name, math.log(max(positives, 0.5) / max(negatives, 0.5)), inputs)
-    layout, (numbers, categories) = input_arrays(rows, inputs)
-    rows = rows.select(F.spark_partition_id(), LABEL, numbers.alias("numbers"), categories.alias("categories"))
-    next_pass = partial(
-        BoostingPass,
-        layout=layout,
-        base_margin=model.base_margin,
-        shards=training.shards,
-        depth=preset.depth,
-        bins=preset.bins,
-        rate=preset.learning_rate,
-        l2=preset.l2,
-        # Half the minimum in one of four or more shards all but surely reaches the minimum over all of them.
-        min_shard_rows=math.ceil(preset.min_leaf_rows / 2),
-        offered_inputs=max(1, round(preset.input_share * len(inputs))),
-        seed=preset.seed,
-    )
-
-    pending: dict[int, Node] = {}
-    while len(model.trees) < preset.trees:
-        wanted = range(len(model.trees) + len(pending), preset.trees)[:TREES_PER_PASS]
-        sums, proposed = _run(next_pass(settled=model.trees, pending=pending, wanted=wanted), rows)
-        if pending:
-            settled = (_settle(shape, sums[tree_no], preset)[0] for tree_no, shape in pending.items())
-            model = replace(model, trees=(*model.trees, *settled))
-            yield model
+    return fit_all(training, [Trial(inputs, preset, held_out)])[0]
+
+
+def fit_all(training: TrainingSet, trials: Sequence[Trial]) -> list[TreeEnsemble]:
+    """Fit several models, in the order given.
+
+    They share every scan of the shards. Only where the shards are too few to keep the cores busy are they
+    fitted in several teams side by side.
+    """
+    spark = training.matrix.frame.sparkSession
+    team_count = math.ceil(2 * spark.sparkContext.defaultParallelism / training.shards)
+    sharded = [trial for trial in trials if not trial.preset.use_mllib]
+    teams = [sharded[first::team_count] for first in range(min(team_count, len(sharded)))]
+    teams += [[trial] for trial in trials if trial.preset.use_mllib]
+
+    def fit_team(team: Sequence[Trial]) -> list[TreeEnsemble]:
+        inputs, preset, held_out = team[0]
+        if preset.use_mllib:
+            return [fit_with_mllib(training.outside(held_out), inputs, preset)]
+        *_, models = boost(training, team)
+        return models
+
+    fitted = dict(zip(chain(*teams), chain(*map_concurrently(spark, fit_team, teams))))
+    return [fitted[trial] for trial in trials]
+
+
+def boost(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[list[TreeEnsemble]]:
+    """Yield the trials' models after every pass that adds trees. A caller that stops early saves the rest."""
+    shards = training.matrix.frame
+    layout, (numbers, categories) = input_arrays(shards, [entry for trial in trials for entry in trial.inputs])
+    rows = shards.select(F.spark_partition_id(), "fold", LABEL, numbers, categories).toDF(*SHARD_COLUMNS)
+    runs = [_Run(training, trial, layout) for trial in trials]
+    while active := [run for run in runs if not run.finished]:
+        reports = rows.mapInArrow(shard_visitor([run.next_pass() for run in active]), REPORT_SCHEMA)
+        totals = reports.groupBy("run_no", "tree_no", "leaf_no", "shape").sum("gradient", "hessian", "rows").collect()
+        for run_no, run in enumerate(active):
+            run.advance([total[1:] for total in totals if total[0] == run_no])
+        if active[0].model.trees:
+            yield [run.model for run in runs]
+
+
+class _Run:
+    """One model between passes: its settled trees, and the shapes that wait to be weighed."""
+
+    def __init__(self, training: TrainingSet, trial: Trial, layout: InputLayout):
+        negatives, positives = training.class_counts_outside(trial.held_out)
+        if not negatives + positives:
+            raise SchemaError("No labelled row is left to fit on")
+        self.model = TreeEnsemble(trial.preset.name, math.log(max(positives, 0.5) / max(negatives, 0.5)), trial.inputs)
+        self._trial, self._layout, self._shards = trial, layout._replace(inputs=trial.inputs), training.shards
+        self._pending: dict[int, Node] = {}
+
+    @property
+    def finished(self) -> bool:
+        return len(self.model.trees) >= self._trial.preset.trees
+
+    def next_pass(self) -> BoostingPass:
+        inputs, preset, held_out = self._trial
+        return BoostingPass(
+            settled=self.model.trees,
+            pending=self._pending,
+            wanted=self._wanted(),
+            held_out=held_out,
+            layout=self._layout,
+            base_margin=self.model.base_margin,
+            shards=self._shards,
+            depth=preset.depth,
+            bins=preset.bins,
+            rate=preset.learning_rate,
+            l2=preset.l2,
+            # Half the minimum in one of four or more shards all but surely reaches the minimum over all of them.
+            min_shard_rows=math.ceil(preset.min_leaf_rows / 2),
+            offered_inputs=max(1, round(preset.input_share * len(inputs))),
+            seed=preset.seed,
+        )
+
+    def advance(self, totals: Sequence[tuple]) -> None:
+        """Settle the pending shapes from a pass's totals; the shapes proposed in it are pending next."""
+        sums: dict[int, dict[int, LeafSums]] = defaultdict(dict)
         # A shard without rows proposes nothing; a single leaf still corrects the overall level.
-        pending = {tree_no: proposed.get(tree_no, Leaf(0)) for tree_no in wanted}
-
-
-def _run(work: BoostingPass, rows: DataFrame) -> tuple[dict[int, dict[int, LeafSums]], dict[int, Node]]:
-    """The pending trees' sums per leaf over all shards, and the proposed shapes, both by tree number."""
-    reports = rows.mapInArrow(lambda batches: visit_shard(work, batches), REPORT_SCHEMA)
-    totals = reports.groupBy("tree_no", "leaf_no", "shape").sum("gradient", "hessian", "rows")
-    sums: dict[int, dict[int, LeafSums]] = defaultdict(dict)
-    proposed: dict[int, Node] = {}
-    for tree_no, leaf_no, shape, gradient, hessian, count in totals.collect():
-        if shape:
-            proposed[tree_no] = cloudpickle.loads(shape)
-        else:
-            sums[tree_no][leaf_no] = LeafSums(gradient / FIXED_POINT, hessian / FIXED_POINT, count)
-    return sums, proposed
+        proposed: dict[int, Node] = dict.fromkeys(self._wanted(), Leaf(0))
+        for tree_no, leaf_no, shape, gradient, hessian, rows in totals:
+            if shape:
+                proposed[tree_no] = cloudpickle.loads(shape)
+            else:
+                sums[tree_no][leaf_no] = LeafSums(gradient / FIXED_POINT, hessian / FIXED_POINT, rows)
+        settled = (_settle(shape, sums[tree_no], self._trial.preset)[0] for tree_no, shape in self._pending.items())
+        self.model, self._pending = replace(self.model, trees=(*self.model.trees, *settled)), proposed
+
+    def _wanted(self) -> range:
+        return range(len(self.model.trees) + len(self._pending), self._trial.preset.trees)[:TREES_PER_PASS]
 
 
 def _settle(shape: Node, sums: Mapping[int, LeafSums], preset: Preset) -> tuple[Node, LeafSums]:

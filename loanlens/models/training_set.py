@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,10 @@ from loanlens.operators.columns import require_columns
 from loanlens.operators.joins import never_broadcast
 from loanlens.operators.matrix import FeatureMatrix
 from loanlens.operators.quantiles import NO_FOLD, exact_medians
+from loanlens.sources.scratch import materialize
 from loanlens.tables import APPLICANT, IS_LABELLED, LABEL
 
-# A task holds one shard in memory: about 128 MiB of doubles, or 65,000 rows of 256 inputs.
+# A shard is 128 MiB of doubles at most, or 65,000 rows of 256 inputs. A task needs about four times that.
 VALUES_PER_SHARD = 1 << 24
 MIN_SHARDS = 4
 
@@ -34,7 +35,7 @@ class TrainingSet:
 
     matrix: FeatureMatrix
     shards: int
-    row_count: int
+    rows_by_fold_and_label: Mapping[tuple[int, int], int]
 
     @classmethod
     def from_table(
@@ -58,8 +59,17 @@ class TrainingSet:
         else:
             folds = split(labelled.select(APPLICANT, LABEL)).select(APPLICANT, "fold")
             rows = folds.join(never_broadcast(matrix.frame), APPLICANT)
-        sharded = rows.repartition(shards, APPLICANT).sortWithinPartitions(APPLICANT)
-        return cls(FeatureMatrix(sharded).materialize(), shards, row_count)
+        sharded = materialize(rows.repartition(shards, APPLICANT).sortWithinPartitions(APPLICANT))
+        counts = {(fold, label): count for fold, label, count in sharded.groupBy("fold", LABEL).count().collect()}
+        return cls(FeatureMatrix(sharded), shards, counts)
+
+    @property
+    def row_count(self) -> int:
+        return sum(self.rows_by_fold_and_label.values())
+
+    def class_counts_outside(self, fold: int) -> list[int]:
+        counts = self.rows_by_fold_and_label.items()
+        return [sum(rows for (other, label), rows in counts if other != fold and label == value) for value in (0, 1)]
 
     def inside(self, fold: int) -> DataFrame:
         return self.matrix.frame.where(f"fold = {fold}")

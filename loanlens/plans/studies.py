@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from loanlens.functions import sql
 from loanlens.models.attribution import attribute, feature_impact
-from loanlens.models.boosting import fit
+from loanlens.models.boosting import Trial, fit
 from loanlens.models.presets import BASELINE, Preset
 from loanlens.models.training_set import TrainingSet
-from loanlens.models.validation import FoldScores, Trial, cross_validate, fit_trials, fold_scores, score_out_of_fold
+from loanlens.models.validation import FoldScores, cross_validate, fit_trials, fold_scores, score_out_of_fold
 from loanlens.operators.sampling import FOLDS, hold_out_per_class, hold_out_share, shuffled_folds
 from loanlens.session import run_concurrently
 from loanlens.sources.reports import report_frame

@@ -21,8 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Six wide aggregations generate more classes than the default cache of 100 holds.
+    # Most jobs run the same six wide aggregations. These two let them share their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # The JVM only interprets methods beyond this size; Spark then splits the stage's code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column costs several JVM calls each.

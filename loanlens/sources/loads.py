@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.functions import sql
 from loanlens.operators.partitioning import spread_over_cores
 from loanlens.sources import filesystem
 
 _RECORDS, _FILES = "records", "files"
+_MAX_NAMES_IN_FILTER = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,12 @@ class LoadedTable:
         last, new_files = self.last_load(), files
         if last:
             new_files = files.join(self._scan(_FILES, "file_name string"), "file_name", "left_anti")
-            if new_files.isEmpty():
+            names = [row.file_name for row in new_files.select("file_name").take(_MAX_NAMES_IN_FILTER + 1)]
+            if not names:
                 return last
+            if len(names) <= _MAX_NAMES_IN_FILTER:
+                # Unlike the join, a filter reaches the scan, which then skips the content of old files.
+                new_files = files.where(f"file_name IN ({', '.join(map(sql.text, names))})")
         new_files = new_files.dropDuplicates(["file_name"])
         records = parse(spread_over_cores(new_files, "file_name", scan=files))
         records = records.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS outcome")

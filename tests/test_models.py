@@ -15,14 +15,14 @@ from loanlens.errors import MissingInputError, SchemaError
 from loanlens.kernels.trees import Leaf, ModelInput, Split, walk
 from loanlens.models import store
 from loanlens.models.attribution import attribute, split_attribution, top_reasons
-from loanlens.models.boosting import fit
+from loanlens.models.boosting import Trial, boost, fit
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.models.mllib import to_ensemble, with_feature_vector
 from loanlens.models.presets import Preset
 from loanlens.models.scoring import score
 from loanlens.models.store import describe_inputs, load_model, save_model
 from loanlens.models.training_set import MIN_SHARDS, TrainingSet
-from loanlens.models.validation import FoldScores, Trial, fit_with_early_stopping, rank_by_mean_auc
+from loanlens.models.validation import FoldScores, fit_with_early_stopping, rank_by_mean_auc
 from loanlens.plans.requests import check_records, score_checked
 from loanlens.sources.requests import REQUEST_SCHEMA
 from tests.brute_force import PlainModel, pairwise_auc
@@ -102,6 +102,13 @@ def test_a_fit_ignores_row_order_partitioning_and_held_out_rows(frame, model, se
     assert fit_mixed(frame(changed, SCHEMA).repartition(5)) == model
 
 
+def test_models_that_share_their_scans_equal_those_fitted_alone(table, model):
+    training = TrainingSet.from_table(table, every_third_held_out, with_categories=True)
+    short = Trial((ModelInput("gappy", fill_value=0.0), ModelInput("a")), replace(PRESET, trees=9), held_out=2)
+    *_, together = boost(training, [short, Trial(training.native_inputs(), PRESET, HELD_OUT)])
+    assert together == [fit(training, *short), model]
+
+
 def test_many_shards_fit_as_well(table, monkeypatch):
     monkeypatch.setattr("loanlens.models.training_set.VALUES_PER_SHARD", 5000)
     scored = rows_of(score(table.where("sk_id_curr % 3 = 0"), fit_mixed(table), "target"))
