@@ -59,16 +59,15 @@ def exact_medians(matrix: FeatureMatrix, folds: Sequence[int] = (NO_FOLD,)) -> D
 
 def approx_medians(matrix: FeatureMatrix, rank_error: float = 0.001) -> DataFrame:
     """``(feature, present_count, approx_median)`` in one pass, within ``rank_error * count`` ranks."""
-    medians = matrix.present_values().groupBy("slot").agg(
+    values = matrix.present_values()
+    medians = values.groupBy("slot").agg(
         F.expr("count(*) AS present_count"),
         F.expr(f"percentile_approx(value, 0.5D, {_accuracy(rank_error)}) AS approx_median"),
     )
     return matrix.per_feature(medians).fillna({"present_count": 0})
 
 
-def quantile_bins(
-    matrix: FeatureMatrix, bins: int = 64, rank_error: float = 0.002, label: str = LABEL
-) -> DataFrame:
+def quantile_bins(matrix: FeatureMatrix, bins: int = 64, rank_error: float = 0.002, label: str = LABEL) -> DataFrame:
     """``(feature, bin_no, min_value, max_value, row_count, target_1_count)`` for every non-empty bin.
 
     An input with at most ``bins`` distinct values gets one bin per value. Otherwise the edges are

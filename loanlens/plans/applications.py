@@ -43,12 +43,13 @@ def preview(raw: RawFolder, rows: int = 5, dataset: str = "train", enriched: boo
     """The applications with the smallest ids. Only their own history is read and rolled up."""
     if rows > MAX_PREVIEW_ROWS:
         raise ValueError(f"A preview has at most {MAX_PREVIEW_ROWS} rows; build the feature tables for more")
+    applications = raw.read(APPLICATION_TABLES[dataset])
+    smallest = applications.select(APPLICANT).orderBy(APPLICANT).take(rows)
+    wanted = F.col(APPLICANT).isin([row[APPLICANT] for row in smallest])
+    first = nan_to_null(applications.where(wanted))
     if not enriched:
-        return nan_to_null(raw.read(APPLICATION_TABLES[dataset]).orderBy(APPLICANT).limit(rows))
-    applications, history = read_applications(raw, dataset)
-    first = nan_to_null(applications.orderBy(APPLICANT).limit(rows))
-    wanted = F.col(APPLICANT).isin([row[APPLICANT] for row in first.select(APPLICANT).collect()])
-    return with_history(first, narrow_history(history, lambda table: table.where(wanted)))
+        return first
+    return with_history(first, narrow_history(read_history(raw), lambda table: table.where(wanted)))
 
 
 def fill_template(scores: DataFrame, template: DataFrame | None) -> DataFrame:

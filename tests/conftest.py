@@ -27,8 +27,9 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
+    """Check queries on the folders given with ``--tables``, or else on the module's own or the quirky one."""
     if "data_dir" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("tables", None) or ["sf0.01", QUIRKY]
+        folders = metafunc.config.getoption("tables", None) or [getattr(metafunc.module, "DEFAULT_TABLES", QUIRKY)]
         metafunc.parametrize("data_dir", folders, indirect=True, scope="session")
 
 
@@ -39,6 +40,8 @@ def spark(tmp_path_factory, pytestconfig):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, where the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

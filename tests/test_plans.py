@@ -39,8 +39,8 @@ def test_only_the_columns_behind_the_wanted_features_are_read(spark, tiny_dir, p
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["sk_id_curr:bigint", "sk_id_curr:bigint,sk_dpd:double"]
 
 
-def test_a_preview_pushes_its_applicants_into_the_history_scans(spark, tiny_dir, plan_of):
-    assert plan_of(features.preview_applications(spark, tiny_dir)).count("In(sk_id_curr") == 7
+def test_a_preview_pushes_its_applicants_into_the_scans(spark, tiny_dir, plan_of):
+    assert plan_of(features.preview_applications(spark, tiny_dir)).count("In(sk_id_curr") == 8
 
 
 @pytest.mark.parametrize(
