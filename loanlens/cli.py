@@ -14,6 +14,7 @@ from loanlens.models.presets import COMPARED, DEEP
 from loanlens.models.store import load_model
 from loanlens.session import build_session
 from loanlens.sources.raw_folder import RawFolder
+from loanlens.sources.reports import read_json_report
 from loanlens.sources.requests import read_requests
 from loanlens.streaming.features import keep_bureau_status_features, keep_payment_features
 from loanlens.streaming.job import StreamJob
@@ -44,6 +45,7 @@ _OPTIONS = {
     "--preset": {"default": DEEP.name, "help": "a preset name, or 'auto' for the winner of the comparison"},
     "--model": {"help": "model table; by default the one that the train job saved"},
     "--model-name": {"help": "which model, if the table holds several"},
+    "--no-template": {"action": "store_true", "help": "deliver every applicant, even if there is a template"},
     "--requests": {"required": True, "help": "request log: a .parquet table or JSON lines"},
     "--with-history": {"action": "store_true", "help": "complete records from the stored history features"},
     "--landing": {"required": True, "help": "landing folder, or a .parquet table of (file_name, content)"},
@@ -83,6 +85,7 @@ def _quality(project: Project, options: Namespace) -> None:
 def _features(project: Project, options: Namespace) -> None:
     """build the training and scoring tables with their history features"""
     features.build_feature_tables(project, options.force)
+    read_json_report(project.spark, project.report(features.SHAPES_REPORT), features.SHAPES_SCHEMA).show()
 
 
 @_job("train", "--sample-rows")
@@ -110,10 +113,11 @@ def _charts(project: Project, options: Namespace) -> None:
     workflow.run_stage(project, "charts")
 
 
-@_job("score", *_MODEL_OPTIONS)
+@_job("score", "--no-template", *_MODEL_OPTIONS)
 def _score(project: Project, options: Namespace) -> None:
     """score the pending applicants and write the submission"""
-    scoring.deliver_submission(project, _model(project, options), scoring.read_template(project))
+    model = _model(project, options)
+    scoring.deliver_submission(project, model, None if options.no_template else scoring.read_template(project))
 
 
 @_job("answer-requests", "--requests", *_MODEL_OPTIONS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -44,5 +45,10 @@ class TreeEnsemble:
             for tree in self.trees
         )
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A short digest that tells a refitted model from an earlier one of the same name."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:12]
+
     def first_trees(self, count: int) -> TreeEnsemble:
         return replace(self, trees=self.trees[:count])

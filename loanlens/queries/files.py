@@ -48,9 +48,9 @@ def read_dictionary_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_utf8_damage(records, "description", DICTIONARY_ENCODING)
 
 
-def export_applications_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_applications_csv(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """The training table after an export to headed CSV and a read with its own types."""
-    applications, folder = training_table(spark, data_dir), scratch.new_folder(spark, "export")
+    applications, folder = training_table(spark, data_dir), save_to or scratch.new_folder(spark, "export")
     write_csv(applications, folder)
     return read_csv(spark, folder, dict(applications.dtypes))
 

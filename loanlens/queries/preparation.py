@@ -46,11 +46,11 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffled_folds(_labels(spark, data_dir))
 
 
-def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_medians(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """The exact median of every numeric input, stored for scoring; an input without values is ``dropped``."""
     matrix = FeatureMatrix.pack(labelled_with_history(spark, data_dir), keep=[]).materialize()
     medians = exact_medians(matrix).selectExpr("* EXCEPT (fold)", "present_count = 0 AS dropped")
-    return store_table(medians, scratch.new_folder(spark, "medians"))
+    return store_table(medians, save_to or scratch.new_folder(spark, "medians"))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +75,12 @@ def impute_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.where("dataset = 'test'").impute(medians).frame.selectExpr(APPLICANT, *sql.aliased(own), packed)
 
 
-def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_categories(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Every application's categories as codes, from dictionaries that are learned on training rows and stored."""
     tables = RawFolder(spark, data_dir).read_all(APPLICATION_TABLES.values())
     train = tables[APPLICATION_TABLES["train"]]
     columns = category_columns(train)
-    dictionaries = store_table(learn_dictionaries(train, columns), scratch.new_folder(spark, "dictionaries"))
+    dictionaries = store_table(learn_dictionaries(train, columns), save_to or scratch.new_folder(spark, "dictionaries"))
     return encode_codes(both_datasets(tables), ["dataset", APPLICANT], columns, dictionaries)
 
 
