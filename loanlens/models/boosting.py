@@ -1,44 +1,31 @@
-"""Stochastic gradient boosting (Friedman, 2002) on log loss, in a handful of passes over the shards.
+"""Gradient-boosted trees on log loss, fitted by Spark ML's ``GBTClassifier``.
 
-Growing trees level by level costs one Spark job and one shuffle of full histograms per level: around a
-thousand jobs in a row for one model. Here one job, a ``mapInArrow`` and a ``groupBy``, advances all the
-models being fitted by many trees:
-
-* the shards take turns to *propose* the next trees' splits from their own rows;
-* every shard *weighs* the shapes proposed in the pass before, summing gradients and hessians per leaf.
-
-So each tree's splits are chosen on a random share of the rows, while its leaf values, its covers and the
-pruning of splits that leave too few rows come from all of them. The shuffle carries a few numbers per
-leaf and shard. Tasks keep no state and only read the checkpointed shards, so any of them can be rerun.
+Every split is chosen from histograms that are summed over all fitted rows. That takes a Spark job per tree level,
+so independent models are fitted side by side. The result is an ordinary ``TreeEnsemble``, to be saved, scored and
+explained like any other.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
-from itertools import chain
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark import cloudpickle
-from pyspark.sql import functions as F
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.sql import Row, SparkSession
 
 from loanlens.errors import SchemaError
-from loanlens.kernels.boosting_pass import FIXED_POINT, REPORT_SCHEMA, SHARD_COLUMNS, BoostingPass, shard_visitor
-from loanlens.kernels.trees import InputLayout, Leaf, Node
+from loanlens.kernels.trees import Leaf, Node
+from loanlens.models.encoding import VectorEncoding
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.mllib import fit_with_mllib
 from loanlens.models.presets import Preset
-from loanlens.models.scoring import input_arrays
 from loanlens.models.training_set import Inputs, TrainingSet
 from loanlens.operators.quantiles import NO_FOLD
 from loanlens.session import map_concurrently
+from loanlens.sources import filesystem, scratch
 from loanlens.tables import LABEL
 
-# More trees per pass save scans; fewer keep the shards' own running estimates closer to the settled model.
-TREES_PER_PASS = 52
-
 
 class Trial(NamedTuple):
     """One model to fit, on the rows outside fold ``held_out``."""
@@ -48,114 +35,53 @@ class Trial(NamedTuple):
     held_out: int = NO_FOLD
 
 
-class LeafSums(NamedTuple):
-    gradient: float = 0.0
-    hessian: float = 0.0
-    rows: int = 0
-
-
 def fit(training: TrainingSet, inputs: Inputs, preset: Preset, held_out: int = NO_FOLD) -> TreeEnsemble:
     """Fit all of the preset's trees on the rows outside fold ``held_out``."""
-    return fit_all(training, [Trial(inputs, preset, held_out)])[0]
+    negatives, positives = training.class_counts_outside(held_out)
+    if not negatives + positives:
+        raise SchemaError("No labelled row is left to fit on")
+    rows = training.outside(held_out)
+    encoding = VectorEncoding.learn(rows, inputs, preset)
+    classifier = GBTClassifier(
+        labelCol=LABEL,
+        maxIter=preset.trees,
+        maxDepth=preset.depth,
+        stepSize=preset.learning_rate,
+        maxBins=preset.bins,
+        minInstancesPerNode=preset.min_leaf_rows,
+        featureSubsetStrategy=str(float(preset.input_share)),
+        seed=preset.seed,
+    )
+    fitted = classifier.fit(scratch.materialize(encoding.with_vector(rows).select(LABEL, "features")))
+    prior = math.log(max(positives, 0.5) / max(negatives, 0.5))
+    return to_ensemble(rows.sparkSession, fitted, encoding, preset.name, prior)
 
 
 def fit_all(training: TrainingSet, trials: Sequence[Trial]) -> list[TreeEnsemble]:
-    """Fit several models, in the order given.
+    """Fit several models side by side; the results are in the order given."""
+    return map_concurrently(training.matrix.frame.sparkSession, lambda trial: fit(training, *trial), trials)
+
+
+def to_ensemble(
+    spark: SparkSession, fitted: GBTClassificationModel, encoding: VectorEncoding, name: str, base_margin: float
+) -> TreeEnsemble:
+    """The same model as a ``TreeEnsemble``. Its nodes are read from a saved copy, the only table of them.
 
-    They share every scan of the shards. Only where the shards are too few to keep the cores busy are they
-    fitted in several teams side by side.
+    Spark ML has no constant term, so ``base_margin`` is taken out of the first tree's leaves.
     """
-    spark = training.matrix.frame.sparkSession
-    team_count = math.ceil(2 * spark.sparkContext.defaultParallelism / training.shards)
-    sharded = [trial for trial in trials if not trial.preset.use_mllib]
-    teams = [sharded[first::team_count] for first in range(min(team_count, len(sharded)))]
-    teams += [[trial] for trial in trials if trial.preset.use_mllib]
-
-    def fit_team(team: Sequence[Trial]) -> list[TreeEnsemble]:
-        inputs, preset, held_out = team[0]
-        if preset.use_mllib:
-            return [fit_with_mllib(training.outside(held_out), inputs, preset)]
-        *_, models = boost(training, team)
-        return models
-
-    fitted = dict(zip(chain(*teams), chain(*map_concurrently(spark, fit_team, teams))))
-    return [fitted[trial] for trial in trials]
-
-
-def boost(training: TrainingSet, trials: Sequence[Trial]) -> Iterator[list[TreeEnsemble]]:
-    """Yield the trials' models after every pass that adds trees. A caller that stops early saves the rest."""
-    shards = training.matrix.frame
-    layout, (numbers, categories) = input_arrays(shards, [entry for trial in trials for entry in trial.inputs])
-    rows = shards.select(F.spark_partition_id(), "fold", LABEL, numbers, categories).toDF(*SHARD_COLUMNS)
-    runs = [_Run(training, trial, layout) for trial in trials]
-    while active := [run for run in runs if not run.finished]:
-        reports = rows.mapInArrow(shard_visitor([run.next_pass() for run in active]), REPORT_SCHEMA)
-        totals = reports.groupBy("run_no", "tree_no", "leaf_no", "shape").sum("gradient", "hessian", "rows").collect()
-        for run_no, run in enumerate(active):
-            run.advance([total[1:] for total in totals if total[0] == run_no])
-        if active[0].model.trees:
-            yield [run.model for run in runs]
-
-
-class _Run:
-    """One model between passes: its settled trees, and the shapes that wait to be weighed."""
-
-    def __init__(self, training: TrainingSet, trial: Trial, layout: InputLayout):
-        negatives, positives = training.class_counts_outside(trial.held_out)
-        if not negatives + positives:
-            raise SchemaError("No labelled row is left to fit on")
-        self.model = TreeEnsemble(trial.preset.name, math.log(max(positives, 0.5) / max(negatives, 0.5)), trial.inputs)
-        self._trial, self._layout, self._shards = trial, layout._replace(inputs=trial.inputs), training.shards
-        self._pending: dict[int, Node] = {}
-
-    @property
-    def finished(self) -> bool:
-        return len(self.model.trees) >= self._trial.preset.trees
-
-    def next_pass(self) -> BoostingPass:
-        inputs, preset, held_out = self._trial
-        return BoostingPass(
-            settled=self.model.trees,
-            pending=self._pending,
-            wanted=self._wanted(),
-            held_out=held_out,
-            layout=self._layout,
-            base_margin=self.model.base_margin,
-            shards=self._shards,
-            depth=preset.depth,
-            bins=preset.bins,
-            rate=preset.learning_rate,
-            l2=preset.l2,
-            # Half the minimum in one of four or more shards all but surely reaches the minimum over all of them.
-            min_shard_rows=math.ceil(preset.min_leaf_rows / 2),
-            offered_inputs=max(1, round(preset.input_share * len(inputs))),
-            seed=preset.seed,
-        )
-
-    def advance(self, totals: Sequence[tuple]) -> None:
-        """Settle the pending shapes from a pass's totals; the shapes proposed in it are pending next."""
-        sums: dict[int, dict[int, LeafSums]] = defaultdict(dict)
-        # A shard without rows proposes nothing; a single leaf still corrects the overall level.
-        proposed: dict[int, Node] = dict.fromkeys(self._wanted(), Leaf(0))
-        for tree_no, leaf_no, shape, gradient, hessian, rows in totals:
-            if shape:
-                proposed[tree_no] = cloudpickle.loads(shape)
-            else:
-                sums[tree_no][leaf_no] = LeafSums(gradient / FIXED_POINT, hessian / FIXED_POINT, rows)
-        settled = (_settle(shape, sums[tree_no], self._trial.preset)[0] for tree_no, shape in self._pending.items())
-        self.model, self._pending = replace(self.model, trees=(*self.model.trees, *settled)), proposed
-
-    def _wanted(self) -> range:
-        return range(len(self.model.trees) + len(self._pending), self._trial.preset.trees)[:TREES_PER_PASS]
-
-
-def _settle(shape: Node, sums: Mapping[int, LeafSums], preset: Preset) -> tuple[Node, LeafSums]:
-    """Give a shape its Newton leaf values and covers, undoing splits that leave a side too few rows."""
-    if isinstance(shape, Leaf):
-        total = sums.get(shape.value, LeafSums())
-    else:
-        (left, left_sums), (right, right_sums) = _settle(shape.left, sums, preset), _settle(shape.right, sums, preset)
-        total = LeafSums(*map(sum, zip(left_sums, right_sums)))
-        if min(left_sums.rows, right_sums.rows) >= preset.min_leaf_rows:
-            return shape._replace(left=left, right=right, cover=total.rows), total
-    return Leaf(-preset.learning_rate * total.gradient / (total.hessian + preset.l2), total.rows), total
+    folder = scratch.new_folder(spark, "mllib-model")
+    fitted.write().save(folder)
+    nodes: dict[int, dict[int, Row]] = defaultdict(dict)
+    for node in spark.read.parquet(filesystem.join(folder, "data")).select("treeID", "nodeData.*").collect():
+        nodes[node.treeID][node.id] = node
+
+    def subtree(tree_id: int, node_id: int, weight: float) -> Node:
+        node = nodes[tree_id][node_id]
+        if node.leftChild < 0:
+            # Spark ML's margin is half the log-odds.
+            return Leaf(2 * weight * node.prediction - (0 if tree_id else base_margin), node.rawCount)
+        left, right = subtree(tree_id, node.leftChild, weight), subtree(tree_id, node.rightChild, weight)
+        return encoding.split(node.split.featureIndex, node.split.leftCategoriesOrThreshold, left, right)
+
+    trees = (subtree(tree_id, 0, weight) for tree_id, weight in enumerate(fitted.treeWeights))
+    return TreeEnsemble(name, base_margin, encoding.inputs, tuple(trees))

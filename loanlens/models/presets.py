@@ -9,10 +9,7 @@ from loanlens.tables import SEED
 
 @dataclass(frozen=True)
 class Preset:
-    """Gradient-boosted trees on log loss; every tree is offered a random ``input_share`` of the inputs.
-
-    ``l2`` shrinks leaf values. ``use_mllib`` fits with Spark ML instead of the sharded learner.
-    """
+    """Gradient-boosted trees on log loss; every split is offered a random ``input_share`` of the inputs."""
 
     name: str
     trees: int
@@ -21,9 +18,7 @@ class Preset:
     bins: int = 64
     min_leaf_rows: int = 20
     input_share: float = 1.0
-    l2: float = 3.0
     seed: int = SEED
-    use_mllib: bool = False
 
 
 BASELINE = Preset("gbt_baseline", trees=150, depth=5)
@@ -32,7 +27,6 @@ DEEP = Preset("gbt_deep", trees=200, depth=6)
 
 # What a comparison tries by default, in the order that breaks ties.
 COMPARED = {preset.name: preset for preset in (replace(BASELINE, trees=120), COLSAMPLE, DEEP)}
-AVAILABLE = COMPARED | {"gbt_mllib": replace(BASELINE, name="gbt_mllib", use_mllib=True)}
 
 EXPLAINER_TREES = 250
 

@@ -6,6 +6,7 @@ A model finds its inputs by name, among a table's plain columns or inside its pa
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,12 @@ from loanlens.kernels.trees import (
     staged_margins,
 )
 from loanlens.models.ensemble import TreeEnsemble
+from loanlens.operators.joins import union_all
 from loanlens.operators.matrix import gather
 
+# A task holds all the models of its pass.
+MODELS_PER_PASS = 32
+
 
 def input_arrays(rows: DataFrame, inputs: Sequence[ModelInput]) -> tuple[InputLayout, tuple[Column, Column]]:
     """The numbers and the categories that tasks receive per row, and how to find the inputs in them."""
@@ -45,15 +50,15 @@ def margin(rows: DataFrame, model: TreeEnsemble) -> Column:
     return tree_margin(*arrays)
 
 
-def margin_by_tree_count(rows: DataFrame, model: TreeEnsemble, start: int = 0) -> Column:
-    """An array of the margins after ``start`` trees, after one more, and so on up to all of them."""
+def margin_by_tree_count(rows: DataFrame, model: TreeEnsemble) -> Column:
+    """An array of the margins after no tree, after one, and so on up to all of them."""
     layout, arrays = input_arrays(rows, model.used_inputs)
     base_margin, trees = model.base_margin, model.trees
 
     @F.arrow_udf("array<double>")
     def staged_tree_margins(numbers: pa.Array, categories: pa.Array) -> pa.Array:
         columns = layout.columns(numbers, categories)
-        return as_row_arrays(staged_margins(base_margin, trees, columns, len(numbers))[start:])
+        return as_row_arrays(staged_margins(base_margin, trees, columns, len(numbers)))
 
     return staged_tree_margins(*arrays)
 
@@ -65,7 +70,11 @@ def score(rows: DataFrame, model: TreeEnsemble, *keep: str) -> DataFrame:
 
 
 def score_with_each(rows: DataFrame, models: Sequence[TreeEnsemble], *keep: str) -> DataFrame:
-    """``(*keep, model_name, margin, probability)`` per row and model, from one pass over the rows."""
+    """``(*keep, model_name, margin, probability)`` per row and model, from one pass per group of models."""
+    return union_all(_score_in_one_pass(rows, group, keep) for group in batched(models, MODELS_PER_PASS))
+
+
+def _score_in_one_pass(rows: DataFrame, models: Sequence[TreeEnsemble], keep: Sequence[str]) -> DataFrame:
     scored = rows.select(*keep, *(margin(rows, model).alias(f"_m{n}") for n, model in enumerate(models)))
     pairs = ", ".join(f"{sql.text(model.name)}, _m{n}" for n, model in enumerate(models))
     stacked = scored.selectExpr(*keep, f"stack({len(models)}, {pairs}) AS (model_name, margin)")

@@ -8,7 +8,6 @@ from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.errors import MissingInputError, SchemaError
 from loanlens.functions import sql
@@ -25,10 +24,6 @@ MODEL_SCHEMA = """
         tree_no int, node_no int, feature string, threshold double, categories array<string>,
         missing_left boolean, left_no int, right_no int, leaf_value double, cover bigint>>"""
 
-# A loaded model is sent to every task, so loading refuses anything beyond these sizes.
-MAX_MODELS = 32
-MAX_NODES = 250_000
-
 
 def save_model(spark: SparkSession, model: TreeEnsemble, path: str) -> None:
     """Write a model table that holds ``model``, replacing an earlier one."""
@@ -52,11 +47,9 @@ def load_models(spark: SparkSession, path: str, name: str | None = None) -> list
     table = read_model_table(spark, path)
     if name is not None:
         table = table.where(f"model_name = {sql.text(name)}")
-    rows = table.withColumn("nodes", F.expr(f"if(size(nodes) <= {MAX_NODES}, nodes, NULL)")).take(MAX_MODELS + 1)
+    rows = table.collect()
     if not rows:
         raise MissingInputError(f"No model{f' named {name}' if name else ''} at {path}")
-    if len(rows) > MAX_MODELS or any(row.nodes is None for row in rows):
-        raise SchemaError(f"{path} holds more than {MAX_MODELS} models, or one of more than {MAX_NODES} nodes")
     return sorted(map(_from_row, rows), key=lambda model: model.name)
 
 

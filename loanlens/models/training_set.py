@@ -17,24 +17,22 @@ from loanlens.operators.quantiles import NO_FOLD, exact_medians
 from loanlens.sources.scratch import materialize
 from loanlens.tables import APPLICANT, IS_LABELLED, LABEL
 
-# A shard is 128 MiB of doubles at most, or 65,000 rows of 256 inputs. A task needs about four times that.
-VALUES_PER_SHARD = 1 << 24
-MIN_SHARDS = 4
+# Every partition sends a full histogram per tree node through the shuffle, so partitions must not be small.
+VALUES_PER_PARTITION = 1 << 23
+MIN_PARTITIONS = 2
 
 Inputs = tuple[ModelInput, ...]
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Applicant, label, ``fold`` and packed inputs, checkpointed as ``shards`` partitions of bounded size.
+    """Applicant, label, ``fold`` and packed inputs, checkpointed in partitions of bounded size.
 
-    Applicants are spread by a hash of their id and sorted within their shard. Every shard is thus a fair
-    sample, and what is fitted does not depend on how the input was ordered or partitioned. All folds and
-    models read this one copy.
+    Applicants are spread by a hash of their id and sorted within their partition, so what is fitted does not
+    depend on how the input was ordered or partitioned. All folds and models read this one copy.
     """
 
     matrix: FeatureMatrix
-    shards: int
     rows_by_fold_and_label: Mapping[tuple[int, int], int]
 
     @classmethod
@@ -53,15 +51,15 @@ class TrainingSet:
         if not row_count:
             raise SchemaError("The training table has no row with label 0 or 1")
         values = row_count * (len(matrix.numeric) + len(matrix.categorical))
-        shards = max(MIN_SHARDS, math.ceil(values / VALUES_PER_SHARD))
+        partitions = max(MIN_PARTITIONS, math.ceil(values / VALUES_PER_PARTITION))
         if split is None:
             rows = matrix.frame.selectExpr("*", "1 AS fold")
         else:
             folds = split(labelled.select(APPLICANT, LABEL)).select(APPLICANT, "fold")
             rows = folds.join(never_broadcast(matrix.frame), APPLICANT)
-        sharded = materialize(rows.repartition(shards, APPLICANT).sortWithinPartitions(APPLICANT))
-        counts = {(fold, label): count for fold, label, count in sharded.groupBy("fold", LABEL).count().collect()}
-        return cls(FeatureMatrix(sharded), shards, counts)
+        stored = materialize(rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))
+        counts = {(fold, label): count for fold, label, count in stored.groupBy("fold", LABEL).count().collect()}
+        return cls(FeatureMatrix(stored), counts)
 
     @property
     def row_count(self) -> int:
@@ -75,7 +73,7 @@ class TrainingSet:
         return self.matrix.frame.where(f"fold = {fold}")
 
     def outside(self, fold: int) -> DataFrame:
-        """The rows of all other folds, still in their shards; all rows for ``NO_FOLD``."""
+        """The rows of all other folds; all rows for ``NO_FOLD``."""
         return self.matrix.frame.where(f"fold != {fold}")
 
     def median_inputs(self, folds: Sequence[int] = (NO_FOLD,)) -> dict[int, Inputs]:

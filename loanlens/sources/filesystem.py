@@ -43,6 +43,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_overlooked(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """The names of the files that Spark's scans skip: the empty ones, and the others that start with '_' or '.'."""
+    system, location = _locate(spark, folder)
+    empty = (status for status in system.listStatus(location) if not status.getLen())
+    hidden = (status for status in system.globStatus(_locate(spark, join(folder, "[_.]*"))[1]) or () if status.getLen())
+    return tuple([status.getPath().getName() for status in found if status.isFile()] for found in (empty, hidden))
+
+
 def list_numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The ascending numbers N of the entries named ``prefix`` + N inside ``folder``."""
     matches = (re.fullmatch(re.escape(prefix) + r"(\d+)", name) for name in list_names(spark, folder))
@@ -55,6 +63,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file, or a folder that Spark wrote, was last written, in epoch milliseconds."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return (status.isDirectory() and completed_at(spark, path)) or status.getModificationTime()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end. A write that was stopped leaves no marker."""
     return exists(spark, join(folder, SUCCESS_MARKER))

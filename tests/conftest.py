@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,7 @@ def pytest_addoption(parser):
         help=f"a folder below TEST_DATA_DIR, '{QUIRKY}' or '{EMPTY}' to check the queries on; can be repeated",
     )
     parser.addoption("--setting", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
+    parser.addoption("--all-trees", action="store_true", help="fit the presets in full, which takes about 15 minutes")
 
 
 def pytest_generate_tests(metafunc):
@@ -54,6 +56,8 @@ def spark(tmp_path_factory, pytestconfig):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -106,6 +110,17 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def fewer_trees(monkeypatch, pytestconfig):
+    """Unless ``--all-trees`` is given, fits take a tenth of their steps, each ten times as long."""
+
+    def shortened(maxIter: int, stepSize: float, **others) -> GBTClassifier:
+        return GBTClassifier(maxIter=maxIter // 10, stepSize=stepSize * 10, **others)
+
+    if not pytestconfig.getoption("all_trees", False):
+        monkeypatch.setattr("loanlens.models.boosting.GBTClassifier", shortened)
+
+
 @pytest.fixture
 def as_on_a_cluster(settings):
     """Plans as for large tables: nothing is small enough to be broadcast, and partitions are not merged."""

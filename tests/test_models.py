@@ -15,14 +15,15 @@ from loanlens.errors import MissingInputError, SchemaError
 from loanlens.kernels.trees import Leaf, ModelInput, Split, walk
 from loanlens.models import store
 from loanlens.models.attribution import attribute, split_attribution, top_reasons
-from loanlens.models.boosting import Trial, boost, fit
+from loanlens.models.boosting import Trial, fit, fit_all, to_ensemble
+from loanlens.models.encoding import VectorEncoding
 from loanlens.models.ensemble import TreeEnsemble
-from loanlens.models.mllib import to_ensemble, with_feature_vector
 from loanlens.models.presets import Preset
-from loanlens.models.scoring import score
-from loanlens.models.store import describe_inputs, load_model, save_model
-from loanlens.models.training_set import MIN_SHARDS, TrainingSet
+from loanlens.models.scoring import score, score_with_each
+from loanlens.models.store import describe_inputs, load_model, load_models, save_model
+from loanlens.models.training_set import MIN_PARTITIONS, TrainingSet
 from loanlens.models.validation import FoldScores, fit_with_early_stopping, rank_by_mean_auc
+from loanlens.operators.quantiles import NO_FOLD
 from loanlens.plans.requests import check_records, score_checked
 from loanlens.sources.requests import REQUEST_SCHEMA
 from tests.brute_force import PlainModel, pairwise_auc
@@ -58,9 +59,9 @@ def every_third_held_out(labels):
     return labels.selectExpr("*", f"if(sk_id_curr % 3 = 0, {HELD_OUT}, 2) AS fold")
 
 
-def fit_mixed(table, preset=PRESET) -> TreeEnsemble:
-    training = TrainingSet.from_table(table, every_third_held_out, with_categories=True)
-    return fit(training, training.native_inputs(), preset, HELD_OUT)
+def fit_mixed(table, preset=PRESET, split=every_third_held_out) -> TreeEnsemble:
+    training = TrainingSet.from_table(table, split, with_categories=True)
+    return fit(training, training.native_inputs(), preset, HELD_OUT if split else NO_FOLD)
 
 
 def depth(tree) -> int:
@@ -97,47 +98,66 @@ def test_covers_count_every_fitted_row(table, model):
 
 
 def test_a_fit_ignores_row_order_partitioning_and_held_out_rows(frame, model, settings):
-    settings({"spark.sql.shuffle.partitions": str(MIN_SHARDS)})
+    settings({"spark.sql.shuffle.partitions": str(MIN_PARTITIONS)})
     changed = [row if row[0] % 3 else (row[0], 1 - row[1], 9.0, 9.0, 9.0, 9.0, 9.0, "new") for row in reversed(ROWS)]
     assert fit_mixed(frame(changed, SCHEMA).repartition(5)) == model
 
 
-def test_models_that_share_their_scans_equal_those_fitted_alone(table, model):
+def test_models_fitted_side_by_side_equal_those_fitted_alone(table, model):
     training = TrainingSet.from_table(table, every_third_held_out, with_categories=True)
     short = Trial((ModelInput("gappy", fill_value=0.0), ModelInput("a")), replace(PRESET, trees=9), held_out=2)
-    *_, together = boost(training, [short, Trial(training.native_inputs(), PRESET, HELD_OUT)])
+    together = fit_all(training, [short, Trial(training.native_inputs(), PRESET, HELD_OUT)])
     assert together == [fit(training, *short), model]
 
 
-def test_many_shards_fit_as_well(table, monkeypatch):
-    monkeypatch.setattr("loanlens.models.training_set.VALUES_PER_SHARD", 5000)
-    scored = rows_of(score(table.where("sk_id_curr % 3 = 0"), fit_mixed(table), "target"))
-    found = pairwise_auc([row["target"] for row in scored], [row["margin"] for row in scored])
-    assert found > pairwise_auc([row[1] for row in ROWS[::3]], TRUE_MARGINS[::3]) - 0.015
+@pytest.mark.parametrize("partitions", [4, 20])
+def test_a_small_group_is_learned_however_thinly_it_is_spread(spark, monkeypatch, partitions):
+    monkeypatch.setattr("loanlens.models.training_set.MIN_PARTITIONS", partitions)
+    assert risk_of_planted_group(spark, "int(id < 24)") > 0.5
+
 
+@pytest.mark.parametrize(
+    "mark",
+    [
+        "if(id < 24, 'rarest of 72', string(id % 71))",
+        "if(id < 24, 'rarest of 301', string(id % 300))",
+        "if(id < 24, NULL, xxhash64(id))",
+    ],
+)
+def test_a_rare_category_and_rare_missingness_are_learned(spark, mark):
+    assert risk_of_planted_group(spark, mark) > 0.5
 
-def test_each_tree_is_offered_its_share_of_the_inputs(table):
-    sampled = fit_mixed(table, replace(PRESET, trees=20, input_share=1 / 3))
-    used = [{node.feature for node in walk(tree) if isinstance(node, Split)} for tree in sampled.trees]
-    assert max(map(len, used)) == 2 and len(set().union(*used)) > 2
 
+def risk_of_planted_group(spark, mark: str) -> float:
+    """The lowest probability of 24 defaulters among 10,000 applicants, whom only ``mark`` tells from the rest."""
+    label = "int(id < 24 OR pmod(xxhash64(id, 1), 100) < 8) AS target"
+    rows = spark.range(10_000).selectExpr("id AS sk_id_curr", label, "xxhash64(id, 2) % 2 AS noise", f"{mark} AS mark")
+    scored = score(rows, fit_mixed(rows, replace(PRESET, trees=3), split=None), "sk_id_curr").collect()
+    assert np.mean([row.probability for row in scored]) < 0.2
+    return min(row.probability for row in scored if row.sk_id_curr < 24)
 
-def test_spark_ml_is_no_more_accurate_on_the_same_inputs(table):
-    training, held_out = TrainingSet.from_table(table, every_third_held_out), table.where("sk_id_curr % 3 = 0")
 
-    def held_out_auc(use_mllib: bool) -> float:
-        fitted = fit(training, training.native_inputs(), replace(PRESET, trees=16, use_mllib=use_mllib), HELD_OUT)
-        return pairwise_auc(*zip(*score(held_out, fitted, "target").drop("probability").collect()))
+def test_each_split_is_offered_its_share_of_the_inputs(table):
+    def roots(share: float) -> set[str]:
+        stumps = fit_mixed(table, replace(PRESET, trees=12, depth=1, learning_rate=1e-6, input_share=share)).trees
+        return {tree.feature for tree in stumps[1:]}
 
-    assert held_out_auc(use_mllib=False) + 0.01 > held_out_auc(use_mllib=True) > 0.7
+    assert len(roots(1.0)) == 1 < len(roots(1 / 3))
 
 
 def test_a_converted_spark_ml_model_gives_the_same_probabilities(spark, table):
-    inputs = [ModelInput("gappy"), ModelInput("b"), ModelInput("blank", fill_value=1.0), ModelInput("a")]
-    rows = with_feature_vector(table, inputs)
-    fitted = GBTClassifier(labelCol="target", maxIter=3, maxDepth=3).fit(rows)
+    inputs = [ModelInput("gappy"), ModelInput("job", "category"), ModelInput("blank", fill_value=1.0), ModelInput("a")]
+    marked = table.selectExpr(
+        "* EXCEPT (a, job)",
+        "CASE WHEN sk_id_curr < 150 AND target = 1 THEN NULL WHEN a > 3 THEN double('inf') ELSE a END AS a",
+        "if(sk_id_curr > 8700 AND target = 1, string(sk_id_curr), job) AS job",
+    )
+    encoding = VectorEncoding.learn(marked, inputs, PRESET)
+    assert encoding.rarely_missing == ("a",) and len(encoding.levels["job"]) == 5
+    rows = encoding.with_vector(marked)
+    fitted = GBTClassifier(labelCol="target", maxIter=4, maxDepth=5).fit(rows)
     predicted = fitted.transform(rows).withColumnRenamed("probability", "own")
-    scored = score(predicted, to_ensemble(spark, fitted, inputs, "converted"), "own").collect()
+    scored = score(predicted, to_ensemble(spark, fitted, encoding, "converted", base_margin=-1.5), "own").collect()
     assert [row.probability for row in scored] == pytest.approx([row.own[1] for row in scored], abs=1e-12)
 
 
@@ -222,15 +242,20 @@ def test_records_can_carry_categories(frame, model):
     assert min(risky.probability, missing.probability) > safe.probability and bad.bad_field == "job"
 
 
-def test_absent_oversized_and_inputless_models_are_refused(spark, frame, tmp_path, monkeypatch):
+def test_more_models_than_fit_into_one_pass_are_scored(spark, frame, tmp_path):
+    save_model(spark, STUMP, str(tmp_path / "one"))
+    copies = spark.read.parquet(str(tmp_path / "one")).selectExpr("inputs", "nodes", "explode(sequence(1, 33)) AS n")
+    copies.selectExpr("*", "string(n) AS model_name", "double(n) AS base_margin").write.parquet(str(tmp_path / "many"))
+    scored = score_with_each(frame([(0.0,)], "x double"), load_models(spark, str(tmp_path / "many")))
+    assert {row.model_name: row.margin for row in scored.collect()} == {str(n): n - 1 for n in range(1, 34)}
+
+
+def test_absent_and_inputless_models_are_refused(spark, frame, tmp_path):
     with pytest.raises(MissingInputError, match="train stage"):
         load_model(spark, str(tmp_path / "model"))
     save_model(spark, STUMP, str(tmp_path / "model"))
     with pytest.raises(MissingInputError, match="named other"):
         load_model(spark, str(tmp_path / "model"), "other")
-    monkeypatch.setattr(store, "MAX_NODES", 2)
-    with pytest.raises(SchemaError, match="more than 2 nodes"):
-        load_model(spark, str(tmp_path / "model"))
     with pytest.raises(SchemaError, match="no inputs"):
         replace(STUMP, inputs=())
     with pytest.raises(PySparkException, match="bare has no inputs"):
