@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from loanlens.functions import sql
 
@@ -89,9 +89,7 @@ def to_type(cell: str, data_type: str) -> str:
     raise ValueError(f"Text cells cannot be read as {data_type}")
 
 
-def convert_all(
-    cells: Mapping[str, str], types: Mapping[str, str], convert: Callable[[str, str], str] = to_type
-) -> tuple[list[str], list[str]]:
+def convert_all(cells: Mapping[str, str], types: Mapping[str, str]) -> tuple[list[str], list[str]]:
     """Two projections that convert named cells: one array per type, then one column per cell.
 
     A conversion is a long expression. Looping over an array states it once per type, however wide the table.
@@ -103,7 +101,7 @@ def convert_all(
         columns[name] = f"get({sql.identifier(f'_{types[name]}_values')}, {len(alike)})"
         alike.append(cell)
     arrays = {
-        f"_{data_type}_values": f"transform(array({', '.join(alike)}), cell -> {convert('cell', data_type)})"
+        f"_{data_type}_values": f"transform(array({', '.join(alike)}), cell -> {to_type('cell', data_type)})"
         for data_type, alike in by_type.items()
     }
     return sql.aliased(arrays), sql.aliased(columns)

@@ -17,13 +17,60 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n|\z)'
 _RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_PLAIN_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+_PLAIN_LINE = rf"\A(?:(?![\x00-\x20]*+\z){_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+)?\r?\z"
+
+# The character sets that Spark knows, by their names in Python.
+_SPARK_CHARSETS = {
+    "utf-8": "UTF-8",
+    "utf-8-sig": "UTF-8",
+    "iso8859-1": "ISO-8859-1",
+    "utf-16": "UTF-16",
+    "utf-16-be": "UTF-16BE",
+    "utf-16-le": "UTF-16LE",
+    "utf-32": "UTF-32",
+}
+
+
+def spark_charset(encoding: str) -> str:
+    """What Spark should read an encoding as. Other single-byte ones, such as cp1252, then need ``recode``."""
+    return _SPARK_CHARSETS.get(codecs.lookup(encoding).name, "ISO-8859-1")
+
+
+def recoding(encoding: str) -> dict[int, str]:
+    """The characters that ``encoding`` has in place of those of its ``spark_charset``."""
+    if codecs.lookup(encoding).name in _SPARK_CHARSETS:
+        return {}
+    meanings = {byte: codecs.getincrementaldecoder(encoding)("replace").decode(bytes([byte])) for byte in range(256)}
+    if any(len(meaning) != 1 or (byte < 128 and meaning != chr(byte)) for byte, meaning in meanings.items()):
+        raise ValueError(f"{encoding} is neither Unicode nor a single-byte extension of ASCII")
+    return {byte: meaning for byte, meaning in meanings.items() if meaning != chr(byte)}
+
+
+def recode(text: str, encoding: str) -> str:
+    """Text that was read as the ``spark_charset`` of ``encoding``, as it was meant."""
+    changes = recoding(encoding)
+    read, meant = sql.text("".join(map(chr, changes))), sql.text("".join(changes.values()))
+    return f"translate({text}, {read}, {meant})" if changes else text
 
 
 def decode(content: str, encoding: str = "UTF-8") -> str:
     """Bytes as text. In UTF-8 every invalid sequence becomes U+FFFD instead of failing the job."""
-    if codecs.lookup(encoding).name == "utf-8":
+    if spark_charset(encoding) == "UTF-8":
         return f"make_valid_utf8(string({content}))"
-    return f"decode({content}, {sql.text(encoding)})"
+    return recode(f"decode({content}, '{spark_charset(encoding)}')", encoding)
+
+
+def is_plain_line(line: str) -> str:
+    """Whether a line is empty or a record of more than blanks, quoted only as a whole field and with a CR only last."""
+    quoted, inner_return = f"""contains({line}, '"')""", f"instr({line}, '\\r') NOT IN (0, length({line}))"
+    return f"(NOT ({quoted} OR {inner_return} OR ascii({line}) <= 32) OR {line} RLIKE {sql.text(_PLAIN_LINE)})"
+
+
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return f"({line}) RLIKE {sql.text(_OPEN_RECORD)}"
 
 
 def without_byte_order_mark(content: str) -> str:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.functions import cells, sql
+from loanlens.functions import cells, csv_text, sql
 from loanlens.operators.columns import nan_to_null, require_columns
-from loanlens.sources import filesystem
+from loanlens.sources import csv_records, filesystem
 
 # A doubled quote is a quote, backslashes are ordinary characters and spaces belong to the value.
 _DIALECT = {
@@ -34,26 +33,27 @@ def read_csv(
     columns: Sequence[str] | None = None,
     encoding: str = "UTF-8",
     quoted_line_breaks: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one layout, by lower-cased column name.
 
-    Missing tokens become null and invalid bytes U+FFFD. Columns take their entry in ``types``, and a
-    cell that does not fit fails the job; other columns are inferred from all their values, at the cost
-    of one more scan. Turn ``quoted_line_breaks`` off for files without any, and Spark can split a
-    single large file between tasks.
+    Lines end in LF or CRLF in any mix, and a large file is split between tasks unless it is UTF-16 or UTF-32.
+    Missing tokens become null and invalid bytes U+FFFD. Columns take their entry in ``types``, and a cell
+    that does not fit fails the job, or if ``lenient`` makes its column undeclared. Undeclared columns are
+    inferred from all their values, at the cost of one more scan. Another scan looks for quoted line breaks;
+    turn ``quoted_line_breaks`` off to save it where there are none.
     """
-    reader = spark.read.options(**_READ_OPTIONS, encoding=encoding, multiLine=quoted_line_breaks)
-    # Spark binds all files of a folder by position, so a file with another header must fail the read.
-    text = reader.csv(path, enforceSchema=not filesystem.is_folder(spark, path))
-    text = text.toDF(*(name.lower() for name in text.columns))
+    text = _read_text(spark, path, encoding, quoted_line_breaks)
     names = list(columns or text.columns)
     require_columns(text, names, path)
 
-    types = dict(types or {})
+    types = {name: data_type for name, data_type in (types or {}).items() if name in names}
+    if lenient and types:
+        misfits = text.selectExpr(*(f"bool_or({_misfits(sql.identifier(name), types[name])})" for name in types))
+        types = {name: types[name] for name, misfit in zip(types, misfits.first()) if not misfit}
     if undeclared := [name for name in names if name not in types]:
         types |= infer_types(text, undeclared)
-    arrays, typed = cells.convert_all({name: sql.identifier(name) for name in names}, types, partial(_cast, path))
-    return text.selectExpr(*arrays).selectExpr(*typed)
+    return text.selectExpr(*sql.aliased({name: _cast(path, sql.identifier(name), types[name]) for name in names}))
 
 
 def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -65,9 +65,31 @@ def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(zip(columns, types.first()))
 
 
+def _read_text(spark: SparkSession, path: str, encoding: str, quoted_line_breaks: bool) -> DataFrame:
+    charset = csv_text.spark_charset(encoding)
+    by_line = "\n".encode(charset) == b"\n"
+    if by_line and quoted_line_breaks and not csv_records.has_plain_lines(spark, path):
+        return csv_records.read_cells(spark, path, encoding)
+    reader = spark.read.options(**_READ_OPTIONS, encoding=charset, multiLine=not by_line)
+    # Spark binds all files of a folder by position, so a file with another header must fail the read.
+    text = reader.csv(path, enforceSchema=not filesystem.is_folder(spark, path))
+    recoded = text.selectExpr(*(csv_text.recode(sql.identifier(name), encoding) for name in text.columns))
+    return recoded.toDF(*(name.translate(csv_text.recoding(encoding)).lower() for name in text.columns))
+
+
+def _converted(cell: str, data_type: str) -> str:
+    """The cell as the type, or null. Doubles may also be the infinities that an export writes."""
+    if data_type == "double":
+        return f"if({cell} IN ('Infinity', '-Infinity'), try_cast({cell} AS double), {cells.to_double(cell)})"
+    if data_type in ("int", "bigint", "boolean"):
+        return cells.to_type(cell, data_type)
+    return f"try_cast({cell} AS {data_type})"
+
+
+def _misfits(cell: str, data_type: str) -> str:
+    return f"{cells.is_present(cell)} AND {_converted(cell, data_type)} IS NULL"
+
+
 def _cast(path: str, cell: str, data_type: str) -> str:
-    attempts = [f"try_cast({cell} AS {data_type})"]
-    if data_type in ("int", "bigint"):
-        attempts.append(cells.to_whole(cell, data_type))
     failure = f"raise_error(concat({sql.text(f'A {data_type} column of {path} holds: ')}, {cell}))"
-    return f"if({cells.is_present(cell)}, coalesce({', '.join(attempts)}, {failure}), NULL)"
+    return f"if({cells.is_present(cell)}, coalesce({_converted(cell, data_type)}, {failure}), NULL)"

@@ -6,12 +6,11 @@ that come as a few large files belong in a raw folder instead, where Spark reads
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.errors import MissingInputError
 from loanlens.functions import sql
+from loanlens.kernels.files import with_content
 from loanlens.sources import filesystem
 from loanlens.sources.reports import report_frame
 from loanlens.sources.streams import stream_table
@@ -28,17 +27,20 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         raise MissingInputError(f"No landing folder or table at {path}")
     if _is_table(path):
         return spark.read.schema(LANDING_SCHEMA).parquet(path)
-    scan = spark.read.format("binaryFile").load(path)
-    # The scan lists zero-byte files but yields no row for them.
-    names = ({"file_name": unquote(uri.rsplit("/", 1)[1])} for uri in scan.inputFiles())
-    empty = report_frame(spark, names, "file_name string").join(
-        scan.selectExpr(_FILE_NAME), "file_name", "left_anti"
-    )
-    return scan.selectExpr(_FILE_NAME, "content").union(empty.selectExpr("file_name", "X''"))
+    files = spark.read.format("binaryFile").load(path).selectExpr(_FILE_NAME, "content")
+    (empty, hidden), folder = filesystem.list_overlooked(spark, path), filesystem.qualified(spark, path)
+    if empty:
+        files = files.union(_named(spark, empty).selectExpr("file_name", "X''"))
+    if hidden:
+        files = files.union(_named(spark, hidden).mapInArrow(lambda names: with_content(folder, names), LANDING_SCHEMA))
+    return files
 
 
 def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_landed_files`` as a stream that takes each file once."""
+    """``read_landed_files`` as a stream that takes each file once.
+
+    Spark's file streams do not see names that start with '_' or '.', which uploads use until they are complete.
+    """
     if _is_table(path):
         return stream_table(spark, path, LANDING_SCHEMA, files_per_batch)
     scan = stream_table(spark, path, _BINARY_FILE_SCHEMA, files_per_batch, "binaryFile")
@@ -50,5 +52,9 @@ def csv_files(files: DataFrame, prefix: str = "") -> DataFrame:
     return files.where(f"startswith(file_name, {sql.text(prefix)}) AND endswith(file_name, '.csv')")
 
 
+def _named(spark: SparkSession, names: list[str]) -> DataFrame:
+    return report_frame(spark, ({"file_name": name} for name in names), "file_name string")
+
+
 def _is_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")

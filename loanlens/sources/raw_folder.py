@@ -22,13 +22,14 @@ class RawFolder:
     """A folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files.
 
     Table and column names are matched without regard to case, and Parquet wins where both forms exist.
-    ``encoding`` and ``quoted_line_breaks`` apply to CSV tables, see ``read_csv``.
+    ``encoding``, ``quoted_line_breaks`` and ``lenient`` apply to CSV tables, see ``read_csv``.
     """
 
     spark: SparkSession
     path: str
     encoding: str = "UTF-8"
     quoted_line_breaks: bool = True
+    lenient: bool = False
 
     @cached_property
     def file_names(self) -> dict[str, str]:
@@ -51,7 +52,7 @@ class RawFolder:
         path = self.location(table)
         if path.endswith(".csv"):
             types = COLUMNS.get(table)
-            return read_csv(self.spark, path, types, columns, self.encoding, self.quoted_line_breaks)
+            return read_csv(self.spark, path, types, columns, self.encoding, self.quoted_line_breaks, self.lenient)
         frame = self.spark.read.parquet(path)
         if any(name != name.lower() for name in frame.columns):
             frame = frame.toDF(*(name.lower() for name in frame.columns))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -102,9 +103,34 @@ def test_undeclared_columns_are_inferred_from_all_values(spark, tmp_path):
     assert sorted_tuples(table.select("id", "gap", "note")) == [(1, None, 'x "q", y'), (2, 3.0, "caf�")]
 
 
-def test_the_encoding_is_a_parameter(spark, tmp_path):
-    (tmp_path / "notes.csv").write_bytes(b"note\ncaf\xe9\n")
-    assert RawFolder(spark, str(tmp_path), encoding="ISO-8859-1").read("notes").first().note == "café"
+@pytest.mark.parametrize("ending", ["", "\nmore"])
+@pytest.mark.parametrize(("encoding", "sign"), [("ISO-8859-1", "\x80"), ("latin1", "\x80"), ("cp1252", "€")])
+def test_the_encoding_is_a_parameter(spark, tmp_path, encoding, sign, ending):
+    (tmp_path / "notes.csv").write_bytes(b'NOTE\x80\n"caf\xe9 \x80' + ending.encode() + b'"\n')
+    notes = RawFolder(spark, str(tmp_path), encoding=encoding).read("notes")
+    assert rows_of(notes) == [{f"note{sign}": f"café {sign}{ending}"}]
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\r\nlines, ""quoted""\n"'])
+@pytest.mark.parametrize(("header_end", "record_end"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_one_large_file_is_split_whatever_its_line_endings(spark, tmp_path, settings, header_end, record_end, note):
+    settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = "".join(f"{n},{note},1{record_end}" for n in range(2000))
+    (tmp_path / "bureau_balance.csv").write_bytes(f"SK_ID_BUREAU,NOTE,STATUS{header_end}{records}".encode())
+    rows = RawFolder(spark, str(tmp_path)).read("bureau_balance").selectExpr("*", "spark_partition_id()").collect()
+    [[text]] = csv_lines(note.encode())
+    assert sorted(row[:3] for row in rows) == [(n, text, "1") for n in range(2000)]
+    assert max(Counter(row[3] for row in rows).values()) < 1000
+
+
+def test_any_bytes_give_the_same_records_however_the_file_is_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    body = b"".join(jumbles([b"a", b",", b'"', b'"', b"\n", b"\r\n", b"\r", b" ", b"\xc3", b"\xa9"], 1500, 14))
+    content = b'\n\r\nA,B,C\n1,"' + b"long\n" * 300 + b'"\n' + body + b"end"
+    (tmp_path / "t.csv").write_bytes(content)
+    expected = [tuple(cell or None for cell in [*line, "", ""][:3]) for line in csv_lines(content)[1:]]
+    found = read_csv(spark, str(tmp_path / "t.csv"), dict.fromkeys("abc", "string"))
+    assert Counter(found.collect()) == Counter(expected)
 
 
 @pytest.mark.parametrize("quoted_line_breaks", [True, False])
@@ -119,10 +145,13 @@ def test_raw_csv_tables_are_read_by_column_name(spark, tmp_path, quoted_line_bre
         raw.read("bureau")
 
 
-def test_a_word_in_a_declared_number_column_fails_the_read(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("amount\n1\nunknown\n")
-    with pytest.raises(PySparkException, match="holds: unknown"):
-        read_csv(spark, str(tmp_path / "t.csv"), {"amount": "double"}).collect()
+@pytest.mark.parametrize(
+    ("cell", "data_type"), [("unknown", "double"), ("1d", "double"), ("5f", "double"), ("y", "boolean"), ("1.5", "int")]
+)
+def test_a_cell_that_does_not_fit_its_declared_type_fails_the_read(spark, tmp_path, cell, data_type):
+    (tmp_path / "t.csv").write_text(f"VALUE\nNA\n{cell}\n")
+    with pytest.raises(PySparkException, match=f"holds: {cell}"):
+        read_csv(spark, str(tmp_path / "t.csv"), {"value": data_type}).collect()
 
 
 def test_files_of_one_table_must_share_their_header(spark, tmp_path):
@@ -130,10 +159,13 @@ def test_files_of_one_table_must_share_their_header(spark, tmp_path):
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         read_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "one.csv").write_text('a,b\n1,"two\nlines"\n')
+    with pytest.raises(SchemaError, match="different headers"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_a_landing_folder_gives_every_file_with_its_own_name(spark, tmp_path):
-    files = AWKWARD_FILES | {"empty one+50%.csv": b""}
+    files = AWKWARD_FILES | {"empty one+50%.csv": b"", "_late_1.csv": b"a\n1\n", "_empty.csv": b"", ".dot.csv": b"b"}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     assert sorted_tuples(read_landed_files(spark, str(tmp_path))) == sorted(files.items())
