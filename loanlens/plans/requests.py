@@ -56,15 +56,15 @@ def check_records(requests: DataFrame, model: TreeEnsemble) -> DataFrame:
         WHEN exists(checked, record -> record.bad_field IS NOT NULL) THEN '{BAD_VALUE}'
         ELSE '{OK}' END"""
     return (
-        parse_bodies(requests)
-        .selectExpr("request_id", "received_at", f"CAST({verdicts} AS array<{element}>) AS checked")
+        parse_bodies(requests.selectExpr("*", f"nvl2(request_id, {_INVALID_REASON}, body) AS if_invalid"))
+        .selectExpr("request_id", "received_at", "if_invalid", f"CAST({verdicts} AS array<{element}>) AS checked")
         .selectExpr("*", f"{request_status} AS request_status")
         .selectExpr("* EXCEPT (checked)", "posexplode_outer(checked) AS (place, record)")
-        .selectExpr("request_id", "received_at", "request_status", "place + 1 AS record_no", "record.*")
+        .selectExpr("request_id", "received_at", "request_status", "if_invalid", "place + 1 AS record_no", "record.*")
         .selectExpr(
-            "*",
+            "* EXCEPT (if_invalid)",
             f"if(record_no IS NULL, '{INVALID_REQUEST}', nvl2(bad_field, '{BAD_VALUE}', '{OK}')) AS status",
-            f"if(record_no IS NULL, {_INVALID_REASON}, {_BAD_VALUE_REASON}) AS reason",
+            f"if(record_no IS NULL, if_invalid, {_BAD_VALUE_REASON}) AS reason",
         )
     )
 
@@ -91,9 +91,11 @@ def score_checked(records: DataFrame, model: TreeEnsemble, history: DataFrame |
     rows, looked_up = records.selectExpr("*", f"{_APPLICANT_ID} AS {APPLICANT}"), []
     if history is not None:
         looked_up = [name for name in model.used_features if name in HISTORY_FEATURES]
-        known = history.selectExpr(APPLICANT, f"{sql.array(looked_up, 'double')} AS stored")
+        known = history.selectExpr(f"{APPLICANT} AS known_id", f"{sql.array(looked_up, 'double')} AS stored")
         completed = f"zip_with({_sent_numbers(looked_up)}, coalesce(stored, array()), (sent, old) -> nvl(sent, old))"
-        rows = rows.join(never_broadcast(known), APPLICANT, "left").select(
+        # Many records name no applicant. Each of them takes a key of its own, so that they do not meet in one task.
+        spread = f"coalesce({APPLICANT}, xxhash64(request_id, record_no)) = known_id AND {APPLICANT} IS NOT NULL"
+        rows = rows.join(never_broadcast(known), F.expr(spread), "left").select(
             "*", F.expr("stored IS NOT NULL AS has_history"), packed(completed, "history", looked_up)
         )
         keep.append("has_history")
@@ -112,7 +114,8 @@ def responses(scored: DataFrame, model: TreeEnsemble) -> DataFrame:
 
     A request's records all came from one row, so gathering them again cannot make an oversized group.
     """
-    answers = scored.groupBy("request_id", F.expr("request_status AS status")).agg(
+    unreadable_line = F.expr("if(request_id IS NULL, reason, NULL)")
+    answers = scored.groupBy("request_id", F.expr("request_status AS status"), unreadable_line).agg(
         F.expr("sort_array(collect_list(struct(record_no, probability))).probability AS probabilities"),
         F.expr("min(struct(record_no, reason)) FILTER (WHERE reason IS NOT NULL) AS refusal"),
     )

@@ -46,7 +46,9 @@ class LoadedTable:
             if len(names) <= _MAX_NAMES_IN_FILTER:
                 # Unlike the join, a filter reaches the scan, which then skips the content of old files.
                 new_files = files.where(f"file_name IN ({', '.join(map(sql.text, names))})")
-        new_files = new_files.dropDuplicates(["file_name"])
+        # Names hardly ever repeat, and looking for repeats moves no content.
+        if not new_files.groupBy("file_name").count().where("count > 1").isEmpty():
+            new_files = new_files.dropDuplicates(["file_name"])
         records = parse(spread_over_cores(new_files, "file_name", scan=files))
         records = records.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS outcome")
         writer = records.write.partitionBy("outcome").option("partitionOverwriteMode", "static")

@@ -1,4 +1,8 @@
-"""The log of scoring requests, as a Parquet table (a path ending in ``.parquet``) or as JSON lines."""
+"""The log of scoring requests, as a Parquet table (a path ending in ``.parquet``) or as JSON lines.
+
+A line that is cut off or otherwise unreadable becomes a request without id and time, whose body says so and
+quotes it. Scoring refuses it like any invalid body, with that text as the reason.
+"""
 
 from __future__ import annotations
 
@@ -16,15 +20,30 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Every logged request once, however often it was delivered."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"No scoring requests at {path}")
-    log = spark.read.load(path, _format_of(path), REQUEST_SCHEMA, mode="FAILFAST")
-    return spread_over_cores(log.dropDuplicates(["request_id"]), "request_id", scan=log)
+    log = spark.read.load(path, *_format_and_schema(path))
+    return spread_over_cores(_distinct_requests(log), "request_id", scan=log)
 
 
 def stream_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_requests`` as a stream. A copy can come arbitrarily late, so no watermark expires the ids."""
-    log = stream_table(spark, path, REQUEST_SCHEMA, files_per_batch, _format_of(path))
-    return log.dropDuplicates(["request_id"])
-
-
-def _format_of(path: str) -> str:
-    return "parquet" if str(path).rstrip("/").endswith(".parquet") else "json"
+    file_format, schema = _format_and_schema(path)
+    return _distinct_requests(stream_table(spark, path, schema, files_per_batch, file_format))
+
+
+def _format_and_schema(path: str) -> tuple[str, str]:
+    return ("parquet", REQUEST_SCHEMA) if str(path).rstrip("/").endswith(".parquet") else ("text", "line string")
+
+
+def _distinct_requests(log: DataFrame) -> DataFrame:
+    if log.columns != ["line"]:
+        return log.dropDuplicates(["request_id"])
+    parsed = f"from_json(line, '{REQUEST_SCHEMA}, fault string', map('columnNameOfCorruptRecord', 'fault')) AS parsed"
+    unreadable = "if(parsed.fault IS NULL AND parsed.request_id IS NOT NULL, NULL, make_valid_utf8(line)) AS unreadable"
+    requests = log.where("trim(line) != ''").selectExpr("line", parsed).selectExpr("parsed.*", unreadable)
+    marked = requests.selectExpr(
+        "nvl2(unreadable, NULL, request_id) AS request_id",
+        "nvl2(unreadable, NULL, received_at) AS received_at",
+        "coalesce('the log line is not a request: ' || unreadable, body) AS body",
+        "unreadable",
+    )
+    return marked.dropDuplicates(["request_id", "unreadable"]).drop("unreadable")

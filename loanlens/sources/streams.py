@@ -18,7 +18,7 @@ def stream_table(
     """Stream a folder's files as they arrive, or a single file, with a declared schema."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"No stream source at {path}")
-    reader = spark.readStream.format(file_format).schema(schema).option("mode", "FAILFAST")
+    reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_folder(spark, path):

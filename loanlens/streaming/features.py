@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from loanlens.operators.joins import key_set
 from loanlens.operators.rollup import bridge
 from loanlens.plans.history import BUREAU_BALANCE, INSTALLMENTS, loan_status
-from loanlens.sources.reports import report_frame
+from loanlens.sources.scratch import materialize
 from loanlens.sources.streams import stream_table
-from loanlens.streaming.job import RunningStream, StreamJob, upsert_batch
+from loanlens.streaming.job import RunningStream, StreamJob, upsert_batch, without_rows
 from loanlens.tables import APPLICANT, BUREAU_LOAN, COLUMNS, ddl
 
 
@@ -33,12 +33,14 @@ def keep_bureau_status_features(job: StreamJob, bureau: DataFrame) -> RunningStr
 
     def write(changed_loans: DataFrame, batch_no: int) -> None:
         upsert_batch(loans, changed_loans, batch_no)
-        holders = key_set(bureau.join(loans.upserted(batch_no), BUREAU_LOAN, "left_semi"), APPLICANT)
-        links = bureau.join(holders, APPLICANT, "left_semi")
+        changed = key_set(loans.upserted(batch_no), BUREAU_LOAN)
+        holders = materialize(bureau.join(changed, BUREAU_LOAN, "left_semi").select(APPLICANT))
+        links = bureau.select(APPLICANT, BUREAU_LOAN).join(key_set(holders, APPLICANT), APPLICANT, "left_semi")
+        links = materialize(links)
         summaries = loans.read().join(key_set(links, BUREAU_LOAN), BUREAU_LOAN, "left_semi")
         features.upsert(roll_up(links, summaries), batch_no)
 
-    features.upsert(roll_up(bureau, report_frame(job.spark, [], statuses.schema.toDDL())), version=0)
+    features.upsert(roll_up(bureau, without_rows(statuses)), version=0)
     return RunningStream(job.start(statuses, write), features.read)
 
 

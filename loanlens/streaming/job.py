@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.sources import filesystem
 from loanlens.sources.keyed_table import KeyedTable
+from loanlens.sources.reports import report_frame
 
 
 class RunningStream(NamedTuple):
@@ -54,9 +55,15 @@ class StreamJob:
     def keep_current(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> RunningStream:
         """Keep a table equal to a streaming aggregate by upserting the keys that each batch changes."""
         table = self.table(name, key)
+        table.upsert(without_rows(aggregate), version=0)
         return RunningStream(self.start(aggregate, partial(upsert_batch, table)), table.read)
 
 
+def without_rows(stream: DataFrame) -> DataFrame:
+    """An empty table with a stream's columns: what a job has to show before anything arrives."""
+    return report_frame(stream.sparkSession, [], stream.schema.toDDL())
+
+
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
     """Upsert a batch. A repeated batch is not written again, but must still run for its state to be saved."""
     if not table.upsert(rows, batch_no):

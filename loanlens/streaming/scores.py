@@ -15,12 +15,12 @@ from loanlens.plans.requests import (
 )
 from loanlens.sources import filesystem
 from loanlens.sources.requests import stream_requests
-from loanlens.streaming.job import RunningStream, StreamJob
+from loanlens.streaming.job import RunningStream, StreamJob, without_rows
 from loanlens.tables import APPLICANT
 
 
 def append_record_scores(job: StreamJob, model: TreeEnsemble) -> RunningStream:
-    """Append every record's result to ``scores``, and invalid bodies and bad records to ``quarantine``."""
+    """Append results to ``scores``, and unreadable lines, invalid bodies and bad records to ``quarantine``."""
     scored = _scored_records(job, model)
 
     def write(records: DataFrame, batch_no: int) -> None:
@@ -32,8 +32,10 @@ def append_record_scores(job: StreamJob, model: TreeEnsemble) -> RunningStream:
             records.unpersist()
 
     def read() -> DataFrame:
-        reader = job.spark.read.schema(record_results(scored).schema)
-        return reader.parquet(filesystem.join(job.output, "scores")).drop("batch_no")
+        results, path = record_results(scored), filesystem.join(job.output, "scores")
+        if not filesystem.exists(job.spark, path):
+            return without_rows(results)
+        return job.spark.read.schema(results.schema).parquet(path).drop("batch_no")
 
     return RunningStream(job.start(scored, write), read)
 
@@ -45,7 +47,8 @@ def keep_latest_scores(job: StreamJob, model: TreeEnsemble) -> RunningStream:
 
 def keep_hourly_summary(job: StreamJob, model: TreeEnsemble) -> RunningStream:
     """Keep volume, refusals and mean risk per hour. A late request revises its own hour."""
-    return job.keep_current(hourly_summary(_scored_records(job, model)), "request_summary", ["hour_start"])
+    timed = _scored_records(job, model).where("received_at IS NOT NULL")
+    return job.keep_current(hourly_summary(timed), "request_summary", ["hour_start"])
 
 
 def _scored_records(job: StreamJob, model: TreeEnsemble) -> DataFrame:
