@@ -12,9 +12,10 @@ from loanlens.jobs.project import Project
 from loanlens.models.ensemble import TreeEnsemble
 from loanlens.models.presets import COMPARED, DEEP
 from loanlens.models.store import load_model
+from loanlens.plans.history import describe_features
 from loanlens.session import build_session
 from loanlens.sources.raw_folder import RawFolder
-from loanlens.sources.reports import read_json_report
+from loanlens.sources.reports import read_json_report, write_csv_report
 from loanlens.sources.requests import read_requests
 from loanlens.streaming.features import keep_bureau_status_features, keep_payment_features
 from loanlens.streaming.job import StreamJob
@@ -34,8 +35,9 @@ _OPTIONS = {
     "--raw": {"required": True, "help": "folder of raw tables, as NAME.parquet or NAME.csv"},
     "--store": {"required": True, "help": "folder for derived tables and progress"},
     "--output": {"required": True, "help": "folder for models, predictions and reports"},
-    "--encoding": {"default": "UTF-8", "help": "encoding of raw CSV tables"},
-    "--no-quoted-line-breaks": {"action": "store_true", "help": "lets Spark split large CSV files between tasks"},
+    "--encoding": {"default": "UTF-8", "help": "encoding of raw CSV tables, such as latin1 or cp1252"},
+    "--no-quoted-line-breaks": {"action": "store_true", "help": "saves the scan of CSV tables that looks for them"},
+    "--no-history": {"action": "store_true", "help": "use the application tables alone"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
     "--force": {"action": "store_true", "help": "rebuild stored tables"},
@@ -88,19 +90,19 @@ def _features(project: Project, options: Namespace) -> None:
     read_json_report(project.spark, project.report(features.SHAPES_REPORT), features.SHAPES_SCHEMA).show()
 
 
-@_job("train", "--sample-rows")
+@_job("train", "--sample-rows", "--no-history")
 def _train(project: Project, options: Namespace) -> None:
     """cross-validate the baseline, then fit and save it"""
     training.train_and_validate(project, sample_rows=options.sample_rows).show(truncate=False, vertical=True)
 
 
-@_job("compare", "--presets", "--sample-rows")
+@_job("compare", "--presets", "--sample-rows", "--no-history")
 def _compare(project: Project, options: Namespace) -> None:
     """cross-validate several presets on the same folds and rank them"""
     comparison.compare(project, options.presets, options.sample_rows).show(truncate=False)
 
 
-@_job("explain", "--preset", "--sample-rows")
+@_job("explain", "--preset", "--sample-rows", "--no-history")
 def _explain(project: Project, options: Namespace) -> None:
     """fit a preset on numbers and categories and report its most influential inputs"""
     impact = explaining.explain(project, options.preset, options.sample_rows)
@@ -113,7 +115,7 @@ def _charts(project: Project, options: Namespace) -> None:
     workflow.run_stage(project, "charts")
 
 
-@_job("score", "--no-template", *_MODEL_OPTIONS)
+@_job("score", "--no-template", "--no-history", *_MODEL_OPTIONS)
 def _score(project: Project, options: Namespace) -> None:
     """score the pending applicants and write the submission"""
     model = _model(project, options)
@@ -141,6 +143,13 @@ def _profile_files(project: Project, options: Namespace) -> None:
     ingest.profile_landing(project.spark, options.landing, project.reports).orderBy("file_name").show(truncate=False)
 
 
+@_job("describe-features", "--landing")
+def _describe_features(project: Project, options: Namespace) -> None:
+    """document the history features from the landed data dictionaries, read in the given encoding"""
+    described = describe_features(ingest.read_dictionary(project.spark, options.landing, options.encoding))
+    write_csv_report(described, project.report("feature_dictionary.csv"), "feature_no")
+
+
 @_job("merge-applications", "--landing")
 def _merge_applications(project: Project, options: Namespace) -> None:
     """merge landed new and corrected applications into the stored pending ones"""
@@ -153,6 +162,12 @@ def _merge_payments(project: Project, options: Namespace) -> None:
     refresh.merge_payments(project, options.landing)
 
 
+@_job("refresh", "--landing", *_MODEL_OPTIONS)
+def _refresh(project: Project, options: Namespace) -> None:
+    """merge landed applications and payments, and write a submission for all pending applicants"""
+    scoring.merge_and_deliver(project, options.landing, _model(project, options))
+
+
 @_job("rescore", "--landing", *_MODEL_OPTIONS)
 def _rescore(project: Project, options: Namespace) -> None:
     """merge landed payments and rescore the applicants they belong to"""
@@ -189,6 +204,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     raw = RawFolder(spark, options.raw, options.encoding, not options.no_quoted_line_breaks)
     run, _ = _JOBS[options.job]
     try:
-        run(Project(raw, options.store, options.output), options)
+        run(Project(raw, options.store, options.output, not vars(options).get("no_history")), options)
     except UsageError as error:
         raise SystemExit(f"loanlens {options.job}: {error}") from error

@@ -14,12 +14,14 @@ from loanlens.sources.raw_folder import RawFolder
 class Project:
     """The raw tables, a ``store`` of derived tables, and an ``output`` for models, predictions and reports.
 
-    Jobs hand work to each other only through these folders.
+    Jobs hand work to each other only through these folders. Unless the project is ``enriched``, they train on and
+    score the applications as they are, and open neither history nor stored feature tables.
     """
 
     raw: RawFolder
     store: str
     output: str
+    enriched: bool = True
 
     @classmethod
     def open(cls, spark: SparkSession, raw: str, store: str, output: str) -> Project:

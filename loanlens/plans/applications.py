@@ -14,8 +14,6 @@ from loanlens.plans.history import Tables, narrow_history, read_history, with_hi
 from loanlens.sources.raw_folder import RawFolder
 from loanlens.tables import APPLICANT, APPLICATION_TABLES, LABEL
 
-MAX_PREVIEW_ROWS = 10_000
-
 
 def read_applications(raw: RawFolder, dataset: str) -> tuple[DataFrame, Tables]:
     """The 'train' or 'test' applications, and the history tables."""
@@ -40,12 +38,10 @@ def with_model_inputs(applications: DataFrame, history: Tables, models: Iterable
 
 
 def preview(raw: RawFolder, rows: int = 5, dataset: str = "train", enriched: bool = True) -> DataFrame:
-    """The applications with the smallest ids. Only their own history is read and rolled up."""
-    if rows > MAX_PREVIEW_ROWS:
-        raise ValueError(f"A preview has at most {MAX_PREVIEW_ROWS} rows; build the feature tables for more")
+    """The applications with the smallest ids. Only the history up to the last of those ids is read and rolled up."""
     applications = raw.read(APPLICATION_TABLES[dataset])
-    smallest = applications.select(APPLICANT).orderBy(APPLICANT).take(rows)
-    wanted = F.col(APPLICANT).isin([row[APPLICANT] for row in smallest])
+    [last] = applications.select(APPLICANT).orderBy(APPLICANT).limit(rows).agg(F.max(APPLICANT)).first()
+    wanted = F.col(APPLICANT) <= F.lit(last)
     first = nan_to_null(applications.where(wanted))
     if not enriched:
         return first

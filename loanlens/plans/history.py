@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from loanlens.operators.joins import key_set, never_broadcast, outer_join_all
 from loanlens.operators.packing import packed, value_expressions
 from loanlens.operators.rollup import Rollup, bridge, summarize
 from loanlens.sources.raw_folder import RawFolder
-from loanlens.tables import APPLICANT, BUREAU_LOAN, HISTORY_TABLES, PREVIOUS_LOAN, columns_of_type
+from loanlens.sources.reports import report_frame
+from loanlens.tables import APPLICANT, BUREAU_LOAN, HISTORY_TABLES, PREVIOUS_LOAN, columns_of_type, ddl
 
 Tables = Mapping[str, DataFrame]
 
@@ -106,6 +108,28 @@ def family_of(feature: str) -> str:
     return _PREFIX_OF_FEATURE.get(feature, "application")
 
 
+def describe_features(dictionary: DataFrame) -> DataFrame:
+    """Every history feature with its place, source, measure and statistic, and its measure's latest description.
+
+    ``dictionary`` has (file_name, record_no, source_name, column_name, description). Counts have no measure.
+    """
+    parts = [
+        (prefix, measure, statistic)
+        for prefix, family in FAMILIES.items()
+        for measure, statistic in [(None, "count"), *product(family.rollup.measures, family.rollup.statistics)]
+    ]
+    columns = dict(feature="string", feature_no="int", source_name="string", measure="string", statistic="string")
+    rows = (dict(zip(columns, (name, place + 1, *parts[place]))) for place, name in enumerate(HISTORY_FEATURES))
+    latest = (
+        dictionary.where("description IS NOT NULL")
+        .groupBy("source_name", F.expr("column_name AS measure"))
+        .agg(F.expr("max(struct(file_name, record_no, description)) AS entry"))
+    )
+    features = report_frame(dictionary.sparkSession, rows, ddl(columns))
+    described = features.join(latest, ["source_name", "measure"], "left")
+    return described.selectExpr(*columns, "entry.description", "entry.file_name AS source_file")
+
+
 def loan_status(bureau_balance: DataFrame) -> DataFrame:
     """Each bureau loan's months, and its shares of past-due and unknown months. Also takes a stream."""
     return summarize(bureau_balance, BUREAU_LOAN, _MONTH_MEASURES, _LOAN_STATUS)

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.jobs.ingest import APPLICATIONS, PAYMENTS, flag_utf8_damage, ingest, profile_landing, read_dictionary
 from loanlens.jobs.project import Project
 from loanlens.jobs.refresh import merge_applications, merge_payments, rescore_after_payments
+from loanlens.jobs.scoring import merge_and_deliver
 from loanlens.operators.landed_csv import infer_file_types
 from loanlens.operators.partitioning import spread_over_cores
-from loanlens.plans.history import INSTALLMENTS
+from loanlens.plans.history import INSTALLMENTS, describe_features
 from loanlens.queries.data_dir import landing_table, serving_model, training_table
 from loanlens.sources import scratch
 from loanlens.sources.csv_tables import read_csv, write_csv
 from loanlens.sources.landing import csv_files, read_landed_files
 from loanlens.tables import APPLICANT
 
-DICTIONARY_ENCODING = "ISO-8859-1"
+DICTIONARY_ENCODING = "latin1"
 
 
 def raw_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,12 @@ def ingest_installment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_dictionary_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data dictionaries in their own encoding, and which descriptions a lenient UTF-8 read would damage."""
     records = read_dictionary(spark, landing_table(data_dir), DICTIONARY_ENCODING)
-    return flag_utf8_damage(records, "description", DICTIONARY_ENCODING)
+    return flag_utf8_damage(records, "description")
+
+
+def feature_dictionary(spark: SparkSession, data_dir: str, encoding: str = DICTIONARY_ENCODING) -> DataFrame:
+    """What each of the 231 history features is, in the words of the latest landed data dictionary."""
+    return describe_features(read_dictionary(spark, landing_table(data_dir), encoding))
 
 
 def export_applications_csv(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
@@ -66,6 +72,12 @@ def refresh_installment_features(spark: SparkSession, data_dir: str) -> DataFram
     return table.read().selectExpr(APPLICANT, *INSTALLMENTS.rollup.features, "new_payments > 0 AS refreshed")
 
 
+def refresh_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submission after the landed applications and payments are merged in, and what changed for each applicant."""
+    model = serving_model(spark, data_dir)
+    return merge_and_deliver(Project.in_scratch(spark, data_dir), landing_table(data_dir), model)
+
+
 def rescore_changed_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pending applicant's probability before and after the landed payments."""
     model = serving_model(spark, data_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.jobs.project import Project
-from loanlens.jobs.scoring import deliver_submission, read_template, store_scores
+from loanlens.jobs.scoring import deliver_submission, read_template, score_applications_alone, store_scores
 from loanlens.models.scoring import score
-from loanlens.models.store import describe_inputs, read_model_table
+from loanlens.models.store import describe_inputs, load_models, read_model_table
 from loanlens.operators.ranking import running_total
 from loanlens.plans.applications import with_model_inputs
 from loanlens.queries.data_dir import SERVING_MODEL, applications_and_models, model_table, serving_model
@@ -33,6 +33,11 @@ def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_scores(with_model_inputs(applications, history, models), models, scratch.new_folder(spark, "scores"))
 
 
+def score_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every applicant's probability under the saved models that need nothing but the application tables."""
+    return score_applications_alone(Project.in_scratch(spark, data_dir), load_models(spark, model_table(data_dir)))
+
+
 def rank_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pending applicants numbered from the highest risk to the lowest; ties go by id."""
     applications, history, [model] = applications_and_models(spark, data_dir, "test", SERVING_MODEL)

@@ -16,7 +16,7 @@ from loanlens.queries import files, streams
 from loanlens.queries.features_sql import INSTALLMENT_FEATURES, clean
 from loanlens.tables import COLUMNS
 from tests.brute_force import BAD, PlainModel, csv_table, landed, typed_cell
-from tests.compare import assert_rows, enriched_rows, run_sql
+from tests.compare import assert_rows, enriched_rows, history_by_applicant, run_sql
 
 APPLICATION_COLUMNS = APPLICATIONS.layout.columns
 PAYMENT_COLUMNS = COLUMNS["installments_payments"]
@@ -113,7 +113,23 @@ def test_read_dictionary_encodings(spark, data_dir):
     assert_rows(files.read_dictionary_encodings(spark, data_dir), expected, "file_name record_no")
 
 
-def test_upsert_application_files(spark, data_dir):
+def test_feature_dictionary(spark, data_dir):
+    latest = {
+        (record.get("source_name"), record.get("column_name")): (record["description"], name)
+        for name, content in sorted(landed(data_dir, "columns_description_").items())
+        for record in csv_table(content, "latin-1")[1]
+        if record.get("description") and record.get("column_name")
+    }
+    pattern = "(bureau_balance|bureau|previous|pos_cash|installments|credit_card)_(?:record|(.*))_([a-z]+)"
+    columns = ("feature", "feature_no", "source_name", "measure", "statistic", "description", "source_file")
+    expected = []
+    for number, feature in enumerate(list(PlainModel.stored(data_dir, "baseline").inputs)[25:], 1):
+        parts = re.fullmatch(pattern, feature).groups()
+        expected.append(dict(zip(columns, (feature, number, *parts, *latest.get(parts[:2], (None, None))))))
+    assert_rows(files.feature_dictionary(spark, data_dir), expected, "feature")
+
+
+def merged_applications(data_dir):
     start = run_sql(data_dir, f"SELECT {', '.join(APPLICATION_COLUMNS)} FROM {clean('application_test')}")
     kept = {row["sk_id_curr"]: row | {"change_kind": "kept", "source_file": None} for row in start}
     merged = dict(kept)
@@ -122,7 +138,24 @@ def test_upsert_application_files(spark, data_dir):
             kind = "updated" if record["sk_id_curr"] in kept else "inserted"
             values = {name: record[name] for name in APPLICATION_COLUMNS}
             merged[record["sk_id_curr"]] = values | {"change_kind": kind, "source_file": record["file_name"]}
-    assert_rows(files.upsert_application_files(spark, data_dir), merged.values(), "sk_id_curr")
+    return merged
+
+
+def test_upsert_application_files(spark, data_dir):
+    assert_rows(files.upsert_application_files(spark, data_dir), merged_applications(data_dir).values(), "sk_id_curr")
+
+
+def test_refresh_submission(spark, data_dir):
+    model = PlainModel.stored(data_dir, "baseline")
+    counts = Counter(payment["sk_id_curr"] for payment in new_payments(data_dir))
+    delivered = {row["sk_id_curr"]: row for row in enriched_rows(data_dir, "dataset = 'test'")}
+    refreshed = {row["sk_id_curr"]: row for row in features_of_all_payments(data_dir)}
+    expected = []
+    for key, change in merged_applications(data_dir).items():
+        row = delivered.get(key, {}) | history_by_applicant(data_dir).get(key, {}) | refreshed.get(key, {}) | change
+        changes = {"change_kind": change["change_kind"], "new_payments": counts[key]}
+        expected.append({"sk_id_curr": key, **changes, "target": model.probability(row)})
+    assert_rows(files.refresh_submission(spark, data_dir), expected, "sk_id_curr")
 
 
 def test_refresh_installment_features(spark, data_dir):

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanlens.jobs import scoring
 from loanlens.jobs.ingest import PAYMENTS, ingest
 from loanlens.jobs.refresh import merge_applications, rescore_after_payments
 from loanlens.queries import features, files, requests, streams
 from loanlens.queries.data_dir import serving_model
+from loanlens.sources import filesystem
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.sources.raw_folder import RawFolder
+from loanlens.sources.requests import read_requests
 from loanlens.streaming.features import keep_bureau_status_features, keep_payment_features
 from loanlens.streaming.job import StreamJob
 from loanlens.streaming.quality import keep_file_quality
@@ -87,6 +91,27 @@ def test_merges_survive_late_repeated_and_stopped_loads(project, tiny_dir, tmp_p
         assert_rows(table.read(), expected, "sk_id_curr")
 
 
+def test_a_refreshed_submission_survives_stops_and_split_deliveries(spark, project, tiny_dir, tmp_path, monkeypatch):
+    model, landed = serving_model(spark, tiny_dir), read_rows(tiny_dir, "raw_files")
+    delivered = sorted_tuples(scoring.deliver_submission(project, model))
+    rename = filesystem.rename
+
+    def stop_between_the_renames(spark, source, target):
+        rename(spark, source, target)
+        raise InterruptedError
+
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(filesystem, "rename", stop_between_the_renames)
+        scoring.merge_and_deliver(project, land(tmp_path / "first", landed[::2]), model)
+    assert sorted_tuples(scoring.read_submission(project)) == delivered
+
+    expected = files.refresh_submission(spark, tiny_dir)
+    resumed = scoring.merge_and_deliver(project, land(tmp_path / "all", landed), model)
+    assert_rows(resumed, rows_of(expected), "sk_id_curr")
+    assert_rows(scoring.deliver_submission(project, model), rows_of(expected["sk_id_curr", "target"]), "sk_id_curr")
+    assert expected.count() > len(delivered)
+
+
 STREAMS = {
     "payments": (
         "installments_payments",
@@ -127,6 +152,30 @@ STREAMS = {
 }
 
 
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_stream_over_an_empty_folder_has_an_empty_table(spark, tiny_dir, tmp_path, stream):
+    (tmp_path / "source").mkdir()
+    job = StreamJob(spark, *(str(tmp_path / name) for name in ("source", "output", "progress")))
+    table = STREAMS[stream][1](job, tiny_dir).final_table()
+    # Applicants have their count of bureau loans before any month arrives.
+    assert table.drop("sk_id_curr", "bureau_balance_record_count").dropna("all").isEmpty()
+
+
+def test_a_cut_off_log_line_is_quarantined(spark, tiny_dir, tmp_path):
+    whole = json.dumps({"request_id": 1, "received_at": "2025-03-01T10:00:00", "body": '{"records": [{}]}'})
+    # Damaged lines, made up for the test.
+    damaged = sorted([whole[:30], whole[:-5], '{"records": [{}]}'])
+    log = land(tmp_path / "log", [{"file_name": "a.json", "content": "\n".join([*damaged, "", whole]).encode()}])
+    model = serving_model(spark, tiny_dir)
+    batch = scoring.store_record_scores(read_requests(spark, log), model, str(tmp_path / "batch"))
+    stream = append_record_scores(StreamJob(spark, log, str(tmp_path / "stream"), str(tmp_path / "progress")), model)
+    for name, scores in (("batch", batch), ("stream", stream.final_table())):
+        assert sorted_tuples(scores.select("request_id", "status")) == [(1, "ok")]
+        quarantine = spark.read.parquet(str(tmp_path / name / "quarantine"))
+        assert sorted(row.reason.partition(": ")[2] for row in quarantine.collect()) == damaged
+    assert scoring.answer_requests(read_requests(spark, log), model, str(tmp_path / "answers")).count() == 4
+
+
 class StopsAfterWritingBatchTwo(StreamJob):
     """Fails between writing a batch and recording it as done, so that Spark repeats the batch."""
 
