@@ -57,6 +57,26 @@ def exact_medians(matrix: FeatureMatrix, folds: Sequence[int] = (NO_FOLD,)) -> D
     )
 
 
+def exact_quantiles(matrix: FeatureMatrix, parts: int, rank_error: float = 0.002) -> DataFrame:
+    """``(slot, edges)``: of an input's n values, those at the ranks ceil(k * n / ``parts``) for 0 < k < ``parts``.
+
+    A sketch brackets each of them within ``rank_error``. A value between two brackets is moved up to the next one,
+    which changes no quantile and leaves few distinct values to shuffle and rank. The matrix should be a stored one.
+    """
+    values = matrix.present_values()
+    shares = [sql.double(k / parts + side) for k in range(1, parts) for side in (-rank_error, rank_error)]
+    sketch = f"percentile_approx(value, {sql.array(shares, 'double')}, {_accuracy(rank_error)}) AS edges"
+    brackets = values.groupBy("slot").agg(F.expr(sketch))
+    # ``brackets`` has one row per input.
+    placed = count_edges_below(values.join(F.broadcast(brackets), "slot"), len(shares))
+    moved = "if(bin % 2 = 1, value, coalesce(get(edges, bin), double('inf'))) AS value"
+    ranked = running_total(placed.groupBy("slot", F.expr(moved)).count(), ["value"], within=["slot"], weight="count")
+    rank = f"(k * group_total + {parts - 1}) DIV {parts}"
+    held = f"filter(sequence(1, {parts - 1}), k -> {rank} > position - count AND {rank} <= position)"
+    edges = F.expr("sort_array(collect_list(value)) AS edges")
+    return ranked.selectExpr("slot", "value", f"explode({held})").groupBy("slot").agg(edges)
+
+
 def approx_medians(matrix: FeatureMatrix, rank_error: float = 0.001) -> DataFrame:
     """``(feature, present_count, approx_median)`` in one pass, within ``rank_error * count`` ranks."""
     values = matrix.present_values()
@@ -82,7 +102,7 @@ def quantile_bins(matrix: FeatureMatrix, bins: int = 64, rank_error: float = 0.0
         F.expr(f"approx_count_distinct(value) <= {4 * bins} AS few_values"),
     )
     # ``sketches`` has one row per input.
-    placed = _count_edges_below(values.join(F.broadcast(sketches), "slot"), bins - 1)
+    placed = count_edges_below(values.join(F.broadcast(sketches), "slot"), bins - 1)
     cells = placed.groupBy("slot", "bin", F.expr("if(few_values, value, NULL) AS own_value")).agg(
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
@@ -107,15 +127,15 @@ def quantile_bins(matrix: FeatureMatrix, bins: int = 64, rank_error: float = 0.0
     )
 
 
-def _accuracy(rank_error: float) -> int:
-    """A sketch accuracy that spends only half of the allowed error, leaving room for rounded ranks."""
-    return round(2 / rank_error)
-
-
-def _count_edges_below(values: DataFrame, edge_count: int) -> DataFrame:
+def count_edges_below(values: DataFrame, edge_count: int) -> DataFrame:
     """Add ``bin``, the number of ``edges`` below ``value``, by a binary search that stays in generated code."""
     values = values.selectExpr("*", "0 AS bin")
     for bit in reversed(range(edge_count.bit_length())):
         step = 1 << bit
         values = values.withColumn("bin", F.expr(f"bin + if(get(edges, bin + {step - 1}) < value, {step}, 0)"))
     return values
+
+
+def _accuracy(rank_error: float) -> int:
+    """A sketch accuracy that spends only half of the allowed error, leaving room for rounded ranks."""
+    return round(2 / rank_error)

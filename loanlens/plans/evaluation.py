@@ -15,11 +15,12 @@ from loanlens.operators.auc import roc_auc
 from loanlens.operators.categories import CATEGORY_KEY, unpivot_categories
 from loanlens.operators.columns import category_columns
 from loanlens.operators.matrix import FeatureMatrix
-from loanlens.operators.ranking import rank_report
+from loanlens.operators.ranking import rank_report, running_total
 from loanlens.tables import LABEL
 
 # Means that are equal on paper can differ in their last bits; rounding makes them tie.
 SCREENING_DECIMALS = 7
+RISK_BANDS = 10
 
 
 def for_every_model(results: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
@@ -29,6 +30,31 @@ def for_every_model(results: DataFrame, models: Sequence[TreeEnsemble]) -> DataF
     return every_model.join(results, "model_name", "left").fillna(0, ["positives", "negatives"])
 
 
+def risk_bands(scored: DataFrame, bands: int = RISK_BANDS) -> DataFrame:
+    """Predicted against observed defaults per model and band, from labelled rows of (model_name, margin).
+
+    Band 1 holds the riskiest share of the rows, and equal margins stay together. ``lift`` is a band's default rate
+    over that of all rows, and ``captured_share`` the share of all defaults in it or a riskier one; both are null
+    without any default.
+    """
+    counts = scored.groupBy("model_name", "margin").agg(F.count("*").alias("copies"), F.sum(LABEL).alias("defaults"))
+    ranked = running_total(counts, [F.desc("margin")], within=["model_name"], weight="copies")
+    band = F.expr(f"int(1 + {bands} * (position - copies) DIV group_total) AS band")
+    totals = ranked.groupBy("model_name", band).agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(defaults) AS positives"),
+        F.expr("sum(defaults) / sum(copies) AS default_rate"),
+        F.expr(f"min({probability('margin')}) AS min_probability"),
+        F.expr(f"sum(copies * {probability('margin')}) / sum(copies) AS mean_probability"),
+    )
+    model = "PARTITION BY model_name"
+    return totals.selectExpr(
+        "*",
+        f"try_divide(default_rate, sum(positives) OVER ({model}) / sum(row_count) OVER ({model})) AS lift",
+        f"try_divide(sum(positives) OVER ({model} ORDER BY band), sum(positives) OVER ({model})) AS captured_share",
+    )
+
+
 def auc_by_segment(labelled: DataFrame, model: TreeEnsemble) -> DataFrame:
     """(feature, category, row_count, positives, mean_probability, auc) for every value of every category."""
     columns = category_columns(labelled)

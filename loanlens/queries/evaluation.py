@@ -12,7 +12,7 @@ from loanlens.operators import auc
 from loanlens.operators.matrix import FeatureMatrix
 from loanlens.operators.sampling import class_counts, dealt_folds
 from loanlens.plans.applications import with_model_inputs
-from loanlens.plans.evaluation import auc_by_feature, auc_by_segment, for_every_model, quality_by_tree_count
+from loanlens.plans.evaluation import auc_by_feature, auc_by_segment, for_every_model, quality_by_tree_count, risk_bands
 from loanlens.plans.studies import ALL_FOLDS
 from loanlens.queries.data_dir import SERVING_MODEL, applications_and_models, labelled_with_history
 from loanlens.sources import scratch
@@ -49,6 +49,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def risk_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's predicted and observed defaults by risk decile, and how many the riskiest deciles hold."""
+    labelled, models = _labelled_inputs(spark, data_dir)
+    return risk_bands(score_with_each(labelled, models, LABEL))
+
+
 def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's mean probability and exact ROC-AUC within every value of every category."""
     labelled, [model] = _labelled_inputs(spark, data_dir, SERVING_MODEL)

@@ -36,6 +36,16 @@ SELECT *, if(auc_mean IS NULL, NULL, row_number() OVER (ORDER BY auc_mean DESC,
        coalesce(model_rank = 1, false) AS is_best
 FROM summary"""
 
+RISK_BAND_REPORT = f"""{scored(_LABELLED)},
+banded AS (
+    SELECT *, (1 + 10 * (rank() OVER (model ORDER BY margin DESC) - 1) // count(*) OVER model)::INT AS band,
+           nullif(avg(target) OVER model, 0) AS overall_rate, nullif(sum(target) OVER model, 0) AS defaults
+    FROM {_LABELLED_MARGINS} WINDOW model AS (PARTITION BY model_name))
+SELECT model_name, band, count(*) AS row_count, sum(target)::BIGINT AS positives, avg(target) AS default_rate,
+       min(probability) AS min_probability, avg(probability) AS mean_probability, avg(target) / overall_rate AS lift,
+       sum(sum(target)) OVER (PARTITION BY model_name ORDER BY band) / defaults AS captured_share
+FROM banded GROUP BY model_name, band, overall_rate, defaults"""
+
 _SEGMENTS = "margins JOIN (FROM categories WHERE dataset = 'train') USING (sk_id_curr)"
 
 SEGMENT_AUC = f"""{scored(_LABELLED, SERVING_MODEL)}

@@ -96,9 +96,10 @@ def encode_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every numeric input cut into at most 64 quantile bins, with the rows and defaults in each."""
-    matrix = FeatureMatrix.pack(labelled_with_history(spark, data_dir), keep=[LABEL])
-    return quantile_bins(matrix.materialize(), BASELINE.bins)
+    """Every numeric input, filled with its median, in at most 64 quantile bins with the rows and defaults in each."""
+    matrix = FeatureMatrix.pack(labelled_with_history(spark, data_dir), keep=[LABEL]).materialize()
+    medians = dict(exact_medians(matrix).select("feature", "median_value").collect())
+    return quantile_bins(matrix.impute(medians), BASELINE.bins)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

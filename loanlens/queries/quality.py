@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.jobs.quality import TRAINING_TABLE, read_emptiest_columns, report_quality, write_missingness
+from loanlens.models.scoring import margin
 from loanlens.operators.categories import label_rates
 from loanlens.operators.columns import category_columns
 from loanlens.operators.joins import union_tagged
 from loanlens.operators.profile import class_shares, profile_columns, profile_sample
 from loanlens.plans.applications import read_all_applications
 from loanlens.plans.audits import coverage_by_family, link_integrity, missingness_by_dataset
+from loanlens.plans.drift import stability_by_feature
 from loanlens.plans.history import with_history
-from loanlens.queries.data_dir import training_table
+from loanlens.queries.data_dir import serving_model, training_table
 from loanlens.session import map_concurrently
-from loanlens.sources import scratch
+from loanlens.sources import filesystem, scratch
 from loanlens.sources.raw_folder import RawFolder
 from loanlens.tables import APPLICATION_TABLES, HISTORY_TABLES, RAW_TABLES
 
@@ -46,7 +48,13 @@ def top_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_table_profile(spark: SparkSession, data_dir: str, size: int = PROFILE_SAMPLE_ROWS) -> DataFrame:
     """A quick look at every raw table: the missing cells in a random sample of at most ``size`` rows."""
     raw = RawFolder(spark, data_dir)
-    profiles = map_concurrently(spark, lambda table: profile_sample(raw.read(table), size), RAW_TABLES)
+
+    def profile(table: str) -> DataFrame:
+        path = raw.location(table)
+        stored_bytes = filesystem.size_in_bytes(spark, path) if path.endswith(".parquet") else None
+        return profile_sample(raw.read(table), size, stored_bytes)
+
+    profiles = map_concurrently(spark, profile, RAW_TABLES)
     return union_tagged(dict(zip(RAW_TABLES, profiles)), "table_name").selectExpr(
         "table_name",
         "rows_profiled",
@@ -73,6 +81,12 @@ def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness_by_dataset(with_history(*read_all_applications(RawFolder(spark, data_dir))))
 
 
+def population_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population stability index between training and pending applicants, of every input and of the score."""
+    model, rows = serving_model(spark, data_dir), with_history(*read_all_applications(RawFolder(spark, data_dir)))
+    return stability_by_feature(rows.withColumn(f"{model.name}_margin", margin(rows, model)))
+
+
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applicants each history family covers, and how unevenly its records are spread."""
     return coverage_by_family(*read_all_applications(RawFolder(spark, data_dir)))

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from loanlens.operators.auc import roc_auc
 from loanlens.operators.joins import lookup
+from loanlens.operators.profile import profile_sample
 from loanlens.plans.applications import read_applications
-from loanlens.plans.history import history_table, with_history
+from loanlens.plans.history import HISTORY_FEATURES, history_table, with_history
+from loanlens.plans.requests import check_records, score_checked
 from loanlens.queries import evaluation, explanations, features, files, preparation, requests
+from loanlens.queries.data_dir import serving_model
+from loanlens.sources.loads import LoadedTable
 from loanlens.sources.raw_folder import RawFolder
+from loanlens.sources.requests import REQUEST_SCHEMA
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -40,7 +48,7 @@ def test_only_the_columns_behind_the_wanted_features_are_read(spark, tiny_dir, p
 
 
 def test_a_preview_pushes_its_applicants_into_the_scans(spark, tiny_dir, plan_of):
-    assert plan_of(features.preview_applications(spark, tiny_dir)).count("In(sk_id_curr") == 8
+    assert plan_of(features.preview_applications(spark, tiny_dir)).count("LessThanOrEqual(sk_id_curr") == 8
 
 
 @pytest.mark.parametrize(
@@ -60,6 +68,52 @@ def test_no_rows_meet_in_one_task_or_cross_join(spark, tiny_dir, plan_of, query)
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
+def test_one_csv_column_is_parsed_when_one_is_asked_for(spark, tmp_path, plan_of):
+    (tmp_path / "POS_CASH_balance.csv").write_text("SK_ID_CURR,MONTHS_BALANCE,SK_DPD,SK_DPD_DEF\n1,-1,3,0\n")
+    plan = plan_of(RawFolder(spark, str(tmp_path)).read("pos_cash_balance").select("sk_dpd"))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["SK_DPD:string"]
+
+
+def test_scores_are_shuffled_twice_for_their_auc(spark, plan_of):
+    scored = spark.range(100).selectExpr("id % 3 AS g", "id % 2 AS target", "xxhash64(id) AS score")
+    plan = plan_of(roc_auc(scored, ["g"]))
+    assert plan[plan.rindex("partial_sum") :].count("Exchange") == 2
+
+
+def test_records_without_an_applicant_are_spread_over_the_tasks(spark, frame, tiny_dir):
+    model = serving_model(spark, tiny_dir)
+    records = check_records(frame([(n, None, '{"records": [{}]}') for n in range(200)], REQUEST_SCHEMA), model)
+    history = spark.range(5).selectExpr("id AS sk_id_curr", *(f"0D AS {name}" for name in HISTORY_FEATURES))
+    scored = score_checked(records, model, history).selectExpr("has_history", "spark_partition_id() AS task").collect()
+    assert not any(row.has_history for row in scored) and len({row.task for row in scored}) == 8
+
+
+def test_a_load_shuffles_content_only_if_a_name_repeats(spark, tmp_path, plan_of):
+    def load(names: str) -> tuple[int, bool]:
+        plans, table = [], LoadedTable(spark, str(tmp_path / str(len(names))), "file_name string, reason string")
+        landed = spark.range(0, 4, 1, spark.sparkContext.defaultParallelism).selectExpr(names, "X'00'")
+
+        def parse(rows: DataFrame) -> DataFrame:
+            plans.append(plan_of(rows))
+            return rows.selectExpr("file_name", "string(NULL) AS reason")
+
+        table.load(landed.toDF("file_name", "content"), parse)
+        return table.accepted().count(), "Exchange" in plans[0]
+
+    assert (load("string(id)"), load("string(id % 2)")) == ((4, False), (2, True))
+
+
+def test_a_sampled_profile_opens_only_the_files_that_it_draws(spark, tmp_path):
+    for number in range(400):
+        pq.write_table(pa.table({"a": pa.array([1, None, None, 4], pa.int64())}), tmp_path / f"{number}.parquet")
+    table, stored_bytes = spark.read.parquet(str(tmp_path)), sum(file.stat().st_size for file in tmp_path.iterdir())
+    profile = profile_sample(table, 10, stored_bytes)
+    # Spoil the files with the highest lottery numbers, so that opening one fails.
+    for [name] in table.where("xxhash64(_metadata.file_path, 42) > 0").select("_metadata.file_name").collect():
+        (tmp_path / name).write_bytes(b"spoiled for the test")
+    assert profile.first().rows_profiled == 10
+
+
 def test_a_lookup_splits_a_hot_key(spark, settings, plan_of):
     settings(
         {

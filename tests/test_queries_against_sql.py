@@ -54,6 +54,7 @@ CASES = [
     (scoring.rank_applicants, scoring_sql.RANK_APPLICANTS, "sk_id_curr"),
     (evaluation.roc_auc, evaluation_sql.ROC_AUC, "model_name"),
     (evaluation.model_leaderboard, evaluation_sql.MODEL_LEADERBOARD, "model_name"),
+    (evaluation.risk_band_report, evaluation_sql.RISK_BAND_REPORT, "model_name band"),
     (evaluation.segment_auc, evaluation_sql.SEGMENT_AUC, "feature category"),
     (evaluation.feature_auc, evaluation_sql.FEATURE_AUC, "feature"),
     (evaluation.boosting_curve, evaluation_sql.BOOSTING_CURVE, "tree_count"),
