@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import threading
 import uuid
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "LOANLENS_LOCAL_CHECKPOINTS"
 
 _choosing_folder = threading.Lock()
 
@@ -19,8 +20,8 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Where it is unset, a single-machine session gets a temporary folder. A cluster gets an error, because
-    its executors could not see that folder.
+    A cluster must set it. A single-machine session that does not takes the folder in the environment variable
+    ``LOANLENS_LOCAL_CHECKPOINTS``, or else one in Spark's warehouse.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -28,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loanlens-"))
+            in_warehouse = filesystem.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+            context.setCheckpointDir(configured or os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse))
         return configured or context.getCheckpointDir()
 
 
