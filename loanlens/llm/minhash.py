@@ -8,6 +8,8 @@
 4. Most neighbourhoods are one tile and thereby done. Members of a larger one are dealt twice, which joins a
    family of any size in linear work. What then lies outside its largest component is compared with all
    other members, tile by tile, so that no bucket is capped and no link is lost.
+5. That is quadratic where much lies outside, as when many documents quote one passage. So there, a linear pass
+   first sets aside every document that shares too few shingles with all other components together.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from loanlens.llm.shingles import MinHasher, Shingler
 _MINIMUM = np.dtype("<u2")
 # A document counts as at least so many shingles, which bounds the number of documents in a block too.
 _MIN_WEIGHT = 1000
+# Up to so many blocks, comparing them all is cheaper than counting their shingles.
+_FEW_BLOCKS = 8
 _TILE = ("leader", "first_block", "second_block")
 _TILE_SCHEMA = "leader long, first_block long, second_block long, doc_id long, component long, signature binary"
 
@@ -127,9 +131,11 @@ class _LinkSearch:
     def links_across_blocks(self, components: DataFrame) -> DataFrame:
         """The links between different ``components`` in the neighbourhoods of more than one block."""
         crowded = _with_component(self._members.where("blocks > 1"), components)
-        weighed = with_group_totals(crowded, ["leader", "component"], "doc_id", F.sum("weight").alias("size"))
-        totals = F.max(F.struct("size", "component")).alias("main"), F.sum("weight").alias("total")
-        divided = with_group_totals(settle(weighed), ["leader"], "doc_id", *totals, keep="total > main.size")
+        divided = _still_divided(crowded)
+        loose = divided.where(f"total - main.size > {_FEW_BLOCKS * self._similarity.block_shingles}")
+        if loose.count():
+            set_aside = loose.join(self._isolated(loose), "doc_id", "left_semi")
+            divided = _still_divided(settle(crowded.join(set_aside, ["leader", "doc_id"], "left_anti")))
         # The main component's blocks come last, and meet only the blocks before them.
         blocked = divided.selectExpr(
             "*",
@@ -159,15 +165,34 @@ class _LinkSearch:
         blocks = F.ceil(F.sum("weight") / self._similarity.block_shingles).alias("blocks")
         return settle(with_group_totals(weighed, ["leader"], "doc_id", blocks))
 
+    def _isolated(self, members: DataFrame) -> DataFrame:
+        """The members that lack the shingles in common for a link, even with all other components taken as one."""
+        comparer, docs = self._comparer, settle(members.select("doc_id", "component").distinct())
+        schema = "doc_id long, component long, n_shingles long, shingle long"
+        shingles = settle(self._with_texts(docs).mapInArrow(lambda batches: comparer.value.unnest(batches), schema))
+        crosses = (F.min("component") < F.max("component")).alias("crosses")
+        marked = with_group_totals(shingles, ["shingle"], "doc_id", crosses)
+        too_few = F.expr(f"100 * count_if(crosses) < {self._similarity.percent} * min(n_shingles) AS too_few")
+        return marked.groupBy("doc_id").agg(too_few).where("too_few")
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(narrow_to(self._texts, rows, "doc_id").repartition("doc_id").distinct(), "doc_id")
+
     def _confirmed_links(self, tiles: DataFrame) -> DataFrame:
         comparer = self._comparer
         by_tile = tiles.select(*_TILE, "doc_id", "component", "signature").groupBy(*_TILE)
         plausible = settle(by_tile.applyInArrow(lambda tile: comparer.value.screen(tile), _TILE_SCHEMA))
-        texts = narrow_to(self._texts, plausible, "doc_id").repartition("doc_id").distinct()
-        with_texts = plausible.join(texts, "doc_id").groupBy(*_TILE)
+        with_texts = self._with_texts(plausible).groupBy(*_TILE)
         return with_texts.applyInArrow(lambda tile: comparer.value.link(tile), "a long, b long")
 
 
+def _still_divided(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several components, with the ``total`` weight and the ``main`` component."""
+    weighed = with_group_totals(members, ["leader", "component"], "doc_id", F.sum("weight").alias("size"))
+    totals = F.max(F.struct("size", "component")).alias("main"), F.sum("weight").alias("total")
+    return settle(with_group_totals(settle(weighed), ["leader"], "doc_id", *totals, keep="total > main.size"))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
@@ -193,6 +218,16 @@ class _Comparer:
                     }
                 )
 
+    def unnest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document and shingle, in place of the text."""
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                sets = list(self._shingles(batch["text"][rows]))
+                sizes = np.array([len(shingles) for shingles in sets])
+                repeated = batch[rows].drop_columns("text").append_column("n_shingles", pa.array(sizes))
+                shingles = pa.array(np.concatenate(sets).view(np.int64))
+                yield repeated.take(np.arange(len(sets)).repeat(sizes)).append_column("shingle", shingles)
+
     def screen(self, tile: pa.Table) -> pa.Table:
         """The members whose signature resembles that of a member of another component."""
         plausible = np.zeros(len(tile), bool)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanlens.llm import frames, queries, queries_sql
+from loanlens.llm import frames, minhash, queries, queries_sql
 from loanlens.llm.components import connected_components
 from loanlens.llm.minhash import Similarity, drop_near_duplicates, near_duplicates
 from loanlens.llm.shingles import MinHasher, Shingler
@@ -58,9 +58,11 @@ def test_the_threshold_is_exact_and_only_ascii_is_folded(cluttered):
     assert {doc_id: root for doc_id, root in groups.items() if doc_id != root} == {1: 0, 5: 4}
 
 
-def test_crowded_buckets_lose_no_link(cluttered, monkeypatch):
+@pytest.mark.parametrize("few_blocks", [1, 1000])
+def test_crowded_buckets_lose_no_link(cluttered, monkeypatch, few_blocks):
     """Families that span many blocks: one close-knit, one whose members just miss each other, and a shared passage."""
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(minhash, "_FEW_BLOCKS", few_blocks)
     close = [edited(prose(1, 200), seed, 1) for seed in range(80)]
     borderline = [edited(prose(2, 200), seed, 4) for seed in range(80)]
     quoting = [f"{prose(3, 150)} {prose(100 + seed, 40)}" for seed in range(60)]
@@ -71,6 +73,20 @@ def test_crowded_buckets_lose_no_link(cluttered, monkeypatch):
     assert 80 < len(set(groups.values())) < 145
 
 
+def test_documents_that_only_quote_one_passage_are_not_compared_across_blocks(cluttered, monkeypatch):
+    dealt, confirm = [], minhash._LinkSearch._confirmed_links
+
+    def counting(search, tiles):
+        dealt.append(tiles.count())
+        return confirm(search, tiles)
+
+    monkeypatch.setattr(minhash._LinkSearch, "_confirmed_links", counting)
+    monkeypatch.setattr(minhash, "_FEW_BLOCKS", 0)
+    docs = cluttered((number, f"{prose(0, 150)} {prose(number, 50)}") for number in range(1, 200))
+    assert near_duplicates(docs, Similarity(3, 85, block_shingles=8_000)).where("kept").count() == 199
+    assert dealt[0] > 0 == dealt[1]
+
+
 def test_odd_rows(cluttered):
     long_copy = (11, edited(ODD_DOCUMENTS[8][1], 0, 100))
     one_id_two_texts = [(20, prose(1, 30)), (21, prose(2, 30)), (22, prose(1, 30)), (22, prose(2, 30))]
