@@ -24,6 +24,8 @@ from loanlens.llm.arrays import offsets_of, pack, run_offsets, unpack_matrix
 from loanlens.llm.frames import settle, share, with_group_totals
 from loanlens.llm.neighbour_graph import Layout, NeighbourGraph, searchable
 
+BEAM = 256
+
 _QUERIES_PER_GROUP = 48
 _PAIRS_AT_ONCE = 4096
 _ANSWER_SCHEMA = "group long, query long, node long, distance double, links binary"
@@ -48,7 +50,7 @@ def nearest_neighbours(
     k: int,
     *,
     exclude_own_id: bool = False,
-    beam: int = 256,
+    beam: int = BEAM,
     expansions: int = 96,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -77,7 +79,24 @@ def nearest_neighbours(
     return ranked.select("query_id", "rank", "id", "distance")
 
 
-def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int, max_queries: int = 1000) -> float:
+def search_to_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int, min_recall: float = 0.93, beam: int = BEAM
+) -> DataFrame:
+    """``nearest_neighbours`` of indexed (vec_id, embedding) rows among the others, with the measured ``recall``.
+
+    What a beam finds depends on the size and shape of the data, so it is doubled until ``min_recall`` is reached or
+    nothing more is gained.
+    """
+    before = -1.0
+    while True:
+        found = settle(nearest_neighbours(graph, queries, k, exclude_own_id=True, beam=beam))
+        recall = measure_recall(graph, found, k)
+        if recall >= min_recall or recall <= before:
+            return found.withColumn("recall", F.lit(recall))
+        before, beam = recall, 2 * beam
+
+
+def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int, max_queries: int = 200) -> float:
     """The share of the true ``k`` nearest in ``found``, a search for indexed rows that left their own ids out.
 
     Up to ``max_queries`` of its queries are compared with every indexed row by brute force.

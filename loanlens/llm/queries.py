@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import block_search, bpe
-from loanlens.llm.graph_search import nearest_neighbours
+from loanlens.llm.graph_search import search_to_recall
 from loanlens.llm.language import fit_language_model, identify_language
 from loanlens.llm.minhash import Similarity, near_duplicates
 from loanlens.llm.neighbour_graph import build_graph
@@ -91,9 +91,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 nearest found for every hundredth embedding."""
+    """The 10 nearest found for every hundredth embedding, and the search's recall against brute force."""
     vectors = _table(spark, data_dir, "embeddings")
-    found = nearest_neighbours(build_graph(vectors), vectors.where("vec_id % 100 = 0"), 10, exclude_own_id=True)
+    found = search_to_recall(build_graph(vectors), vectors.where("vec_id % 100 = 0"), 10)
     return found.withColumnsRenamed({"id": "vec_id", "distance": "score"})
 
 

@@ -11,7 +11,7 @@ import pytest
 from loanlens.errors import SchemaError
 from loanlens.llm import queries, queries_sql
 from loanlens.llm.block_search import BlockIndex, cut_into_blocks, quantize, top_k
-from loanlens.llm.graph_search import measure_recall, nearest_neighbours
+from loanlens.llm.graph_search import measure_recall, nearest_neighbours, search_to_recall
 from loanlens.llm.neighbour_graph import build_graph
 from tests.folders import read_rows
 from tests.llm.samples import sql_on
@@ -112,6 +112,13 @@ def test_recall_is_measured_against_brute_force(cluttered, frame):
     assert measure_recall(graph, found, 2) == 0.75
 
 
+def test_the_beam_widens_until_the_recall_is_reached(cluttered):
+    rows = cluttered(enumerate(np.random.default_rng(0).normal(size=(500, 32)).tolist()), EMBEDDINGS)
+    graph, asked = build_graph(rows, degree=3, max_rounds=0), rows.where("vec_id % 25 = 24")
+    assert measure_recall(graph, nearest_neighbours(graph, asked, 5, exclude_own_id=True, beam=64), 5) < 0.9
+    assert search_to_recall(graph, asked, 5, min_recall=0.9, beam=64).first().recall >= 0.9
+
+
 def test_recall_on_the_embeddings(spark, data_root):
     folder = str(data_root / "sf0.1")
     vectors = {row["vec_id"]: row["embedding"] for row in read_rows(folder, "embeddings")}
@@ -121,4 +128,5 @@ def test_recall_on_the_embeddings(spark, data_root):
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
     distances = [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found]
     assert [row.score for row in found] == pytest.approx(distances, rel=1e-14)
-    assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.95 * len(expected)
+    hits = {(row.query_id, row.vec_id) for row in found} & {row[::2] for row in expected}
+    assert found[0].recall == len(hits) / len(expected) >= 0.95
