@@ -2,7 +2,7 @@
 
 Nothing else in the library imports this package. The code that its tasks run travels inside their closures,
 so executors need the third-party packages but no installation of the library. That code therefore refers to
-nothing in the library outside this package.
+nothing in the library but this package and ``loanlens.kernels``.
 """
 
 import sys

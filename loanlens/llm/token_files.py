@@ -14,7 +14,6 @@ to the dataset. A lost executor or a speculative attempt therefore cannot damage
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -23,11 +22,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.errors import MissingInputError
+from loanlens.kernels.files import arrow_file_system
 from loanlens.llm.arrays import pack, text_slices
 from loanlens.llm.frames import share, texts_of
 from loanlens.llm.tokenizing import TOKEN, DocumentTokenizer, read_vocabulary
@@ -80,7 +79,7 @@ def write_token_files(
     tokenizer = share(spark, local_tokenizer)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(location)
+        system, root = arrow_file_system(location)
         system.create_dir(root)
         part = TaskContext.get().partitionId()
         slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
@@ -117,7 +116,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     manifest, location = read_manifest(spark, folder), filesystem.qualified(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(location)
+        system, root = arrow_file_system(location)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             start = entry["first_token"]
             with system.open_input_stream(f"{root}/{entry['file']}") as source:
@@ -208,10 +207,3 @@ def _split_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[_Documents]:
             yield _Documents(batch["doc_ids"].flatten(), finished, offsets)
             unfinished, ids = [], ids[ends[-1] :]
         unfinished.append(ids)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a Hadoop URI."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
