@@ -154,7 +154,7 @@ class BytePairCodec:
         spelled |= {number: token.encode() for token, number in self._special.items()}
         # One further, empty entry stands for all unknown ids.
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.large_binary())
-        self.encode = WordMapper(partial(map, self._encode), TOKEN)
+        self.encode = WordMapper(partial(map, self._encode), TOKEN, cut_at_punctuation=True)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         data, token_offsets = unpack(self._spellings.take(np.minimum(ids, len(self._spellings) - 1)), np.uint8)

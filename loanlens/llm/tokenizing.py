@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import batched, pairwise
 from pathlib import Path
@@ -23,6 +24,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
 _WORDS_PER_CALL = 512
+_WORD_BORDER = re.compile(r"\s|[A-Za-z][\x00-/]")
 
 
 def read_vocabulary(path: str | None = None) -> dict:
@@ -46,7 +48,7 @@ def is_plain_byte_level(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or token["single_word"] or _WORD_BORDER.search(token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -60,7 +62,8 @@ class DocumentTokenizer:
 
     def __init__(self, definition: dict, end_id: int):
         self._tokenizer = Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
-        self._by_word = WordMapper(self._encode_words, TOKEN) if is_plain_byte_level(definition) else None
+        by_word = WordMapper(self._encode_words, TOKEN, cut_at_punctuation=True)
+        self._by_word = by_word if is_plain_byte_level(definition) else None
         self._end_id = end_id
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(end_id, *vocabulary.values())

@@ -10,6 +10,8 @@ import pyarrow as pa
 
 from loanlens.llm.arrays import unpack
 
+Converter = Callable[[list[bytes]], Iterable[bytes]]
+
 MEMORY_BYTES = 64 << 20
 
 _ENTRY_OVERHEAD = 130
@@ -22,18 +24,19 @@ class WordMapper:
 
     Texts are cut before a space or line feed that follows anything but white space, so a word carries the
     white space before it and no byte is lost. Where the preceding character is in doubt no cut is made, so
-    a word can be several. Results are remembered in ``MEMORY_BYTES`` at most.
+    a word can be several. ``cut_at_punctuation`` also cuts between an ASCII letter and any character that sorts
+    before the digits, which leaves far fewer distinct words. Results are remembered in ``MEMORY_BYTES`` at most.
     """
 
-    def __init__(self, convert: Callable[[list[bytes]], Iterable[bytes]], dtype: np.typing.DTypeLike):
-        self._convert, self._dtype = convert, dtype
+    def __init__(self, convert: Converter, dtype: np.typing.DTypeLike, cut_at_punctuation: bool = False):
+        self._convert, self._dtype, self._cut_at_punctuation = convert, dtype, cut_at_punctuation
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values of all texts in one array, and each text's offset in it."""
         data, text_offsets = unpack(texts, np.uint8)
-        cuts = _word_offsets(data, text_offsets)
+        cuts = _word_offsets(data, text_offsets, self._cut_at_punctuation)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
         converted = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
@@ -60,10 +63,13 @@ def _size_of(entries: dict[bytes, bytes]) -> int:
     return sum(map(len, entries)) + sum(map(len, entries.values())) + _ENTRY_OVERHEAD * len(entries)
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray, cut_at_punctuation: bool) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     earlier, last, current = data[:-2], data[1:-1], data[2:]
     in_doubt = (last > 0x7F) & np.logical_or.reduce([earlier == byte for byte in _WIDE_SPACE_BYTES])
     is_cut[2:-1] = ((current == 0x20) | (current == 0x0A)) & (last > 0x20) & ~in_doubt
+    if cut_at_punctuation:
+        lowered = last | 0x20
+        is_cut[2:-1] |= (current < ord("0")) & (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
