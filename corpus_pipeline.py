@@ -7,12 +7,15 @@ lost executor repeats part of one stage only. An empty table passes through ever
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.llm.language import fit_language_model, keep_languages
 from loanlens.llm.minhash import drop_near_duplicates
 from loanlens.llm.packing import pack_documents
 from loanlens.llm.toxicity import drop_toxic, fit_toxicity
+from loanlens.session import build_session
 from loanlens.sources import filesystem, scratch
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, de-duplicate and pack a corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
