@@ -1,4 +1,4 @@
-"""Small corpora, and the tokenizers library as the judge of token ids."""
+"""Small corpora, and the token ids that the tokenizers library gives."""
 
 from __future__ import annotations
 
