@@ -84,7 +84,7 @@ def build_graph(
     degree: int = 32,
     max_rounds: int = 20,
     min_gain: float = 0.01,
-    cell_rows: int = 4096,
+    cell_values: int = 1 << 18,
     seed: int = SEED,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -99,7 +99,7 @@ def build_graph(
     count, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     single = usable.schema["vector"].dataType.elementType.typeName() == "float"
     # Small tables get smaller cells, so that they still keep several cores busy.
-    cells = max(math.ceil(count / cell_rows), min(12, count // 256), 1)
+    cells = max(math.ceil(count * (dimensions or 1) / cell_values), min(12, count // 256), 1)
     layout = Layout(cells, dimensions or 1, np.float32 if single else np.float64)
     copies = settle(with_group_totals(layout.pack(usable), ["vector"], "id", F.min("id").alias("node")))
     points = copies.where("id = node").select("cell", "id", "vector")
