@@ -6,7 +6,8 @@ what its terms can contribute at most; for a negative query weight that is reach
 query scores blocks in the order of their bounds, and stops when the next bound is below its k-th score.
 
 Blocks are spread over shards and queries over batches, both of bounded size. A task is one batch against one
-shard, so neither side is broadcast or collected, and a query leaves each shard with ``k`` rows at most.
+shard, so neither side is broadcast or collected. Shards are searched in ever larger lots, and a query takes its
+k-th score so far to the next lot: it prunes from the start there, and brings back only the few rows that beat it.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import sql
 from loanlens.llm.arrays import pack, pack_matrix, padded_matrix, rank_in_run, run_offsets, unpack, unpack_matrix
-from loanlens.llm.frames import column, finite_vectors
+from loanlens.llm.frames import column, finite_vectors, settle
 
 BLOCK_SCHEMA = "shard long, first_id long, ids binary, forward binary, maxima binary, minima binary"
 
 _QUERIES_AT_ONCE = 1024
+_LOT_GROWTH = 8
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
@@ -71,21 +73,27 @@ def top_k(
         if len(blocks):
             index = BlockIndex(blocks)
             for part in batch.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-                own = part["id"].to_numpy()
-                rows, ids, scores = index.search(padded_matrix(part["weights"], terms), k + exclude_own_id)
+                own, floors = part["id"].to_numpy(), part["floor"].fill_null(_LOWEST).to_numpy()
+                rows, ids, scores = index.search(padded_matrix(part["weights"], terms), k + exclude_own_id, floors)
                 found.append(np.stack([own[rows], ids, scores]))
         return pa.table(dict(zip(["query_id", "id", "score"], np.concatenate(found, axis=1))))
 
-    blocks = build_blocks(_distinct(documents), terms, shards, block_rows)
-    blocks = blocks.selectExpr("*", f"explode(sequence(0L, {batches - 1}L)) AS batch")
-    asked = _distinct(queries).selectExpr(
-        "*", f"explode(sequence(0L, {shards - 1}L)) AS shard", f"pmod(xxhash64(id), {batches}) AS batch"
-    )
-    tiles = asked.groupBy("shard", "batch").cogroup(blocks.groupBy("shard", "batch"))
-    hits = tiles.applyInArrow(search_shard, "query_id long, id long, score long")
+    blocks, queries = settle(build_blocks(_distinct(documents), terms, shards, block_rows)), settle(_distinct(queries))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = (hits.where("id != query_id") if exclude_own_id else hits).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    best, lot = queries.selectExpr("id AS query_id", "0 AS rank", "id", "0L AS score").limit(0), range(1)
+    while lot:
+        known = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        asked = queries.join(known, "id", "left").selectExpr(
+            "*", f"explode(sequence({lot[0]}L, {lot[-1]}L)) AS shard", f"pmod(xxhash64(id), {batches}) AS batch"
+        )
+        offered = blocks.where(F.col("shard").between(lot[0], lot[-1]))
+        offered = offered.selectExpr("*", f"explode(sequence(0L, {batches - 1}L)) AS batch")
+        tiles = asked.groupBy("shard", "batch").cogroup(offered.groupBy("shard", "batch"))
+        hits = tiles.applyInArrow(search_shard, "query_id long, id long, score long").union(best.drop("rank"))
+        ranked = (hits.where("id != query_id") if exclude_own_id else hits).withColumn("rank", rank)
+        best = settle(ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score"))
+        lot = range(lot.stop, min(lot.stop * _LOT_GROWTH, shards))
+    return best
 
 
 def build_blocks(documents: DataFrame, terms: int, shards: int, block_rows: int) -> DataFrame:
@@ -100,12 +108,13 @@ def cut_into_blocks(shard: pa.Table, terms: int, block_rows: int) -> pa.Table:
     ids, weights = shard["id"].to_numpy(), padded_matrix(shard["weights"], terms)
     starts = np.arange(0, len(ids), block_rows)
     offsets = np.append(starts, len(ids))
+    narrowest = np.min_scalar_type(-int(np.abs(weights).max()) - 1)
     return pa.table(
         {
             "shard": shard["shard"].take(starts),
             "first_id": ids[starts],
             "ids": pack(ids, offsets),
-            "forward": pack(weights, offsets * terms),
+            "forward": pack(weights.astype(narrowest), offsets * terms),
             "maxima": pack_matrix(np.maximum.reduceat(weights, starts)),
             "minima": pack_matrix(np.minimum.reduceat(weights, starts)),
         }
@@ -118,12 +127,13 @@ class BlockIndex:
     def __init__(self, blocks: pa.Table):
         blocks = blocks.sort_by("first_id")
         self._ids, self._offsets = unpack(blocks["ids"], np.int64)
-        self._forward = unpack(blocks["forward"], np.int64)[0].reshape(len(self._ids), -1)
         self._maxima, self._minima = (unpack_matrix(blocks[name], np.int64) for name in ("maxima", "minima"))
+        forward = unpack(blocks["forward"], np.uint8)[0].reshape(len(self._ids), -1)
+        self._forward = forward.view(f"i{forward.shape[1] // self._maxima.shape[1]}").astype(np.int64)
         self.blocks_scored = 0
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each query's best ``k`` as (query's row, id, score), ordered by row and rank.
+    def search(self, queries: np.ndarray, k: int, floors: np.ndarray | int = _LOWEST) -> tuple[np.ndarray, ...]:
+        """Each query's best ``k`` that reach its floor, as (query's row, id, score), ordered by row and rank.
 
         All queries advance together, by twice as many blocks in every wave, so that a block is multiplied at
         once with all the queries that have reached it.
@@ -135,7 +145,7 @@ class BlockIndex:
         bounds = np.maximum(queries, 0) @ self._maxima.T + np.minimum(queries, 0) @ self._minima.T
         order = np.argsort(-bounds, axis=1, kind="stable")
         best = np.zeros((3, 0), np.int64)
-        last_id, last_score = np.full(len(queries), _HIGHEST), np.full(len(queries), _LOWEST)
+        last_id, last_score = np.full(len(queries), _HIGHEST), np.full(len(queries), floors)
 
         def could_enter(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
             return (scores > last_score[rows]) | ((scores == last_score[rows]) & (ids < last_id[rows]))

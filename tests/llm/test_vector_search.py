@@ -57,13 +57,16 @@ def test_blocks_on_other_topics_are_never_scored():
     assert_exact(index, weights, weights[::20], 5)
     assert index.blocks_scored <= 50 * 2
 
+    index.blocks_scored = 0
+    assert len(index.search(weights[::20], 5, floors=20_000)[0]) == index.blocks_scored == 0
+
 
 def test_top_k_across_shards_and_batches_with_odd_rows(cluttered):
     vectors = dict(enumerate((np.random.default_rng(0).integers(-4, 5, (60, 3)) / 8).tolist(), start=-20))
     vectors |= {2**62: [], 70: [0.0, 0.0, 0.0], 71: [-0.01], 72: [0.5, 0.5, 0.5, 0.5]}
     rows = [*vectors.items(), *UNUSABLE, (94, [1e30, 1.0]), (72, vectors[72]), (71, [-9.0])]
     usable = quantize(cluttered(rows, EMBEDDINGS), 4).selectExpr("*", "1 AS shard", "2 AS score")
-    found = top_k(usable, usable, 6, exclude_own_id=True, block_rows=4, shard_rows=20, batch_rows=25)
+    found = top_k(usable, usable, 6, exclude_own_id=True, block_rows=4, shard_rows=6, batch_rows=25)
     floored = {key: [math.floor(4 * x) for x in vector] for key, vector in vectors.items()}
     assert sorted(found.collect()) == ranked(floored, floored, 6, math.sumprod, sign=-1)
     assert top_k(usable.limit(0), usable, 3).collect() == top_k(usable, usable.limit(0), 3).collect() == []
