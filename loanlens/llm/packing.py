@@ -83,8 +83,10 @@ def pack_documents(
             yield pa.record_batch({"sequence_id": next_id + np.arange(len(bins)), "n_tokens": loads, **columns})
             next_id += len(bins)
 
-    group = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(groups))
-    return texts.withColumn("group", group).groupBy("group").applyInArrow(pack_group, SEQUENCE_SCHEMA)
+    grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(groups)).cast("int"))
+    # Hashing the groups again would give some tasks several times as many as others.
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return grouped.repartitionById(tasks, "group").groupBy("group").applyInArrow(pack_group, SEQUENCE_SCHEMA)
 
 
 class CapacityTree:
