@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.abuse_grammar import CLAUSE_END, HARM, INSULT, OTHER, QUOTE, SEED_WORDS, clause_grammar
@@ -31,6 +31,7 @@ SEED_WEIGHT = 0.8
 # A word with its apostrophes, the end of a clause with any closing quotation marks, or a quotation mark.
 _TOKEN = re.compile(r"\w+(?:'\w+)*|[.!?;。][\"”“»]*|\n|[\"“”„«»]")
 _STEM_LENGTHS = range(3, 9)
+_COPY_HASHES = 4
 # A longer text has more words by chance, so each of them counts for less.
 _FULL_COUNT_WORDS = 400
 # The G statistic that makes a word or stem an insult; chance reaches it about once in 100,000 times.
@@ -154,20 +155,20 @@ def _patterns(word: str) -> list[str]:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """The documents that are the first with each of four MinHash values.
+    """The documents that are the first with each of a few MinHash values.
 
     A thousand copies of one toxic text would otherwise make all its rare words look like insults.
     """
-    shingler, hasher = Shingler(5), MinHasher(4, SEED)
+    shingler, hasher = Shingler(5), MinHasher(_COPY_HASHES, SEED)
 
     @F.arrow_udf("array<long>")
     def minima(texts: pa.Array) -> pa.Array:
         return pa.array([hasher(shingles).tolist() for shingles in shingler(texts)], pa.list_(pa.int64()))
 
-    # The sample is bounded, and so are these windows and the broadcast.
     hashed = sample.select("doc_id", minima("text").alias("minima")).select("doc_id", F.posexplode_outer("minima"))
-    firsts = hashed.withColumn("first", F.min("doc_id").over(Window.partitionBy("pos", "col")))
-    return settle(sample.join(F.broadcast(firsts.where("doc_id > first").select("doc_id")), "doc_id", "left_anti"))
+    firsts = hashed.groupBy("pos", "col").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    # The sample is bounded, and so is this broadcast.
+    return settle(sample.join(F.broadcast(firsts.where(F.col("count") == _COPY_HASHES)), "doc_id", "left_semi"))
 
 
 def _count_words(sample: DataFrame) -> DataFrame:
