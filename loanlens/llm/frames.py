@@ -83,6 +83,12 @@ def with_group_totals(
     return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_salts")
 
 
+def first_of_each(rows: DataFrame, count: int, key: str, *order: Column | str) -> DataFrame:
+    """The first rows of each key with their ``rank``; Spark trims every partition to as many before the shuffle."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col("rank") <= count)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join on ``key``, drop the rows that ``wanted`` does not name, if that is possible without a shuffle.
 
@@ -110,8 +116,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, per_labe
         .agg(F.max("label").alias("label"), F.max("stratum").alias("stratum"))
     )
     if per_label:
-        place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw", "doc_id"))
-        chosen = drawn.withColumn("place", place).where(F.col("place") <= max_rows)
+        chosen = first_of_each(drawn, max_rows, "stratum", "draw", "doc_id")
     else:
         chosen = drawn.orderBy("draw", "doc_id").limit(max_rows)
     return (

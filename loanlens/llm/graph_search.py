@@ -9,27 +9,29 @@ more than a cell of the graph or a group of queries, and every step is checkpoin
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanlens.errors import SchemaError
 from loanlens.llm.arrays import offsets_of, pack, run_offsets, unpack_matrix
-from loanlens.llm.frames import settle, share, with_group_totals
+from loanlens.llm.frames import first_of_each, settle, share, with_group_totals
 from loanlens.llm.neighbour_graph import Layout, NeighbourGraph, searchable
 
 BEAM = 256
 
 _QUERIES_PER_GROUP = 48
+_QUESTIONS_PER_TASK = 100_000
 _PAIRS_AT_ONCE = 4096
 _ANSWER_SCHEMA = "group long, query long, node long, distance double, links binary"
-_BEAM = pa.schema(
+_BEAM_SCHEMA = pa.schema(
     {
         "group": pa.int64(),
         "query": pa.int64(),
@@ -72,10 +74,10 @@ def nearest_neighbours(
     # Equal queries would all ask the same cells, so one of them searches for all.
     askers = settle(with_group_totals(packed, ["vector"], "id", F.min("id").alias("query")))
     walk = _Walk(graph.layout, max(beam, k + 1), expansions)
-    found = _search(walk, graph.nodes, askers.where("id = query"), math.ceil(count / _QUERIES_PER_GROUP) or 1, k + 1)
-    copies = _first(graph.copies, k + 1, "node", "id").drop("rank")
+    found = _search(walk, graph.nodes, askers.where("id = query"), count, k + 1)
+    copies = first_of_each(graph.copies, k + 1, "node", "id").drop("rank")
     hits = found.join(copies, "node").join(askers.selectExpr("id AS query_id", "query"), "query")
-    ranked = _first(hits.where("id != query_id") if exclude_own_id else hits, k, "query_id", "distance", "id")
+    ranked = first_of_each(hits.where("id != query_id") if exclude_own_id else hits, k, "query_id", "distance", "id")
     return ranked.select("query_id", "rank", "id", "distance")
 
 
@@ -108,7 +110,7 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int, max_queries:
         return 1.0
     probes = share(rows.sparkSession, list(zip(sample["id"].to_pylist(), unpack_matrix(sample["vector"], number))))
 
-    def brute_force(batches):
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch["id"].to_numpy(), unpack_matrix(batch["vector"], number).astype(np.float64)
             for query_id, vector in probes.value:
@@ -117,23 +119,18 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int, max_queries:
                 yield pa.record_batch({"query": [query_id] * len(best), "id": ids[best], "distance": distances[best]})
 
     candidates = rows.mapInArrow(brute_force, "query long, id long, distance double").where("id != query")
-    truth = _first(candidates, k, "query", "distance", "id").selectExpr("query AS query_id", "id")
+    truth = first_of_each(candidates, k, "query", "distance", "id").selectExpr("query AS query_id", "id")
     return truth.join(found, ["query_id", "id"], "left").agg(F.count("rank") / F.count("*")).first()[0]
 
 
-def _first(rows: DataFrame, count: int, key: str, *order: str) -> DataFrame:
-    """The first rows of each key with their ``rank``; Spark trims every partition to as many before the shuffle."""
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return ranked.where(F.col("rank") <= count)
-
-
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     differences = first - second
     return np.sqrt(np.square(differences, out=differences).sum(axis=1))
 
 
-def _search(walk: _Walk, nodes: DataFrame, queries: DataFrame, groups: int, results: int) -> DataFrame:
-    """(query, node, distance) of the best ``results`` nodes in each query's final beam."""
+def _search(walk: _Walk, nodes: DataFrame, queries: DataFrame, count: int, results: int) -> DataFrame:
+    """(query, node, distance) of the best ``results`` nodes in the final beam of each of ``count`` queries."""
+    groups = math.ceil(count / _QUERIES_PER_GROUP) or 1
     beams = queries.selectExpr(
         f"pmod(xxhash64(query), {groups}) AS group",
         "query",
@@ -148,15 +145,27 @@ def _search(walk: _Walk, nodes: DataFrame, queries: DataFrame, groups: int, resu
     finished = beams.limit(0)
     while not beams.isEmpty():
         questions = beams.selectExpr("group", "query", "vector", "bound", "inline(questions)")
-        at_cells = questions.groupBy("cell").cogroup(nodes.groupBy("cell"))
+        at_cells = _at_their_cells(questions, nodes, may_crowd=count > _QUESTIONS_PER_TASK)
         answers = at_cells.applyInArrow(lambda asked, cell: walk.answer(asked, cell), _ANSWER_SCHEMA)
         at_home = beams.groupBy("group").cogroup(answers.groupBy("group"))
-        moved = settle(at_home.applyInArrow(lambda group, told: walk.advance(group, told), from_arrow_schema(_BEAM)))
+        moved = settle(at_home.applyInArrow(lambda own, told: walk.advance(own, told), from_arrow_schema(_BEAM_SCHEMA)))
         beams, finished = moved.where("size(questions) > 0"), finished.union(moved.where("size(questions) = 0"))
     best = f"slice(arrays_zip(nodes, distances), 1, {results})"
     return finished.selectExpr("query", f"inline({best}) AS (node, distance)")
 
 
+def _at_their_cells(questions: DataFrame, nodes: DataFrame, may_crowd: bool) -> PandasCogroupedOps:
+    """Questions with the nodes of their cell. A cell that very many ask, such as that of a hub, is copied."""
+    if not may_crowd:
+        return questions.groupBy("cell").cogroup(nodes.groupBy("cell"))
+    copies = F.ceil(F.count("*") / _QUESTIONS_PER_TASK).alias("copies")
+    counted = with_group_totals(questions, ["cell"], "query", copies)
+    dealt = counted.withColumn("copy", F.pmod(F.xxhash64("query"), "copies"))
+    asked = nodes.join(questions.groupBy("cell").agg(copies), "cell")
+    copied = asked.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
+    return dealt.groupBy("cell", "copy").cogroup(copied.groupBy("cell", "copy"))
+
+
 class _Walk(NamedTuple):
     """What the tasks of a step do."""
 
@@ -206,7 +215,7 @@ class _Walk(NamedTuple):
                 seen=np.concatenate([seen, wanted]).tobytes(),
                 questions=self._questions(wanted, more=any(map(known.get, best))),
             )
-        return pa.Table.from_pylist(rows, _BEAM)
+        return pa.Table.from_pylist(rows, _BEAM_SCHEMA)
 
     def _questions(self, wanted: np.ndarray, more: bool) -> list[dict]:
         """One question per cell. A query that wants nothing now, but has ``more`` to expand, asks an empty one."""

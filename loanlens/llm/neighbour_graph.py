@@ -11,12 +11,13 @@ Equal vectors are one point, so copies cannot close ranks against the rest of th
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanlens.llm.arrays import (
@@ -29,12 +30,13 @@ from loanlens.llm.arrays import (
     unpack,
     unpack_matrix,
 )
-from loanlens.llm.frames import SEED, finite_vectors, settle, with_group_totals
+from loanlens.llm.frames import SEED, finite_vectors, first_of_each, settle, with_group_totals
 
 _GRAPH_SCHEMA = "cell long, id long, vector binary, radius float, links array<long>"
-_LIST_SCHEMA = "cell long, id long, others binary, distances binary"
+_LIST_SCHEMA = "cell long, id long, nearest float, others binary, distances binary"
 _RANDOM_GROUPINGS = 3
 _CENTRES_AT_ONCE = 256
+_LISTS_PER_POINT = 512
 # Single-precision distances of one pair differ slightly from centre to centre.
 _ROUNDING_SLACK = 1.001
 
@@ -53,8 +55,9 @@ class Layout(NamedTuple):
     def pack(self, vectors: DataFrame) -> DataFrame:
         """(cell, id, vector) from (id, vector), with the vector as bytes, padded with zeros."""
 
-        def pack_batches(batches):
+        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
                 matrix = padded_matrix(batch["vector"], self.dimensions).astype(self.number) + 0
                 cells = self.cell_of(batch["id"].to_numpy())
                 yield pa.record_batch({"cell": cells, "id": batch["id"], "vector": pack_matrix(matrix)})
@@ -116,12 +119,19 @@ def build_graph(
 
 def _run_round(descent: _Descent, points: DataFrame, neighbourhoods: DataFrame, nodes: DataFrame) -> DataFrame:
     """The graph after the ``members`` of each neighbourhood, its centre first, have met each other."""
+
+    def by_cell(lists: DataFrame) -> GroupedData:
+        # A hub hears from every cell, and only the nearest lists can matter to it.
+        if descent.layout.cells > _LISTS_PER_POINT:
+            lists = first_of_each(lists, _LISTS_PER_POINT, "id", "nearest", "others")
+        return lists.groupBy("cell")
+
     needed = neighbourhoods.selectExpr("cell AS visited", "explode(members) AS id").distinct()
     visitors = needed.join(nodes.select("id", "vector", "radius"), "id")
     meetings = neighbourhoods.groupBy("cell").cogroup(visitors.groupBy("visited"))
     met = meetings.applyInArrow(lambda centres, guests: descent.introduce(centres, guests), _LIST_SCHEMA)
-    chosen = met.groupBy("cell").applyInArrow(lambda proposals: descent.choose(proposals), _LIST_SCHEMA)
-    informed = points.groupBy("cell").cogroup(chosen.groupBy("cell"))
+    chosen = by_cell(met).applyInArrow(lambda proposals: descent.choose(proposals), _LIST_SCHEMA)
+    informed = points.groupBy("cell").cogroup(by_cell(chosen))
     return settle(informed.applyInArrow(lambda own, lists: descent.link(own, lists), _GRAPH_SCHEMA))
 
 
@@ -181,7 +191,8 @@ class _Lists(NamedTuple):
         offsets = run_offsets(self.owners)
         ids = self.owners[offsets[:-1]]
         lists = {"others": pack(self.others, offsets), "distances": pack(self.distances, offsets)}
-        return pa.table({"cell": layout.cell_of(ids), "id": ids, **lists})
+        nearest = np.minimum.reduceat(self.distances, offsets[:-1])
+        return pa.table({"cell": layout.cell_of(ids), "id": ids, "nearest": nearest, **lists})
 
 
 class _Descent(NamedTuple):

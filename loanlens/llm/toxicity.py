@@ -91,7 +91,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the lexicon and the calibration from at most ``max_training_rows`` documents labelled 0 or 1.
 
-    Of a family of copies only one document counts. Unless both classes occur, the default model is returned.
+    Of a family of copies only one document counts. The lexicon has ``max_insults`` entries at most, the most
+    frequent ones. Unless both classes occur, the default model is returned.
     """
     known = binary_labels(labels, id_column, label_column)
     sample = _without_copies(settle(labelled_sample(texts_of(docs, id_column, text_column), known, max_training_rows)))

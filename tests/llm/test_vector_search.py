@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from loanlens.errors import SchemaError
-from loanlens.llm import queries, queries_sql
+from loanlens.llm import graph_search, neighbour_graph, queries, queries_sql
 from loanlens.llm.block_search import BlockIndex, cut_into_blocks, quantize, top_k
 from loanlens.llm.graph_search import measure_recall, nearest_neighbours, search_to_recall
 from loanlens.llm.neighbour_graph import build_graph
@@ -109,6 +109,16 @@ def test_descent_finds_the_true_neighbours_and_serves_unseen_queries(cluttered):
     assert sum(row.id in order[row.query_id, :10] for row in found.collect()) >= 0.97 * 300
 
 
+def test_a_hub_that_is_nearest_to_everyone_is_found_when_its_load_is_divided(cluttered, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_LISTS_PER_POINT", 10)
+    monkeypatch.setattr(graph_search, "_QUESTIONS_PER_TASK", 10)
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(300, 64)).round().tolist())) | {-1: [0.125] * 64}
+    rows = cluttered(vectors.items(), EMBEDDINGS)
+    graph = build_graph(rows, degree=16, max_rounds=2, cell_values=64 * 20)
+    found = nearest_neighbours(graph, rows.where("vec_id % 10 = 0"), 2, exclude_own_id=True)
+    assert sorted(found.collect()) == ranked(vectors, range(0, 300, 10), 2, math.dist)
+
+
 def test_recall_is_measured_against_brute_force(cluttered, frame):
     graph = build_graph(cluttered([(number, [2.0**number]) for number in range(6)], EMBEDDINGS))
     found = frame([(0, 1, 1), (0, 2, 2), (5, 1, 4), (5, 2, 0)], "query_id long, rank int, id long")
