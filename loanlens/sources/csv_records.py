@@ -22,15 +22,15 @@ def has_plain_lines(spark: SparkSession, path: str) -> bool:
 
 def read_cells(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """One text column per header field, of a file or of a folder of files with the same header."""
-    records = materialize(_records(spark, path, encoding))
-    first = F.min("place").alias("place"), F.min_by("text", "place").alias("text")
-    headers = materialize(records.groupBy("file").agg(*first))
-    layouts = headers.selectExpr(csv_text.fields("lower(text)")).distinct().take(2)
-    if len(layouts) > 1:
+    names, cells = csv_text.fields("lower(text)"), csv_text.fields("text")
+    # A header has no cells, so that no conversion can meet it, wherever Spark moves a later filter.
+    split = f"if(is_header, {names}, NULL) AS names", f"if(is_header, NULL, {cells}) AS cells"
+    records = materialize(_records(spark, path, encoding).selectExpr(*split))
+    header, *others = records.where("names IS NOT NULL").select("names").distinct().take(2)
+    if others:
         raise SchemaError(f"The files of {path} have different headers")
-    cells = {name or f"_c{place}": f"get(cells, {place})" for place, name in enumerate(layouts[0][0])}
-    body = records.join(headers, ["file", "place"], "left_anti")
-    return body.selectExpr(f"{csv_text.fields('text')} AS cells").selectExpr(*sql.aliased(cells))
+    columns = {name or f"_c{place}": f"get(cells, {place})" for place, name in enumerate(header.names)}
+    return records.where("names IS NULL").selectExpr(*sql.aliased(columns))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """(file, place, text) of every record but the empty ones, without its line ending."""
+    """(is_header, text) of every record but the empty ones, without its line ending."""
     lines = _lines(spark, path).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
@@ -51,21 +51,24 @@ def _records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
         "from_inside": csv_text.ends_in_quotes("""concat('"', text)"""),
     }
     lines = materialize(_compose(lines.selectExpr("*", *sql.aliased(effects)), in_split))
-    splits = lines.groupBy("file", "split").agg(*(F.max_by(name, "line_no").alias(name) for name in effects))
+    first_filled = F.expr("min(struct(split, line_no)) FILTER (WHERE text NOT IN ('', '\\r')) AS first_filled")
+    last_effects = (F.max_by(name, "line_no").alias(name) for name in effects)
+    splits = lines.groupBy("file", "split").agg(first_filled, *last_effects)
     in_file = "PARTITION BY file ORDER BY split"
     inside = f"lag(from_outside, 1, false) OVER ({in_file}) AS inside"
-    starts = _compose(splits, in_file).selectExpr("file", "split", inside)
+    header = "min(first_filled) OVER (PARTITION BY file) AS header"
+    starts = _compose(splits, in_file).selectExpr("file", "split", inside, header)
     # ``starts`` has a row per split, as many as the scan has tasks.
     placed = (
         lines.join(F.broadcast(starts), ["file", "split"])
         .selectExpr("*", "struct(split, line_no) AS place", "if(inside, from_inside, from_outside) AS open")
-        .selectExpr("*", f"coalesce(lag(open) OVER ({in_split}), inside) AS continued")
+        .selectExpr("*", f"coalesce(lag(open) OVER ({in_split}), inside) AS continued", "place = header AS is_header")
     )
     parts = _join_lines(placed, ["file", "split"], "line_no")
     across_splits = _join_lines(parts.where("continued OR open"), ["file"], "place")
     whole = parts.where("NOT (continued OR open)").union(across_splits)
     ended = "if(NOT open AND endswith(text, '\\r'), left(text, length(text) - 1), text)"
-    return whole.selectExpr("file", "place", f"{ended} AS text").where("text != ''")
+    return whole.selectExpr("is_header", f"{ended} AS text").where("text != ''")
 
 
 def _compose(rows: DataFrame, order: str) -> DataFrame:
@@ -95,5 +98,6 @@ def _join_lines(parts: DataFrame, within: list[str], order: str) -> DataFrame:
         F.expr("array_join(sort_array(collect_list(struct(place, text))).text, '\\n') AS text"),
         F.expr("bool_and(continued) AS continued"),
         F.expr("bool_and(open) AS open"),
+        F.expr("bool_or(is_header) AS is_header"),
     )
-    return joined.select("file", "place", "text", "continued", "open")
+    return joined.select("file", "place", "text", "continued", "open", "is_header")

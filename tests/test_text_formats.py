@@ -117,7 +117,8 @@ def test_one_large_file_is_split_whatever_its_line_endings(spark, tmp_path, sett
     settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = "".join(f"{n},{note},1{record_end}" for n in range(2000))
     (tmp_path / "bureau_balance.csv").write_bytes(f"SK_ID_BUREAU,NOTE,STATUS{header_end}{records}".encode())
-    rows = RawFolder(spark, str(tmp_path)).read("bureau_balance").selectExpr("*", "spark_partition_id()").collect()
+    table = RawFolder(spark, str(tmp_path)).read("bureau_balance").where("sk_id_bureau >= 0")
+    rows = table.selectExpr("*", "spark_partition_id()").collect()
     [[text]] = csv_lines(note.encode())
     assert sorted(row[:3] for row in rows) == [(n, text, "1") for n in range(2000)]
     assert max(Counter(row[3] for row in rows).values()) < 1000
