@@ -110,15 +110,15 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+def in_fewer_steps(maxIter: int, stepSize: float, **others) -> GBTClassifier:
+    return GBTClassifier(maxIter=maxIter // 10, stepSize=stepSize * 10, **others)
+
+
 @pytest.fixture
 def fewer_trees(monkeypatch, pytestconfig):
     """Unless ``--all-trees`` is given, fits take a tenth of their steps, each ten times as long."""
-
-    def shortened(maxIter: int, stepSize: float, **others) -> GBTClassifier:
-        return GBTClassifier(maxIter=maxIter // 10, stepSize=stepSize * 10, **others)
-
     if not pytestconfig.getoption("all_trees", False):
-        monkeypatch.setattr("loanlens.models.boosting.GBTClassifier", shortened)
+        monkeypatch.setattr("loanlens.models.boosting.GBTClassifier", in_fewer_steps)
 
 
 @pytest.fixture
