@@ -30,9 +30,7 @@ from loanlens.kernels.files import arrow_file_system
 from loanlens.llm.arrays import pack, text_slices
 from loanlens.llm.frames import share, texts_of
 from loanlens.llm.tokenizing import TOKEN, DocumentTokenizer, read_vocabulary
-from loanlens.operators.ranking import running_total
 from loanlens.sources import filesystem
-from loanlens.sources.scratch import materialize
 
 MANIFEST = "manifest"
 SEQUENCES_PER_BATCH = 256
@@ -96,11 +94,10 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"file": name, "part": part, "file_no": file_no, **writer.counts}])
 
     ordered = texts_of(docs, id_column, text_column).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = materialize(ordered.mapInArrow(write_part, _FILE_SCHEMA))
-    manifest = running_total(files, ["part", "file_no"], weight="tokens").selectExpr(
-        "file", "documents", "sequences", "tokens", "position - tokens AS first_token"
-    )
-    manifest.write.parquet(manifest_path)
+    files = ordered.mapInArrow(write_part, _FILE_SCHEMA)
+    # One short row per file, as many as any Spark write commits in one place.
+    first_token = "sum(tokens) OVER (ORDER BY part, file_no) - tokens AS first_token"
+    files.selectExpr("file", "documents", "sequences", "tokens", first_token).write.parquet(manifest_path)
     return read_manifest(spark, folder)
 
 
