@@ -61,8 +61,8 @@ def nearest_neighbours(
 
     Distances are Euclidean, in double precision on the original vectors. A wider ``beam`` raises the recall, and
     more ``expansions`` per step save steps. A query starts at some points of an arbitrary cell, and at its own
-    node if its id is indexed. Queries are subject to the same rules as the rows of ``build_graph``, and must
-    not be longer than the indexed vectors. An empty table on either side gives no rows.
+    node if its id is indexed, be it as a copy. Queries are subject to the same rules as the rows of ``build_graph``,
+    and must not be longer than the indexed vectors. An empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -74,8 +74,8 @@ def nearest_neighbours(
     # Equal queries would all ask the same cells, so one of them searches for all.
     askers = settle(with_group_totals(packed, ["vector"], "id", F.min("id").alias("query")))
     walk = _Walk(graph.layout, max(beam, k + 1), expansions)
-    found = _search(walk, graph.nodes, askers.where("id = query"), count, k + 1)
-    copies = first_of_each(graph.copies, k + 1, "node", "id").drop("rank")
+    found = _search(walk, graph.nodes, askers.where("id = query").join(graph.copies, "id", "left"), count, k + 1)
+    copies = first_of_each(graph.copies, k + 1, "node", "id").select("id", "node")
     hits = found.join(copies, "node").join(askers.selectExpr("id AS query_id", "query"), "query")
     ranked = first_of_each(hits.where("id != query_id") if exclude_own_id else hits, k, "query_id", "distance", "id")
     return ranked.select("query_id", "rank", "id", "distance")
@@ -131,6 +131,7 @@ def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def _search(walk: _Walk, nodes: DataFrame, queries: DataFrame, count: int, results: int) -> DataFrame:
     """(query, node, distance) of the best ``results`` nodes in the final beam of each of ``count`` queries."""
     groups = math.ceil(count / _QUERIES_PER_GROUP) or 1
+    start = f"coalesce(node_cell, cell) AS cell, array(coalesce(node, query)) AS wanted, {walk.expansions} AS entries"
     beams = queries.selectExpr(
         f"pmod(xxhash64(query), {groups}) AS group",
         "query",
@@ -140,7 +141,7 @@ def _search(walk: _Walk, nodes: DataFrame, queries: DataFrame, count: int, resul
         "CAST(array() AS array<double>) AS distances",
         "CAST(array() AS array<binary>) AS unexpanded",
         "X'' AS seen",
-        f"array(struct(cell, array(query) AS wanted, {walk.expansions} AS entries)) AS questions",
+        f"array(struct({start})) AS questions",
     )
     finished = beams.limit(0)
     while not beams.isEmpty():

@@ -67,7 +67,7 @@ class Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has a row per distinct vector, with its ``links``; ``copies`` maps every ``id`` to its ``node``."""
+    """``nodes`` has each distinct vector with its ``links``; ``copies`` each ``id``, its ``node`` and ``node_cell``."""
 
     nodes: DataFrame
     copies: DataFrame
@@ -96,17 +96,19 @@ def build_graph(
 
     Rounds stop when one shrinks the summed squared radii of the lists by less than the share ``min_gain``. Each
     is checkpointed. Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite
-    component, take no part. Shorter vectors end in zeros. An empty table gives an empty graph.
+    component, take no part. Shorter vectors end in zeros, and any unit will do. An empty table gives an empty graph.
     """
     usable = settle(searchable(vectors, id_column, vector_column))
-    count, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    magnitude = F.expr("int(avg(floor(log2(array_max(transform(vector, x -> abs(double(x))))))))")
+    count, dimensions, exponent = usable.agg(F.count("*"), F.max(F.size("vector")), magnitude).first()
     single = usable.schema["vector"].dataType.elementType.typeName() == "float"
     # Small tables get smaller cells, so that they still keep several cores busy.
     cells = max(math.ceil(count * (dimensions or 1) / cell_values), min(12, count // 256), 1)
     layout = Layout(cells, dimensions or 1, np.float32 if single else np.float64)
-    copies = settle(with_group_totals(layout.pack(usable), ["vector"], "id", F.min("id").alias("node")))
+    original = F.min("id").alias("node"), F.min_by("cell", "id").alias("node_cell")
+    copies = settle(with_group_totals(layout.pack(usable), ["vector"], "id", *original))
     points = copies.where("id = node").select("cell", "id", "vector")
-    descent = _Descent(layout, degree)
+    descent = _Descent(layout, degree, exponent or 0)
 
     unbounded = points.withColumn("radius", F.lit(math.inf).cast("float"))
     nodes = _run_round(descent, points, _random_groups(points, degree, cells, seed), unbounded)
@@ -114,7 +116,7 @@ def build_graph(
     while rounds < max_rounds and after < (1 - min_gain) * before:
         nodes = _run_round(descent, points, nodes.selectExpr("cell", "array_prepend(links, id) AS members"), nodes)
         rounds, before, after = rounds + 1, after, _summed_radii(nodes)
-    return NeighbourGraph(nodes.drop("radius"), copies.select("id", "node"), layout, rounds)
+    return NeighbourGraph(nodes.drop("radius"), copies.select("id", "node", "node_cell"), layout, rounds)
 
 
 def _run_round(descent: _Descent, points: DataFrame, neighbourhoods: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -196,15 +198,20 @@ class _Lists(NamedTuple):
 
 
 class _Descent(NamedTuple):
-    """What the tasks of a round do, each for one cell."""
+    """What the tasks of a round do, each for one cell.
+
+    Distances count in units of 2 ** ``exponent``, a typical vector's size, so that their squares fit single precision.
+    """
 
     layout: Layout
     degree: int
+    exponent: int
 
     def introduce(self, neighbourhoods: pa.Table, visitors: pa.Table) -> pa.Table:
         """The local join: for every visitor, the nearest it met here within the radius of its present list."""
         visitors = visitors.sort_by("id")
-        ids, vectors = visitors["id"].to_numpy(), unpack_matrix(visitors["vector"], self.layout.number)
+        ids = visitors["id"].to_numpy()
+        vectors = np.ldexp(unpack_matrix(visitors["vector"], self.layout.number), -self.exponent)
         radii = visitors["radius"].to_numpy() * np.float32(_ROUNDING_SLACK)
         sizes = neighbourhoods["members"].combine_chunks().value_lengths().to_numpy()
         present = np.arange(sizes.max()) < sizes[:, None]

@@ -119,6 +119,25 @@ def test_a_hub_that_is_nearest_to_everyone_is_found_when_its_load_is_divided(clu
     assert sorted(found.collect()) == ranked(vectors, range(0, 300, 10), 2, math.dist)
 
 
+def test_a_query_that_is_indexed_as_a_copy_starts_at_its_original(cluttered):
+    points = np.random.default_rng(0).normal(size=(600, 32)).tolist()
+    rows = cluttered([*enumerate(points), *enumerate(points[:20], start=1000)], EMBEDDINGS)
+    graph, copies = build_graph(rows, degree=3, max_rounds=0), rows.where("vec_id >= 1000")
+    found = nearest_neighbours(graph, copies, 1, exclude_own_id=True, beam=2, expansions=2)
+    assert graph.layout.cells > 1
+    assert sorted(found.collect()) == [(1000 + number, 1, number, 0.0) for number in range(20)]
+
+
+def test_the_graph_does_not_depend_on_the_unit_of_the_vectors(cluttered):
+    points = np.random.default_rng(0).normal(size=(100, 4))
+
+    def links_at(unit: float) -> dict[int, list[int]]:
+        graph = build_graph(cluttered(enumerate((points * unit).tolist()), EMBEDDINGS), degree=8, max_rounds=0)
+        return dict(graph.nodes.select("id", "links").collect())
+
+    assert links_at(2.0**-100) == links_at(1.0) == links_at(2.0**100)
+
+
 def test_recall_is_measured_against_brute_force(cluttered, frame):
     graph = build_graph(cluttered([(number, [2.0**number]) for number in range(6)], EMBEDDINGS))
     found = frame([(0, 1, 1), (0, 2, 2), (5, 1, 4), (5, 2, 0)], "query_id long, rank int, id long")
