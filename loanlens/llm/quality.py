@@ -81,8 +81,8 @@ class QualityModel:
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, or replace a column of that name. Every row is scored on its own, from its whole text.
 
-    A text that resembles no voter, such as a null or empty one, gets the model's prior. Repeated rows score
-    alike, nulls in other columns do not matter, and an empty table stays empty.
+    A null, empty or blank text scores 0, and any other that resembles no voter gets the model's prior. Repeated
+    rows score alike, nulls in other columns do not matter, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, (model, TermCounter()))
 
@@ -91,7 +91,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
         voters, counter = shared.value
         scores = np.zeros(len(texts))
         for rows in text_slices(texts):
-            scores[rows] = voters.vote(_embed(counter(texts[rows]), voters.idf, voters.axes))
+            counts = counter(texts[rows])
+            scores[rows] = voters.vote(_embed(counts, voters.idf, voters.axes)) * counts.any(axis=1)
         return pa.array(scores)
 
     return docs.withColumn("score", quality(text_or_empty(text_column)))
