@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.arrays import offsets_of, pack, run_offsets, sum_by_run, text_slices, unpack
+from loanlens.errors import SchemaError
+from loanlens.llm.arrays import offsets_of, pack, run_offsets, sum_by_run, text_slices, unpack, unpack_matrix
 from loanlens.llm.frames import SEED, column, labelled_sample, settle, share, text_or_empty, texts_of
 
 UNDETERMINED = "und"
@@ -34,6 +35,7 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 17
 _SHARDS = 8
 _CALIBRATION_SHARDS = 2
+_STATE_SCHEMA = "label string, state binary"
 _SEPARATOR, _MARK, _LETTER = range(3)
 
 
@@ -195,6 +197,7 @@ def fit_language_model(
     label_column: str = "lang",
     *,
     max_rows_per_language: int = 2_000,
+    max_languages: int = 500,
     max_features: int = 65_536,
     optimiser: Ftrl = Ftrl(),
     id_column: str = "doc_id",
@@ -203,9 +206,12 @@ def fit_language_model(
     """Fit on at most ``max_rows_per_language`` documents of each language; all languages weigh the same.
 
     Rows without an id, a label or a letter are not learned from. The features are the ``max_features`` n-grams
-    that most of those documents have.
+    that most of those documents have. The sample and the model grow with the number of labels, so a column with
+    more than ``max_languages`` of them is refused.
     """
     labels = docs.select(column(id_column).cast("long"), column(label_column).cast("string")).toDF("doc_id", "label")
+    if (found := labels.agg(F.count_distinct("label")).first()[0]) > max_languages:
+        raise SchemaError(f"{label_column} has {found} values, more than max_languages = {max_languages}")
     chosen = labelled_sample(texts_of(docs, id_column, text_column), labels, max_rows_per_language, per_label=True)
     counter = GramCounter()
     sample = settle(_counted(chosen, counter))
@@ -269,16 +275,24 @@ def _train(sample: DataFrame, sizes: dict[str, int], vocabulary: Vocabulary, opt
             shard = shard.sort_by("turn")
             targets = pc.index_in(shard["label"], languages).to_numpy()
             reached = optimiser.run_epoch(start, known.tf_idf(Grams.of_table(shard)), targets, importance)
-            return pa.table({"state": [reached.tobytes()]})
+            return pa.table({"label": languages, "state": [own.tobytes() for own in reached.swapaxes(0, 1)]})
 
         shards = sample.where("shard >= 0").withColumn("turn", F.xxhash64("doc_id", F.lit(epoch))).groupBy("shard")
-        states = sorted(bytes(row.state) for row in shards.applyInArrow(run_shard, "state binary").collect())
-        return sum(np.frombuffer(reached, np.float32) for reached in states).reshape(state.shape) / len(states)
+        by_language = shards.applyInArrow(run_shard, _STATE_SCHEMA).groupBy("label")
+        averaged = dict(by_language.applyInArrow(_average_states, _STATE_SCHEMA).collect())
+        common.destroy()
+        return np.stack([np.frombuffer(averaged[language], np.float32).reshape(2, -1) for language in sizes], axis=1)
 
     untrained = np.zeros((2, len(sizes), len(vocabulary.idf)), np.float32)
     return optimiser.weights(reduce(after_epoch, range(optimiser.epochs if sizes else 0), untrained))
 
 
+def _average_states(states: pa.Table) -> pa.Table:
+    """The mean of the shards' states for one language, added up in a fixed order."""
+    mean = unpack_matrix(states.sort_by("state")["state"], np.float32).mean(axis=0)
+    return pa.table({"label": states["label"][:1], "state": [mean.tobytes()]})
+
+
 def _fit_temperature(aside: DataFrame, model: LanguageModel) -> float:
     """The temperature of least log loss on the documents set aside; 1 if there are none."""
     shared = share(aside.sparkSession, model)

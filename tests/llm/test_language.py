@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from loanlens.errors import SchemaError
 from loanlens.llm import queries
 from loanlens.llm.language import Ftrl, Grams, fit_language_model, identify_language, keep_languages
 from tests.folders import read_rows
@@ -86,6 +87,12 @@ def test_no_language_or_only_one(cluttered, no_docs, rows, expected):
     assert identify_language(no_docs, meagre).collect() == []
 
 
+def test_a_column_with_too_many_labels_is_refused(cluttered):
+    docs = cluttered([(1, "one", "aa"), (2, "two", "bb"), (3, "three", "cc"), (4, "four", None)], LABELLED)
+    with pytest.raises(SchemaError, match="lang has 3 values"):
+        fit_language_model(docs, max_languages=2)
+
+
 def test_held_out_accuracy_and_calibration(spark, corpus_dir):
     languages = {row["doc_id"]: row["lang"] for row in read_rows(corpus_dir, "documents")}
     rows = queries.document_languages(spark, corpus_dir).collect()
