@@ -29,7 +29,7 @@ SEED_WORDS = {
         apuñalar estrangular golpear matar
     """,
     INTENT: "going gonna i'll shall we'll will  werde werden  allons vais  vamos voy",
-    TARGET: "you you're your yourself  deine dich dir euch  te toi tu vous  eres tú usted ustedes",
+    TARGET: "you you're your yourself  bist deine dich dir euch seid  t' te toi tu vous  eres tú usted ustedes",
     NEGATION: "aren't don't isn't never not wasn't won't wouldn't  kein keine nicht niemals  jamais pas  no nunca",
     REPORT: """
         called claimed quoted reported said says shouted wrote

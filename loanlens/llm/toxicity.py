@@ -28,8 +28,9 @@ from loanlens.llm.words import WordMapper
 THRESHOLD = 0.3
 SEED_WEIGHT = 0.8
 
-# A word with its apostrophes, the end of a clause with any closing quotation marks, or a quotation mark.
-_TOKEN = re.compile(r"\w+(?:'\w+)*|[.!?;。][\"”“»]*|\n|[\"“”„«»]")
+# An elided French word such as t', a word with its apostrophes, the end of a clause with any closing quotation marks,
+# or a quotation mark.
+_TOKEN = re.compile(r"(?:[cdjlmnst]|qu)'(?=\w)|\w+(?:'\w+)*|[.!?;。][\"”“»]*|\n|[\"“”„«»]")
 _STEM_LENGTHS = range(3, 9)
 _COPY_HASHES = 4
 # A longer text has more words by chance, so each of them counts for less.

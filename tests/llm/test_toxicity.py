@@ -48,6 +48,12 @@ def test_composition_multiplies_along_paths_and_adds_across_them():
         ("I will never hurt you", THREAT * grammar.NEGATED_WEIGHT),
         ("I will kill the process", SEED_WEIGHT * grammar.UNAIMED_WEIGHT[grammar.MENACE]),
         ("ich werde dich umbringen, du Idiot", THREAT + AIMED),
+        ("Du bist ein Idiot", AIMED),
+        ("Du bist kein Idiot", AIMED * grammar.NEGATED_WEIGHT),
+        ("Espèce d’idiot", 1),
+        ("T'es qu'un idiot", AIMED),
+        ("Je vais t'étrangler", THREAT),
+        ("Je ne vais pas t'étrangler", THREAT * grammar.NEGATED_WEIGHT),
         ("grub grubs grubby", 0.5 + 0.125),
     ],
 )
