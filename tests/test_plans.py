@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
-from loanlens.operators.auc import roc_auc
+from loanlens.operators.auc import bounded_roc_auc, roc_auc
 from loanlens.operators.joins import lookup
 from loanlens.operators.profile import profile_sample
 from loanlens.plans.applications import read_applications
@@ -20,6 +22,8 @@ from loanlens.queries.data_dir import serving_model
 from loanlens.sources.loads import LoadedTable
 from loanlens.sources.raw_folder import RawFolder
 from loanlens.sources.requests import REQUEST_SCHEMA
+from loanlens.streaming.features import keep_bureau_status_features
+from loanlens.streaming.job import StreamJob
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -34,6 +38,18 @@ def plan_of(capsys):
     return explain
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been computed so far."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), rows_read
+
+
 def test_every_history_table_is_shuffled_once_per_level(spark, tiny_dir, plan_of):
     applications, history = read_applications(RawFolder(spark, tiny_dir), "train")
     # Six rollups, the loans below one of them, and the two sides of the join between those levels.
@@ -114,6 +130,24 @@ def test_a_sampled_profile_opens_only_the_files_that_it_draws(spark, tmp_path):
     assert profile.first().rows_profiled == 10
 
 
+def test_a_bounded_auc_scores_its_rows_once_however_often_it_refines(spark):
+    scored, rows_read = counting_reads(spark.range(0, 100, 1, 2).selectExpr("id * 1e-12 AS score", "id % 2 AS target"))
+    bounds = bounded_roc_auc(scored).first()
+    assert bounds.auc_lower == bounds.auc_upper == 0.51
+    assert rows_read.value == 100
+
+
+def test_a_batch_of_statuses_scans_the_bureau_table_twice(spark, tiny_dir, tmp_path):
+    (tmp_path / "source").mkdir()
+    shutil.copy(f"{tiny_dir}/bureau_balance.parquet", tmp_path / "source")
+    stored = RawFolder(spark, tiny_dir).read("bureau")
+    bureau, rows_read = counting_reads(stored)
+    job = StreamJob(spark, *(str(tmp_path / name) for name in ("source", "output", "progress")))
+    keep_bureau_status_features(job, bureau).final_table()
+    # One more scan builds the table that stands before any status has arrived.
+    assert rows_read.value == 3 * stored.count()
+
+
 def test_a_lookup_splits_a_hot_key(spark, settings, plan_of):
     settings(
         {
