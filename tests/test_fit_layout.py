@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loanlens.models.training_set import FIT_TASKS_SETTING, TrainingSet, partition_count
+from loanlens.plans.studies import compare_feature_sets, score_unseen
 
 
 class LaidOut(Exception):
@@ -48,3 +49,7 @@ def test_all_rows_are_kept_in_as_many_partitions_as_tasks_are_set(spark, table):
 
 def test_the_folds_of_feature_sets_share_the_tasks(table, partitions_of):
     assert partitions_of(compare_feature_sets, table, {"all": ["x"]}) == 6
+
+
+def test_the_folds_of_unseen_scores_share_the_tasks(table, partitions_of):
+    assert partitions_of(score_unseen, table) == 6
