@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from loanlens.jobs.training import train_and_validate
 from loanlens.models.training_set import FIT_TASKS_SETTING, TrainingSet, partition_count
 from loanlens.plans.studies import compare_feature_sets, score_unseen
 
@@ -53,3 +54,8 @@ def test_the_folds_of_feature_sets_share_the_tasks(table, partitions_of):
 
 def test_the_folds_of_unseen_scores_share_the_tasks(table, partitions_of):
     assert partitions_of(score_unseen, table) == 6
+
+
+def test_the_folds_of_a_training_run_share_the_tasks(project, table, partitions_of, monkeypatch):
+    monkeypatch.setattr("loanlens.jobs.training.feature_table", lambda *_: table)
+    assert partitions_of(train_and_validate, project) == 6
