@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+import time
+
 import pytest
 
 from loanlens.jobs.training import train_and_validate
+from loanlens.models.boosting import Trial, fit_all
+from loanlens.models.presets import BASELINE
 from loanlens.models.training_set import FIT_TASKS_SETTING, TrainingSet, partition_count
+from loanlens.operators.matrix import FeatureMatrix
 from loanlens.plans.studies import compare_feature_sets, score_unseen
 
 
@@ -59,3 +65,19 @@ def test_the_folds_of_unseen_scores_share_the_tasks(table, partitions_of):
 def test_the_folds_of_a_training_run_share_the_tasks(project, table, partitions_of, monkeypatch):
     monkeypatch.setattr("loanlens.jobs.training.feature_table", lambda *_: table)
     assert partitions_of(train_and_validate, project) == 6
+
+
+@pytest.mark.parametrize(("rows", "at_once"), [(1_000, 9), (300_000_000, 4), (5_000_000_000, 2)])
+def test_large_fits_take_turns(table, monkeypatch, rows, at_once):
+    threads = set()
+
+    def slow_fit(training, inputs, preset, held_out):
+        threads.add(threading.get_ident())
+        time.sleep(0.5)
+        return held_out
+
+    monkeypatch.setattr("loanlens.models.boosting.fit", slow_fit)
+    training = TrainingSet(FeatureMatrix.pack(table, []), {(1, 0): rows})
+    trials = [Trial(training.native_inputs(), BASELINE, fold) for fold in range(2, 11)]
+    assert fit_all(training, trials) == list(range(2, 11))
+    assert len(threads) == at_once
