@@ -7,6 +7,7 @@ import time
 
 import pytest
 
+from loanlens.jobs.comparison import compare
 from loanlens.jobs.training import train_and_validate
 from loanlens.models.boosting import Trial, fit_all
 from loanlens.models.presets import BASELINE
@@ -81,3 +82,8 @@ def test_large_fits_take_turns(table, monkeypatch, rows, at_once):
     trials = [Trial(training.native_inputs(), BASELINE, fold) for fold in range(2, 11)]
     assert fit_all(training, trials) == list(range(2, 11))
     assert len(threads) == at_once
+
+
+def test_the_nine_fits_of_a_comparison_share_the_tasks(project, table, partitions_of, monkeypatch):
+    monkeypatch.setattr("loanlens.jobs.training.feature_table", lambda *_: table)
+    assert partitions_of(compare, project) == 2
