@@ -6,6 +6,8 @@ Both take batches of ``(fold, numbers)`` and treat, for each given fold, the row
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +15,16 @@ import pyarrow as pa
 MIDDLE_SCHEMA = "fold long, slot long, low double, high double"
 CLAMPED_SCHEMA = "fold long, slot long, value double, copies long"
 
-_VALUES_PER_CHUNK = 1 << 23
+_VALUES_PER_CHUNK = 1 << 22
+_SLOTS_PER_SORT = 16
+
+# The fold of each row of a batch, and its numbers.
+Rows = tuple[np.ndarray, np.ndarray]
 
 
 def middle_values(folds: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lower and upper middle value of every input in each large chunk of rows."""
-    for fold_of_row, numbers in map(_as_arrays, _large_chunks(batches)):
-        for fold in folds:
-            ordered = numbers[fold_of_row != fold].T.copy()
-            ordered.sort()
-            present = np.count_nonzero(~np.isnan(ordered), axis=1)
-            slots = np.flatnonzero(present)
-            low, high = ordered[slots, (present[slots] - 1) // 2], ordered[slots, present[slots] // 2]
-            yield pa.record_batch({"fold": np.full(len(slots), fold), "slot": slots, "low": low, "high": high})
+    return chain.from_iterable(map(partial(_middles_of_chunk, folds), _large_chunks(map(_as_arrays, batches))))
 
 
 def clamped_values(brackets: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,19 +43,32 @@ def clamped_values(brackets: Mapping[int, np.ndarray], batches: Iterator[pa.Reco
                 yield pa.record_batch(found).filter(copies > 0)
 
 
-def _large_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge batches into chunks of bounded size. The last few join the chunk before, so that none is small."""
+def _middles_of_chunk(folds: Sequence[int], chunk: Sequence[Rows]) -> Iterator[pa.RecordBatch]:
+    """Sorts a few inputs at a time, so that the chunk is never copied whole."""
+    for fold, first in product(folds, range(0, chunk[0][1].shape[1], _SLOTS_PER_SORT)):
+        some = slice(first, first + _SLOTS_PER_SORT)
+        ordered = np.concatenate([numbers[fold_of_row != fold, some] for fold_of_row, numbers in chunk]).T.copy()
+        ordered.sort()
+        present = np.count_nonzero(~np.isnan(ordered), axis=1)
+        slots = np.flatnonzero(present)
+        low, high = ordered[slots, (present[slots] - 1) // 2], ordered[slots, present[slots] // 2]
+        yield pa.record_batch({"fold": np.full(len(slots), fold), "slot": first + slots, "low": low, "high": high})
+
+
+def _large_chunks(batches: Iterator[Rows]) -> Iterator[list[Rows]]:
+    """Group batches into chunks of bounded size. Less than half a chunk joins the one before, so that none is small."""
     full, filling, values = [], [], 0
-    for batch in batches:
-        filling.append(batch)
-        values += len(batch["numbers"].values)
+    for fold_of_row, numbers in batches:
+        filling.append((fold_of_row, numbers))
+        values += numbers.size
+        if full and 2 * values >= _VALUES_PER_CHUNK:
+            yield full
+            full = []
         if values >= _VALUES_PER_CHUNK:
-            if full:
-                yield pa.concat_batches(full)
             full, filling, values = filling, [], 0
     if full or filling:
-        yield pa.concat_batches(full + filling)
+        yield full + filling
 
 
-def _as_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _as_arrays(batch: pa.RecordBatch) -> Rows:
     return batch["fold"].to_numpy(), batch["numbers"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
