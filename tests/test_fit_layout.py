@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import time
 
@@ -13,7 +14,9 @@ from loanlens.models.boosting import Trial, fit_all
 from loanlens.models.presets import BASELINE
 from loanlens.models.training_set import FIT_TASKS_SETTING, TrainingSet, partition_count
 from loanlens.operators.matrix import FeatureMatrix
+from loanlens.operators.sampling import shuffled_folds
 from loanlens.plans.studies import compare_feature_sets, score_unseen
+from loanlens.sources.scratch import materialize
 
 
 class LaidOut(Exception):
@@ -87,3 +90,26 @@ def test_large_fits_take_turns(table, monkeypatch, rows, at_once):
 def test_the_nine_fits_of_a_comparison_share_the_tasks(project, table, partitions_of, monkeypatch):
     monkeypatch.setattr("loanlens.jobs.training.feature_table", lambda *_: table)
     assert partitions_of(compare, project) == 2
+
+
+@pytest.mark.parametrize("session_partitions", ["3", "200"])
+def test_inputs_are_shuffled_once_on_their_way_into_folds(table, settings, monkeypatch, capsys, session_partitions):
+    def explained(frame):
+        frame.explain("formatted")
+        return materialize(frame)
+
+    settings({"spark.sql.shuffle.partitions": session_partitions})
+    monkeypatch.setattr("loanlens.models.training_set.materialize", explained)
+    stored = TrainingSet.from_table(table, shuffled_folds).matrix.frame
+    assert len(re.findall(r"\) Exchange\nInput .*numbers#", capsys.readouterr().out)) == 1
+    places = ("sk_id_curr", "spark_partition_id()")
+    by_hash_and_id = table.repartition(12, "sk_id_curr").sortWithinPartitions("sk_id_curr")
+    assert stored.selectExpr(*places).collect() == by_hash_and_id.selectExpr(*places).collect()
+
+
+def test_repeated_and_null_ids_meet_their_folds_as_in_a_plain_join(table):
+    odd = table.selectExpr("nullif(sk_id_curr DIV 2, 7) AS sk_id_curr", "target", "x")
+    joined = shuffled_folds(odd).select("sk_id_curr", "fold").join(odd, "sk_id_curr")
+    stored = TrainingSet.from_table(odd, shuffled_folds).matrix.frame
+    found = stored.selectExpr("sk_id_curr", "fold", "target", "numbers[0]")
+    assert sorted(found.collect()) == sorted(joined.collect())
