@@ -7,7 +7,10 @@ import re
 import pytest
 
 from loanlens.jobs.features import feature_table, stored_history
+from loanlens.models.training_set import TrainingSet
+from loanlens.operators.rollup import Rollup
 from loanlens.session import FUSED_COLUMNS_SETTING, wide_steps_unfused
+from loanlens.sources.scratch import materialize
 
 UNFUSED_AGGREGATE = re.compile(r"- HashAggregate\(keys=\[sk_id_curr")
 
@@ -39,3 +42,19 @@ def test_a_session_keeps_its_own_limit(spark, settings):
     with wide_steps_unfused(spark):
         assert spark.conf.get(FUSED_COLUMNS_SETTING) == "100"
     assert spark.conf.get(FUSED_COLUMNS_SETTING, None) == "100"
+
+
+def test_a_training_set_rolls_its_history_up_unfused_to_the_same_rows(plain_session, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return materialize(frame)
+
+    # Made-up loans with 20 measures.
+    measures = {f"m{n}": f"nullif(id % {n + 2}, 1)" for n in range(20)}
+    loans = plain_session.range(200).selectExpr("id", "id % 30 AS sk_id_curr")
+    table = Rollup("sk_id_curr", "loan", measures).apply(loans).selectExpr("*", "int(sk_id_curr % 2) AS target")
+    monkeypatch.setattr("loanlens.models.training_set.materialize", explained)
+    stored = TrainingSet.from_table(table).matrix.frame
+    assert len(UNFUSED_AGGREGATE.findall(capsys.readouterr().out)) == 2
+    fused = {applicant: numbers for applicant, *numbers, _ in table.collect()}
+    assert dict(stored.select("sk_id_curr", "numbers").collect()) == fused
