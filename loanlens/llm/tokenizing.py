@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
-from collections.abc import Iterator
-from itertools import batched, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import batched, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,18 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
 _WORDS_PER_CALL = 512
+_WORDS_PER_RUN = 32
 _WORD_BORDER = re.compile(r"\s|[A-Za-z][\x00-/]")
 
+# Latin and Cyrillic letters after at most one space. They are letters in every version of Unicode, so never split.
+_UNSPLIT_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u017f\u0410-\u044f]+")
+
+# A byte-level vocabulary spells a visible byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+# No UTF-8 text holds this byte, so no vocabulary that was learned from text merges it.
+_FENCE = 0xFF
+
 
 def read_vocabulary(path: str | None = None) -> dict:
     """A tokenizer's definition, by default from the folder ``TOKENIZER_DIR``. Executors never open the file."""
@@ -54,6 +65,16 @@ def is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _merges_in_runs(definition: dict) -> bool:
+    """Whether merges alone decide the ids of an unsplit word, and none of them reaches across ``_FENCE``."""
+    model = definition["model"]
+    return not (
+        model.get("ignore_merges")
+        or any(token["content"].isalpha() for token in definition["added_tokens"])
+        or any(_SPELLING[_FENCE] in token for token in model["vocab"] if len(token) > 1)
+    )
+
+
 class DocumentTokenizer:
     """The library's ids of whole texts, without special tokens, truncation or padding, each followed by ``end_id``.
 
@@ -62,8 +83,10 @@ class DocumentTokenizer:
 
     def __init__(self, definition: dict, end_id: int):
         self._tokenizer = Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
-        by_word = WordMapper(self._encode_words, TOKEN, cut_at_punctuation=True)
-        self._by_word = by_word if is_plain_byte_level(definition) else None
+        self._by_word = None
+        if is_plain_byte_level(definition):
+            convert = self._encode_words if _merges_in_runs(definition) else self._split_and_merge
+            self._by_word = WordMapper(convert, TOKEN, cut_at_punctuation=True)
         self._end_id = end_id
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(end_id, *vocabulary.values())
@@ -79,19 +102,38 @@ class DocumentTokenizer:
         return ids, offsets_of(np.concatenate([np.diff(offsets) + 1 for _, offsets in parts]))
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._encode([text.decode(errors="replace")]) for text in texts.cast(pa.large_binary()).to_pylist()]
+        decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+        ids = [_encode(self._tokenizer, [text]) for text in decoded]
         return np.concatenate(ids), offsets_of(np.array(list(map(len, ids))))
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Most words need only the library's merges, which take half as long without its splitter."""
+        is_whole = [bool(_UNSPLIT_WORD.fullmatch(word.decode("utf-8", "replace"))) for word in words]
+        merged = self._merge(compress(words, is_whole))
+        split = self._split_and_merge(word for word, whole in zip(words, is_whole) if not whole)
+        return [next(merged if whole else split) for whole in is_whole]
+
+    def _merge(self, words: Iterable[bytes]) -> Iterator[bytes]:
+        """The library's model takes a run of words as one, with a fence after each."""
+        merger, fence = Tokenizer(self._tokenizer.model), bytes([_FENCE])
+        fence_id = merger.token_to_id(_SPELLING[_FENCE])
+        for some in batched(words, _WORDS_PER_CALL):
+            runs = (fence.join(run) + fence for run in batched(some, _WORDS_PER_RUN))
+            ids = _encode(merger, [codecs.charmap_decode(run, "strict", _SPELLING)[0] for run in runs])
+            ends, data = np.flatnonzero(ids == fence_id) - np.arange(len(some)), ids[ids != fence_id].tobytes()
+            yield from [data[start:end] for start, end in pairwise([0, *(ends * TOKEN.itemsize).tolist()])]
+
+    def _split_and_merge(self, words: Iterable[bytes]) -> Iterator[bytes]:
         for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
-            ids = self._encode(list(some))
+            ids = _encode(self._tokenizer, list(some))
             word_offsets = offsets_of(np.array([len(word.encode()) for word in some]))
             cuts, data = np.searchsorted(offsets_of(self._spelled_bytes[ids]), word_offsets), ids.tobytes()
             yield from [data[start:end] for start, end in pairwise((cuts * TOKEN.itemsize).tolist())]
 
-    def _encode(self, parts: list[str]) -> np.ndarray:
-        """The ids of the parts, each encoded on its own."""
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        [encoding] = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN)
+
+def _encode(tokenizer: Tokenizer, parts: list[str]) -> np.ndarray:
+    """The ids of the parts, each encoded on its own."""
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    [encoding] = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN)
