@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from fractions import Fraction
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from loanlens.models.presets import BASELINE, Preset
 from loanlens.models.training_set import TrainingSet
 from loanlens.models.validation import FoldScores, cross_validate, fit_trials, fold_scores, score_out_of_fold
 from loanlens.operators.sampling import FOLDS, hold_out_per_class, hold_out_share, shuffled_folds
-from loanlens.session import run_concurrently
+from loanlens.session import map_concurrently, run_concurrently
 from loanlens.sources.reports import report_frame
 from loanlens.sources.scratch import materialize
 from loanlens.tables import APPLICANT, LABEL
@@ -29,6 +30,9 @@ HELD_OUT, FITTED = 1, 2
 TEST_SHARE = Fraction(1, 3)
 VALIDATION_SHARE = Fraction(1, 10)
 
+# A fit on so few inputs mostly waits for its many small jobs, which leaves cores for a second one.
+FEW_INPUTS = 32
+
 
 def holdout_split(labels: DataFrame) -> DataFrame:
     """Put a third of each class in fold ``HELD_OUT``, to test a model on, and the rest in ``FITTED``."""
@@ -82,6 +86,9 @@ def shrink_to_top_features(table: DataFrame, sizes: Sequence[int], preset: Prese
 
     Returns (feature_count, impact_rank, feature, mean_abs_shap, holdout_auc). Influence is measured on the
     fitted rows only, so the held-out third stays a fair test of every stage.
+
+    Beside a stage of ``FEW_INPUTS`` at most, the next one starts early, on the best inputs of the latest ranking.
+    Its result counts only if the stage before it goes on to choose exactly those inputs; otherwise it runs again.
     """
     spark = table.sparkSession
     training = TrainingSet.from_table(table, holdout_split)
@@ -99,8 +106,14 @@ def shrink_to_top_features(table: DataFrame, sizes: Sequence[int], preset: Prese
         return [row.asDict() | stage for row in sorted(impact, key=lambda row: row.impact_rank)]
 
     stages = [run_stage(training.matrix.numeric)]
-    for size in sizes:
-        stages.append(run_stage([row["feature"] for row in stages[-1][:size]]))
+    finished: dict[frozenset[str], list[dict[str, Any]]] = {}
+    for size, next_size in zip_longest(sizes, sizes[1:]):
+        chosen = [row["feature"] for row in stages[-1][:size]]
+        if frozenset(chosen) not in finished:
+            early = [chosen[:next_size]] if next_size and next_size < len(chosen) <= FEW_INPUTS else []
+            together = list(map(frozenset, [chosen, *early]))
+            finished = dict(zip(together, map_concurrently(spark, run_stage, together)))
+        stages.append(finished[frozenset(chosen)])
     schema = "feature_count int, impact_rank int, feature string, mean_abs_shap double, holdout_auc double"
     return report_frame(spark, (row for stage in stages for row in stage), schema)
 
